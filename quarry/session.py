@@ -59,3 +59,31 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         root = root[len("file:"):]
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make ``quarry`` importable in Python workers by shipping it once per SparkContext.
+
+    Skipped when the workers can already import it (an installed package).
+    """
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if getattr(sc, "_quarry_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" in package_dir:
+        sc._quarry_shipped = True
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="quarry-pkg-"), "quarry.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("quarry", os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    sc._quarry_shipped = True
