@@ -98,11 +98,12 @@ def seeded_vectors(texts: list[str], dim: int = SEEDED_DIM) -> np.ndarray:
 @pandas_udf(ArrayType(FloatType()))
 def _seeded_udf(texts: pd.Series) -> pd.Series:
     valid = texts.notna().to_numpy()
-    result = pd.Series([None] * len(texts), dtype=object)
+    result = [None] * len(texts)
     if valid.any():
         vecs = seeded_vectors(texts[valid].tolist())
-        result[valid] = list(vecs)
-    return result
+        for i, vec in zip(np.flatnonzero(valid), vecs):
+            result[i] = vec
+    return pd.Series(result, dtype=object)
 
 
 def seeded_embedding(text: Column) -> Column:
