@@ -33,8 +33,7 @@ def export_records(df: DataFrame, path: str) -> None:
 
 
 def _field(v: Column, name: str) -> Column:
-    return F.expr(f"variant_get(__v, '$.{name}', 'variant')") if v is None else \
-        F.call_function("variant_get", v, F.lit(f"$.{name}"), F.lit("variant"))
+    return F.call_function("variant_get", v, F.lit(f"$.{name}"), F.lit("variant"))
 
 
 def record_reason(json_text: Column) -> Column:
@@ -53,7 +52,7 @@ def record_reason(json_text: Column) -> Column:
     for col in fields.values():
         missing = missing | col.isNull()
         nulls = nulls | F.coalesce(F.call_function("is_variant_null", col), F.lit(False))
-    elements = F.call_function("variant_get", v, F.lit("$.vec"), F.lit("array<variant>"))
+    elements = F.call_function("try_variant_get", v, F.lit("$.vec"), F.lit("array<variant>"))
     null_component = F.coalesce(F.exists(elements, lambda x: F.call_function("is_variant_null", x)), F.lit(False))
     kind = {name: F.call_function("schema_of_variant", col) for name, col in fields.items()}
     wrong = (
