@@ -80,6 +80,7 @@ def bm25(postings: DataFrame, chunk_lengths: DataFrame, queries: DataFrame, k: i
     norm = F.col("tf") + k1 * (1 - b + b * F.col("len") / F.lit(avglen))
     contrib = idf * F.col("tf") * (k1 + 1) / norm
     per_chunk = scored.groupBy("query_id", "doc_id", "chunk_id").agg(F.sum(contrib).alias("score"))
-    w = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id", "chunk_id")
+    # Equal scores summed in a different order differ in the last bits; rank on 9 decimals.
+    w = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), "doc_id", "chunk_id")
     return per_chunk.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "query_id", F.col("rank").cast("int"), "doc_id", "chunk_id", "score")
