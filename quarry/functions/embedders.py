@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from quarry.functions.hashing import md5_prefix_codes
 from quarry.functions.text import words
+from quarry.session import ship_package
 
 SEEDED_DIM = 16
 TOKEN_HASH_DIM = 64
@@ -108,6 +109,7 @@ def _seeded_udf(texts: pd.Series) -> pd.Series:
 
 def seeded_embedding(text: Column) -> Column:
     """Repeatable 16-component vector derived only from the text; null text gives null."""
+    ship_package()
     return _seeded_udf(text)
 
 
@@ -134,4 +136,5 @@ def token_hash_embedding(text: Column) -> Column:
     tokenising stay native; only the per-row bincount runs in NumPy.  Text
     without words gives 64 zeros.
     """
+    ship_package()
     return _signed_bincount_udf(md5_prefix_codes(F.coalesce(words(text), F.array().cast("array<string>"))))

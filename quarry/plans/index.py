@@ -6,6 +6,9 @@ checkpoint folder and returns what it wrote, read back from storage.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,3 +207,30 @@ def index_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.scan_index(spark, root).select("doc_id", "chunk_id", "text", "vec", "shard")
 
 
+
+
+def upsert_documents(spark: SparkSession, root: str, updates: DataFrame, n_shards: int | None = None) -> DataFrame:
+    """Merge a batch of ``(doc_id, text)`` documents into a complete index.
+
+    Every chunk of a re-loaded document is replaced by the chunks of its new
+    text (none when the text is blank or null); other documents keep theirs.
+    The merged rows go to a new chunk folder, status follows, and the
+    metadata is rewritten last to point at it, so readers see either the old
+    or the new index, never a mix.  Running the same merge again yields the
+    same rows.
+    """
+    meta = store.read_meta(spark, root)
+    if meta is None:
+        raise store.IndexStateError(f"index at {root} is incomplete: no metadata")
+    shards = n_shards or int(meta["n_shards"])
+    current = store.scan_index(spark, root).select(*INDEX_COLUMNS)
+    reloaded = updates.select("doc_id", "text")
+    fresh = index_chunks(reloaded, n_shards=shards, embedder=meta["embedder"])
+    kept = current.join(reloaded.select("doc_id").distinct(), "doc_id", "left_anti")
+    merged = kept.unionByName(fresh)
+    name = f"chunks-{uuid.uuid4().hex[:12]}"
+    path = f"{root.rstrip('/')}/{name}"
+    store.write_chunks(merged, path, mode="errorifexists")
+    store.write_status(store.shard_status(spark.read.parquet(path), path), root)
+    store.write_meta(spark, root, dict(meta, chunks=name, updated_at=time.time()))
+    return store.scan_index(spark, root)

@@ -180,3 +180,57 @@ def hit_report(spark: SparkSession, root: str) -> DataFrame:
     return hits.select(
         "query_id", "rank", F.format_string("%.5f", F.round("score", 5)).alias("score_text"),
         "doc_id", "chunk_id", F.coalesce("snippet", F.lit("")).alias("snippet"))
+
+
+# ---------------------------------------------------------------- logged requests
+
+DEFAULT_K = 5
+
+
+def answer_requests(index: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Answer ``(query_id, text, k)`` requests against a token-hash chunk index ``(doc_id, chunk_id, vec)``.
+
+    Returns ``(hits, rejected)``.  Requests with null text, no words or
+    ``k < 1`` are rejected with a reason; ``k`` null means 5.  The vector
+    depends only on the text's word sequence, so each distinct sequence is
+    embedded and searched once (with the largest ``k`` asked for it) and the
+    hits are fanned out to its requests.
+    """
+    from quarry.functions.text import words
+    from quarry.plans.querylog import request_reason
+
+    tagged = requests.select("query_id", "text", "k", request_reason(F.col("text"), F.col("k")).alias("reason"))
+    rejected = tagged.filter(F.col("reason").isNotNull()).select("query_id", "reason")
+    valid = tagged.filter(F.col("reason").isNull()).select(
+        "query_id", F.concat_ws(" ", words(F.col("text"))).alias("key"),
+        F.coalesce(F.col("k"), F.lit(DEFAULT_K)).alias("k"))
+    keys = valid.groupBy("key").agg(F.max("k").alias("k"))
+    k_max = keys.agg(F.max("k")).collect()[0][0]
+    if k_max is None:
+        empty = valid.select("query_id", F.lit(1).alias("rank"), F.lit(0.0).alias("score"),
+                             F.lit(None).cast(index.schema["doc_id"].dataType).alias("doc_id"),
+                             F.lit(0).alias("chunk_id")).limit(0)
+        return empty, rejected
+    qv = keys.select(F.col("key").alias("query_id"), token_hash_embedding(F.col("key")).alias("vec"))
+    hits = top_k(index.select("doc_id", "chunk_id", "vec"), qv, int(k_max), key_cols=["doc_id", "chunk_id"])
+    fanned = valid.join(hits.withColumnRenamed("query_id", "key"), "key").filter(F.col("rank") <= F.col("k"))
+    return fanned.select("query_id", "rank", "score", "doc_id", "chunk_id"), rejected
+
+
+def search_query_log(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the logged requests against a token-hash index of ``corpus_texts``, honouring each ``k``.
+
+    Rejected requests are written with their reason next to the hits.
+    """
+    from quarry.plans.index import build_index
+    from quarry.plans.querylog import dedupe_requests
+    from quarry.session import scratch_dir
+
+    out = scratch_dir(spark, "query-log-search")
+    index = build_index(spark, table(spark, root, "corpus_texts"), f"{out}/index", embedder="token_hash",
+                        with_postings=False)
+    requests = dedupe_requests(table(spark, root, "query_log").distinct())
+    hits, rejected = answer_requests(index, requests)
+    rejected.write.parquet(f"{out}/rejected")
+    hits.write.parquet(f"{out}/hits")
+    return spark.read.parquet(f"{out}/hits")

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import ship_package
+
 PDF_MAGIC = b"%PDF-"
 OBJ_RE = re.compile(rb"(\d+)\s+(\d+)\s+obj\b")
 REF_RE = re.compile(rb"(\d+)\s+\d+\s+R")
@@ -205,6 +207,7 @@ def extract_texts(files: DataFrame, on_error: str = "fail",
     """
     if on_error not in ("fail", "report"):
         raise ValueError("on_error must be 'fail' or 'report'")
+    ship_package(files.sparkSession)
     schema = "file_id bigint, path string, text string, error string"
 
     def run(batches):
