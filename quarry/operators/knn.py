@@ -213,14 +213,17 @@ def top_k(stored: DataFrame, queries: DataFrame, k: int, *, key_cols: list[str],
 
     ``stored_cell``/``query_cells`` restrict each query to stored rows whose
     cell is in the query's probe list (an array column); rows of cell -1 are
-    never probed unless listed.  ``k < 1``, empty vectors and mismatched
-    lengths raise ``SearchError``.
+    never probed unless listed.  Rows and queries with a null vector are
+    skipped; ``k < 1``, empty vectors and mismatched lengths raise
+    ``SearchError``.
     """
     if not isinstance(k, int) or k < 1:
         raise SearchError("k must be a positive integer")
     if metric not in HIGHER_FIRST:
         raise SearchError(f"unknown metric {metric!r}")
     keep = k + (margin if margin is not None else max(k, 4))
+    stored = stored.filter(F.col(vec_col).isNotNull())
+    queries = queries.filter(F.col(query_vec).isNotNull())
     n_q, dim = _check_queries(queries, query_vec)
     spark = stored.sparkSession
     ship_package(spark)
@@ -353,6 +356,7 @@ def similarity_pairs(vectors: DataFrame, threshold: float, *, id_col: str, vec_c
     split into blocks and only block pairs ``i <= j`` are scored.  Only
     qualifying pairs are ever emitted.
     """
+    vectors = vectors.filter(F.col(vec_col).isNotNull())
     n, dim = _check_queries(vectors, vec_col)
     spark = vectors.sparkSession
     ship_package(spark)

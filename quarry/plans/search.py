@@ -23,28 +23,29 @@ SNIPPET_CHARS = 160
 
 # ---------------------------------------------------------------- reference SQL
 
-_EMBEDDING_PAIRS_SQL = """e AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v, label FROM embeddings),
+_EMBEDDING_PAIRS_SQL = """e AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v, label FROM embeddings WHERE {where}),
 p AS (
   SELECT q.vec_id AS query_id, s.vec_id, s.label AS label, q.label AS qlabel, list_dot_product(q.v, s.v) AS dot,
          sqrt(list_dot_product(q.v, q.v)) * sqrt(list_dot_product(s.v, s.v)) AS nn,
          sqrt(list_sum(list_transform(list_zip(q.v, s.v), lambda x: (x[1] - x[2]) * (x[1] - x[2])))) AS dist
   FROM e q, e s),
 c AS (SELECT *, CASE WHEN nn = 0 THEN 0.0 ELSE dot / nn END AS cosine FROM p)"""
+_SEARCHABLE_PAIRS_SQL = _EMBEDDING_PAIRS_SQL.format(where="embedding IS NOT NULL")
 
-KNN_EXACT_SQL = f"""WITH {_EMBEDDING_PAIRS_SQL}
+KNN_EXACT_SQL = f"""WITH {_SEARCHABLE_PAIRS_SQL}
 SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY round((1 + cosine) / 2, 5) DESC, vec_id)
                       AS INTEGER) AS rank, vec_id, (1 + cosine) / 2 AS score
 FROM c QUALIFY rank <= 5"""
 
-KNN_EUCLIDEAN_SQL = f"""WITH {_EMBEDDING_PAIRS_SQL}
+KNN_EUCLIDEAN_SQL = f"""WITH {_SEARCHABLE_PAIRS_SQL}
 SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(dist, 9), vec_id) AS INTEGER) AS rank,
        vec_id, dist AS distance
 FROM c QUALIFY rank <= 5"""
 
-NEAR_DUPLICATE_CHUNKS_SQL = f"""WITH {_EMBEDDING_PAIRS_SQL}
+NEAR_DUPLICATE_CHUNKS_SQL = f"""WITH {_SEARCHABLE_PAIRS_SQL}
 SELECT query_id AS left_id, vec_id AS right_id, cosine FROM c WHERE query_id < vec_id AND cosine >= 0.9"""
 
-PAIR_SIMILARITY_VECTORS_SQL = f"""WITH {_EMBEDDING_PAIRS_SQL}
+PAIR_SIMILARITY_VECTORS_SQL = f"""WITH {_EMBEDDING_PAIRS_SQL.format(where="true")}
 SELECT query_id AS left_id, vec_id AS right_id, label, cosine FROM c
 WHERE query_id < vec_id AND label = qlabel"""
 
