@@ -74,10 +74,10 @@ def record_values(json_text: Column) -> list[Column]:
     """Typed ``doc_id, chunk_id, text, vec`` of a line already known to be valid."""
     v = F.call_function("try_parse_json", json_text)
     return [
-        F.call_function("variant_get", v, F.lit("$.doc_id"), F.lit("string")).alias("doc_id"),
-        F.call_function("variant_get", v, F.lit("$.chunk_id"), F.lit("int")).alias("chunk_id"),
-        F.call_function("variant_get", v, F.lit("$.text"), F.lit("string")).alias("text"),
-        F.call_function("variant_get", v, F.lit("$.vec"), F.lit("array<float>")).alias("vec"),
+        F.call_function("try_variant_get", v, F.lit("$.doc_id"), F.lit("string")).alias("doc_id"),
+        F.call_function("try_variant_get", v, F.lit("$.chunk_id"), F.lit("int")).alias("chunk_id"),
+        F.call_function("try_variant_get", v, F.lit("$.text"), F.lit("string")).alias("text"),
+        F.call_function("try_variant_get", v, F.lit("$.vec"), F.lit("array<float>")).alias("vec"),
     ]
 
 
@@ -94,9 +94,7 @@ def validate_record_lines(lines: DataFrame, id_col: str = "line_id", json_col: s
 def import_records_strict(lines: DataFrame, id_col: str = "line_id", json_col: str = "json") -> DataFrame:
     """Parse record lines; the job fails on the first line that is not a valid record."""
     reason = record_reason(F.col(json_col))
-    checked = lines.select(
-        id_col, json_col,
-        F.when(reason.isNotNull(),
-               F.raise_error(F.concat(F.lit("invalid record line "), F.col(id_col).cast("string"),
-                                      F.lit(": "), reason))).alias("__check"))
-    return checked.select(id_col, *record_values(F.col(json_col)), "__check").drop("__check")
+    failure = F.raise_error(F.concat(F.lit("invalid record line "), F.col(id_col).cast("string"), F.lit(": "), reason))
+    # The check sits in a filter so that it runs for every line and cannot be pruned away.
+    checked = lines.filter(F.when(reason.isNotNull(), failure).isNull())
+    return checked.select(id_col, *record_values(F.col(json_col)))

@@ -54,9 +54,10 @@ def load_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
     ok, vec = decoded_vector(F.col("body"))
     out = responses.withColumn("ok", ok).withColumn("vec", vec)
     if strict:
-        out = out.withColumn("__check", F.when(~F.col("ok"), F.raise_error(F.concat(
-            F.lit("response "), F.col("response_id").cast("string"), F.lit(" is not JSON")))))
-        out = out.drop("__check")
+        failure = F.raise_error(F.concat(F.lit("response "), F.col("response_id").cast("string"),
+                                         F.lit(" is not JSON")))
+        # A filter, so the check runs for every row and cannot be pruned away.
+        out = out.filter(F.when(~F.col("ok"), failure).isNull())
     return out
 
 
