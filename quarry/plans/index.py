@@ -53,8 +53,7 @@ def build_index(spark: SparkSession, docs: DataFrame, root: str, *, n_shards: in
     """
     rows = index_chunks(docs, n_shards=n_shards, embedder=embedder)
     postings = build_postings(term_op(rows)) if with_postings else None
-    store.write_index(spark, rows, root, index_meta(embedder, n_shards), postings=postings)
-    return store.scan_index(spark, root)
+    return store.write_index(spark, rows, root, index_meta(embedder, n_shards), postings=postings)
 
 
 def _corpus_index(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -231,6 +230,6 @@ def upsert_documents(spark: SparkSession, root: str, updates: DataFrame, n_shard
     name = f"chunks-{uuid.uuid4().hex[:12]}"
     path = f"{root.rstrip('/')}/{name}"
     store.write_chunks(merged, path, mode="errorifexists")
-    store.write_status(store.shard_status(spark.read.parquet(path), path), root)
+    store.write_status(store.shard_status(spark.read.schema(merged.schema).parquet(path), path), root)
     store.write_meta(spark, root, dict(meta, chunks=name, updated_at=time.time()))
     return store.scan_index(spark, root)

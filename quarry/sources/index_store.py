@@ -28,8 +28,6 @@ class IndexStateError(RuntimeError):
     """Raised for missing, incomplete or empty indexes and mismatched searches."""
 
 
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -117,7 +115,7 @@ def write_index(spark: SparkSession, chunks: DataFrame, root: str, meta: dict,
         raise IndexStateError(f"an index already exists at {root}")
     chunks_path = _join(root, "chunks")
     write_chunks(chunks, chunks_path, mode="overwrite")
-    stored = spark.read.parquet(chunks_path)
+    stored = spark.read.schema(chunks.schema).parquet(chunks_path)
     write_status(shard_status(stored, chunks_path), root)
     if postings is not None:
         postings.write.mode("overwrite").parquet(_join(root, "postings"))
