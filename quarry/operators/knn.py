@@ -221,7 +221,8 @@ def top_k(stored: DataFrame, queries: DataFrame, k: int, *, key_cols: list[str],
         raise SearchError("k must be a positive integer")
     if metric not in HIGHER_FIRST:
         raise SearchError(f"unknown metric {metric!r}")
-    keep = k + (margin if margin is not None else max(k, 4))
+    # A few extra candidates per block absorb rounding differences at the rank-k boundary.
+    keep = k + (margin if margin is not None else min(max(k, 4), 16))
     stored = stored.filter(F.col(vec_col).isNotNull())
     queries = queries.filter(F.col(query_vec).isNotNull())
     n_q, dim = _check_queries(queries, query_vec)

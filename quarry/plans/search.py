@@ -205,15 +205,25 @@ def answer_requests(index: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     valid = tagged.filter(F.col("reason").isNull()).select(
         "query_id", F.concat_ws(" ", words(F.col("text"))).alias("key"),
         F.coalesce(F.col("k"), F.lit(DEFAULT_K)).alias("k"))
-    keys = valid.groupBy("key").agg(F.max("k").alias("k"))
-    k_max = keys.agg(F.max("k")).collect()[0][0]
-    if k_max is None:
+    # Each distinct word sequence is searched once, in a bucket of k rounded up to a power of two,
+    # so the rare requests for very large k do not make every query carry that many candidates.
+    keys = valid.groupBy("key").agg(F.max("k").alias("k")).withColumn(
+        "bucket", F.pow(F.lit(2), F.ceil(F.log2(F.col("k")))).cast("int"))
+    buckets = sorted(r[0] for r in keys.select("bucket").distinct().collect())
+    if not buckets:
         empty = valid.select("query_id", F.lit(1).alias("rank"), F.lit(0.0).alias("score"),
                              F.lit(None).cast(index.schema["doc_id"].dataType).alias("doc_id"),
                              F.lit(0).alias("chunk_id")).limit(0)
         return empty, rejected
-    qv = keys.select(F.col("key").alias("query_id"), token_hash_embedding(F.col("key")).alias("vec"))
-    hits = top_k(index.select("doc_id", "chunk_id", "vec"), qv, int(k_max), key_cols=["doc_id", "chunk_id"])
+    stored = index.select("doc_id", "chunk_id", "vec")
+    parts = []
+    for bucket in buckets:
+        qv = keys.filter(F.col("bucket") == bucket).select(
+            F.col("key").alias("query_id"), token_hash_embedding(F.col("key")).alias("vec"))
+        parts.append(top_k(stored, qv, int(bucket), key_cols=["doc_id", "chunk_id"]))
+    hits = parts[0]
+    for part in parts[1:]:
+        hits = hits.unionByName(part)
     fanned = valid.join(hits.withColumnRenamed("query_id", "key"), "key").filter(F.col("rank") <= F.col("k"))
     return fanned.select("query_id", "rank", "score", "doc_id", "chunk_id"), rejected
 
