@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import DEFAULT_OVERLAP, DEFAULT_SIZE, chunk_spans, normalize
+from quarry.functions.text import DEFAULT_OVERLAP, DEFAULT_SIZE, chunk_spans, normalize, piece_window, text_pieces
 
 CHUNK_COLUMNS = ["doc_id", "chunk_id", "start", "length", "text"]
 
@@ -33,17 +33,21 @@ def chunk_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     keep: list[str] | None = None, normalized: bool = False) -> DataFrame:
     """One row per chunk: ``doc_id, chunk_id, start, length, text`` (+ ``keep`` columns).
 
-    The text is normalised first unless ``normalized`` is set.  Chunk texts are
-    cut inside the per-document array, so exploding never copies the whole
-    document into every chunk row.  Null, empty or blank texts give no rows.
+    The text is normalised first unless ``normalized`` is set, then held as
+    fixed-width pieces so each chunk is cut in time proportional to its own
+    length.  Chunk texts are cut inside the per-document array, so exploding
+    never copies the whole document into every chunk row.  Null, empty or
+    blank texts give no rows.
     """
     keep = [c for c in (keep or []) if c not in (id_col, text_col)]
     norm = F.col(text_col) if normalized else normalize(F.col(text_col))
-    base = df.select(F.col(id_col).alias("doc_id"), norm.alias("__norm"), *keep)
-    spans = chunk_spans("__norm", size, overlap, tail)
+    base = df.select(F.col(id_col).alias("doc_id"), norm.alias("__norm"), *keep).select(
+        "doc_id", *keep, text_pieces(F.col("__norm"), size).alias("__pieces"),
+        F.char_length("__norm").alias("__n"))
+    spans = chunk_spans("__pieces", "__n", size, overlap, tail)
     pieces = F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["length"].alias("length"),
-        F.substring(F.col("__norm"), s["start"] + 1, s["length"]).alias("text")))
+        piece_window(F.col("__pieces"), s["start"], s["length"], size).alias("text")))
     exploded = base.select("doc_id", *keep, F.posexplode(pieces).alias("chunk_id", "piece"))
     return exploded.select(
         "doc_id",

@@ -7,12 +7,17 @@ a bounded number of candidates per query leaves each block:
   count before anything is collected), the queries are broadcast and the
   stored table is scanned once with ``mapInArrow``.  The stored side is never
   shuffled.
-* **Block path** – beyond that limit, stored rows and queries are split into
+* **Stored-broadcast path** – when there are many queries but the stored
+  side fits the size limit (again checked with a count), the stored vectors
+  are broadcast and the queries are scanned.  Each query then meets every
+  stored row in one task and yields only ``k + margin`` candidates, however
+  large ``k`` is relative to a stored partition.
+* **Block path** – beyond both limits, stored rows and queries are split into
   blocks, each stored block is paired with each query block through a
   ``cogroup`` on the block key, and each pair is scored in one task.  Both
   sides are replicated only by the number of blocks of the other side.
 
-Either way each task emits at most ``k + margin`` candidates per query; a
+Every task emits at most ``k + margin`` candidates per query and block; a
 window ``row_number`` (planned as a partial top-k before the exchange) picks
 the final ``k`` with the exact tie order.
 
@@ -43,6 +48,12 @@ from quarry.session import ship_package
 
 DEFAULT_BROADCAST_BYTES = 256 << 20
 QUERY_BLOCK = 256
+# Upper bound on the cells of one score matrix (queries x stored rows), about 32 MB of doubles.
+SCORE_CELLS = 4 << 20
+# Query counts up to this are broadcast without counting the stored side.
+SMALL_QUERY_ROWS = 4096
+# Queries per task on the stored-broadcast path.
+QUERIES_PER_TASK = 2048
 HIGHER_FIRST = {"cosine_score": True, "cosine": True, "dot": True, "euclidean": False}
 
 
@@ -130,25 +141,29 @@ def _key_rank(keys: pd.DataFrame) -> np.ndarray:
 
 
 def block_candidates(q_ids: np.ndarray, q: np.ndarray, keys: pd.DataFrame, x: np.ndarray, *, keep: int,
-                     metric: str, decimals: int, exclude_self: bool = False):
+                     metric: str, decimals: int, exclude_self: bool = False, rank: np.ndarray | None = None,
+                     x_norm: np.ndarray | None = None):
     """Best ``keep`` stored rows per query of one (query block, stored block) pair.
 
     Returns ``(query_index, stored_index, score)`` arrays.  Selection follows
     the final order (rounded score, then key), so any row of the global top-k
-    that lies in this block is among the returned candidates.
+    that lies in this block is among the returned candidates.  ``rank`` (the
+    key order of the stored rows) and ``x_norm`` may be passed in when the
+    same stored rows are scored against many query batches.
     """
     n = len(x)
     if n == 0 or len(q) == 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    rank = _key_rank(keys)
-    x_norm = _norms(x)
+    rank = _key_rank(keys) if rank is None else rank
+    x_norm = _norms(x) if x_norm is None else x_norm
     higher = HIGHER_FIRST[metric]
+    step = max(1, min(QUERY_BLOCK, SCORE_CELLS // n))
     out_q, out_x, out_s = [], [], []
-    for lo in range(0, len(q), QUERY_BLOCK):
-        qb = q[lo:lo + QUERY_BLOCK]
+    for lo in range(0, len(q), step):
+        qb = q[lo:lo + step]
         s = score_matrix(qb, x, metric, x_norm=x_norm)
         if exclude_self:
-            same = q_ids[lo:lo + QUERY_BLOCK][:, None] == keys[keys.columns[0]].to_numpy()[None, :]
+            same = q_ids[lo:lo + step][:, None] == keys[keys.columns[0]].to_numpy()[None, :]
             s = np.where(same, np.nan, s)
         scaled = np.rint(s * 10.0 ** decimals)
         # Composite order key: rounded score first, key rank as the tie-break (smaller key wins).
@@ -208,14 +223,15 @@ def top_k(stored: DataFrame, queries: DataFrame, k: int, *, key_cols: list[str],
           decimals: int = 5, score_col: str = "score", exclude_self: bool = False,
           stored_cell: str | None = None, query_cells: str | None = None,
           max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, force_blocks: bool = False,
-          margin: int | None = None) -> DataFrame:
+          margin: int | None = None, force_path: str | None = None) -> DataFrame:
     """The ``k`` best stored rows for every query: ``query_col, rank, *key_cols, score_col``.
 
     ``stored_cell``/``query_cells`` restrict each query to stored rows whose
     cell is in the query's probe list (an array column); rows of cell -1 are
     never probed unless listed.  Rows and queries with a null vector are
     skipped; ``k < 1``, empty vectors and mismatched lengths raise
-    ``SearchError``.
+    ``SearchError``.  ``force_path`` (``queries``, ``stored`` or ``blocks``)
+    overrides the size-based choice of what to broadcast.
     """
     if not isinstance(k, int) or k < 1:
         raise SearchError("k must be a positive integer")
@@ -237,24 +253,37 @@ def top_k(stored: DataFrame, queries: DataFrame, k: int, *, key_cols: list[str],
             query_col, "rank", *key_cols, score_col)
     stored_cols = key_cols + [vec_col] + ([stored_cell] if stored_cell else [])
     query_cols = [query_col, query_vec] + ([query_cells] if query_cells else [])
-    est_bytes = n_q * (dim * 8 + 64)
-    if est_bytes <= max_broadcast_bytes and not force_blocks:
-        cands = _broadcast_candidates(stored.select(*stored_cols), queries.select(*query_cols), keep=keep,
-                                      key_cols=key_cols, vec_col=vec_col, query_col=query_col,
-                                      query_vec=query_vec, metric=metric, decimals=decimals,
-                                      exclude_self=exclude_self, stored_cell=stored_cell,
-                                      query_cells=query_cells, dim=dim, out_schema=out_schema,
-                                      score_col=score_col)
+    common = dict(keep=keep, key_cols=key_cols, vec_col=vec_col, query_col=query_col, query_vec=query_vec,
+                  metric=metric, decimals=decimals, exclude_self=exclude_self, stored_cell=stored_cell,
+                  query_cells=query_cells, dim=dim, out_schema=out_schema, score_col=score_col)
+    stored, queries = stored.select(*stored_cols), queries.select(*query_cols)
+    path = force_path or ("blocks" if force_blocks else None)
+    n_s = None
+    if path is None:
+        path = choose_search_path(stored, n_q, dim * 8 + 64, keep, max_broadcast_bytes)
+    if path == "queries":
+        cands = _broadcast_candidates(stored, queries, **common)
+    elif path == "stored":
+        cands = _stored_broadcast_candidates(stored, queries, n_q=n_q, **common)
+    elif path == "blocks":
+        cands = _block_candidates(stored, queries, n_q=n_q, n_s=n_s, **common)
     else:
-        cands = _block_candidates(stored.select(*stored_cols), queries.select(*query_cols), keep=keep,
-                                  key_cols=key_cols, vec_col=vec_col, query_col=query_col,
-                                  query_vec=query_vec, metric=metric, decimals=decimals,
-                                  exclude_self=exclude_self, stored_cell=stored_cell,
-                                  query_cells=query_cells, dim=dim, n_q=n_q, out_schema=out_schema,
-                                  score_col=score_col)
+        raise SearchError(f"unknown search path {path!r}")
     return _final_rank(cands, k, key_cols, metric, decimals, score_col, query_col)
 
 
+def choose_search_path(stored: DataFrame, n_q: int, row_bytes: int, keep: int, max_bytes: int) -> str:
+    """Pick the side to broadcast from checked row counts; ``blocks`` when neither fits."""
+    queries_fit = n_q * row_bytes <= max_bytes
+    if queries_fit and n_q <= SMALL_QUERY_ROWS:
+        return "queries"
+    # Many queries: count the stored side and broadcast it if it is bounded and worth it.
+    n_s = stored.count()
+    if n_s * row_bytes <= max_bytes and n_s <= n_q * keep:
+        return "stored"
+    return "queries" if queries_fit else "blocks"
+
+
 def _broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, query_col, query_vec, metric,
                           decimals, exclude_self, stored_cell, query_cells, dim, out_schema, score_col):
     spark = stored.sparkSession
@@ -299,6 +328,64 @@ def _broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, query_col
     return stored.mapInArrow(run, out_schema)
 
 
+def _stored_broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, query_col, query_vec, metric,
+                                 decimals, exclude_self, stored_cell, query_cells, dim, out_schema, score_col,
+                                 n_q):
+    """Broadcast the (size-checked) stored rows and scan the queries.
+
+    The key order and norms of the stored rows are computed once on the
+    driver; every query meets all stored rows (or those of its probed cells)
+    in one task, so it yields at most ``keep`` candidates per cell group.
+    """
+    spark = stored.sparkSession
+    spdf = stored.toPandas()
+    keys = spdf[key_cols].reset_index(drop=True)
+    x = _matrix(list(spdf[vec_col]), dim)
+    cells = spdf[stored_cell].to_numpy() if stored_cell else None
+    if cells is None:
+        groups = {None: np.arange(len(x))}
+    else:
+        groups = {int(c): np.flatnonzero(cells == c) for c in np.unique(cells[~pd.isna(cells)])}
+    prepared = {}
+    for c, idx in groups.items():
+        sub = keys.iloc[idx].reset_index(drop=True)
+        prepared[c] = (sub, x[idx], _key_rank(sub), _norms(x[idx]))
+    shipped = spark.sparkContext.broadcast(prepared)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_q / QUERIES_PER_TASK))
+    arrow_schema = _arrow_schema(out_schema)
+
+    def run(batches):
+        parts = shipped.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            q_ids = batch.column(query_col).to_numpy(zero_copy_only=False)
+            q = _arrow_matrix(batch.column(query_vec), dim)
+            if query_cells is None:
+                plan = [(None, np.arange(len(q)))]
+            else:
+                probe_lists = batch.column(query_cells).to_pylist()
+                members = {}
+                for i, probe in enumerate(probe_lists):
+                    for c in (probe or []):
+                        members.setdefault(int(c), []).append(i)
+                plan = [(c, np.asarray(v, dtype=np.int64)) for c, v in sorted(members.items()) if c in parts]
+            for c, q_idx in plan:
+                sub_keys, sub_x, rank, norms = parts[c]
+                qi, xi, sc = block_candidates(q_ids[q_idx], q[q_idx], sub_keys, sub_x, keep=keep, metric=metric,
+                                              decimals=decimals, exclude_self=exclude_self, rank=rank,
+                                              x_norm=norms)
+                if len(qi) == 0:
+                    continue
+                data = {query_col: q_ids[q_idx][qi]}
+                for col in key_cols:
+                    data[col] = sub_keys[col].to_numpy()[xi]
+                data[score_col] = sc
+                yield pa.RecordBatch.from_pandas(pd.DataFrame(data), schema=arrow_schema, preserve_index=False)
+
+    return queries.repartition(tasks).mapInArrow(run, out_schema)
+
+
 def _arrow_schema(schema: StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -306,10 +393,10 @@ def _arrow_schema(schema: StructType) -> pa.Schema:
 
 
 def _block_candidates(stored, queries, *, keep, key_cols, vec_col, query_col, query_vec, metric, decimals,
-                      exclude_self, stored_cell, query_cells, dim, n_q, out_schema, score_col,
+                      exclude_self, stored_cell, query_cells, dim, n_q, out_schema, score_col, n_s=None,
                       rows_per_block: int = 50_000, queries_per_block: int = 20_000):
     """Cogroup (stored block, query block) pairs; each pair is scored in one task."""
-    n_s = stored.count()
+    n_s = stored.count() if n_s is None else n_s
     p = max(1, math.ceil(n_s / rows_per_block))
     r = max(1, math.ceil(n_q / queries_per_block))
     cell = F.col(stored_cell) if stored_cell else F.lit(0)

@@ -188,27 +188,37 @@ def hit_report(spark: SparkSession, root: str) -> DataFrame:
 DEFAULT_K = 5
 
 
-def answer_requests(index: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def answer_requests(index: DataFrame, requests: DataFrame, work_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Answer ``(query_id, text, k)`` requests against a token-hash chunk index ``(doc_id, chunk_id, vec)``.
 
     Returns ``(hits, rejected)``.  Requests with null text, no words or
     ``k < 1`` are rejected with a reason; ``k`` null means 5.  The vector
     depends only on the text's word sequence, so each distinct sequence is
     embedded and searched once (with the largest ``k`` asked for it) and the
-    hits are fanned out to its requests.
+    hits are fanned out to its requests.  With ``work_dir`` the checked
+    requests and the embedded sequences are written there once, so the
+    per-bucket searches and both outputs read them instead of re-deriving
+    them from the log.
     """
     from quarry.functions.text import words
     from quarry.plans.querylog import request_reason
 
-    tagged = requests.select("query_id", "text", "k", request_reason(F.col("text"), F.col("k")).alias("reason"))
-    rejected = tagged.filter(F.col("reason").isNotNull()).select("query_id", "reason")
-    valid = tagged.filter(F.col("reason").isNull()).select(
-        "query_id", F.concat_ws(" ", words(F.col("text"))).alias("key"),
+    reason = request_reason(F.col("text"), F.col("k"))
+    tagged = requests.select(
+        "query_id", reason.alias("reason"),
+        F.when(reason.isNull(), F.concat_ws(" ", words(F.col("text")))).alias("key"),
         F.coalesce(F.col("k"), F.lit(DEFAULT_K)).alias("k"))
+    if work_dir:
+        tagged = _materialise(tagged, f"{work_dir}/requests")
+    rejected = tagged.filter(F.col("reason").isNotNull()).select("query_id", "reason")
+    valid = tagged.filter(F.col("reason").isNull()).select("query_id", "key", "k")
     # Each distinct word sequence is searched once, in a bucket of k rounded up to a power of two,
     # so the rare requests for very large k do not make every query carry that many candidates.
-    keys = valid.groupBy("key").agg(F.max("k").alias("k")).withColumn(
-        "bucket", F.pow(F.lit(2), F.ceil(F.log2(F.col("k")))).cast("int"))
+    keys = valid.groupBy("key").agg(F.max("k").alias("k")).select(
+        "key", F.pow(F.lit(2), F.ceil(F.log2(F.col("k")))).cast("int").alias("bucket"),
+        token_hash_embedding(F.col("key")).alias("vec"))
+    if work_dir:
+        keys = _materialise(keys, f"{work_dir}/keys")
     buckets = sorted(r[0] for r in keys.select("bucket").distinct().collect())
     if not buckets:
         empty = valid.select("query_id", F.lit(1).alias("rank"), F.lit(0.0).alias("score"),
@@ -218,8 +228,7 @@ def answer_requests(index: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     stored = index.select("doc_id", "chunk_id", "vec")
     parts = []
     for bucket in buckets:
-        qv = keys.filter(F.col("bucket") == bucket).select(
-            F.col("key").alias("query_id"), token_hash_embedding(F.col("key")).alias("vec"))
+        qv = keys.filter(F.col("bucket") == bucket).select(F.col("key").alias("query_id"), "vec")
         parts.append(top_k(stored, qv, int(bucket), key_cols=["doc_id", "chunk_id"]))
     hits = parts[0]
     for part in parts[1:]:
@@ -228,6 +237,12 @@ def answer_requests(index: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     return fanned.select("query_id", "rank", "score", "doc_id", "chunk_id"), rejected
 
 
+def _materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and read it back, cutting its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def search_query_log(spark: SparkSession, root: str) -> DataFrame:
     """Replay the logged requests against a token-hash index of ``corpus_texts``, honouring each ``k``.
 
@@ -240,8 +255,8 @@ def search_query_log(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_dir(spark, "query-log-search")
     index = build_index(spark, table(spark, root, "corpus_texts"), f"{out}/index", embedder="token_hash",
                         with_postings=False)
-    requests = dedupe_requests(table(spark, root, "query_log").distinct())
-    hits, rejected = answer_requests(index, requests)
+    requests = dedupe_requests(table(spark, root, "query_log").select("query_id", "text", "k"))
+    hits, rejected = answer_requests(index, requests, work_dir=out)
     rejected.write.parquet(f"{out}/rejected")
     hits.write.parquet(f"{out}/hits")
     return spark.read.parquet(f"{out}/hits")

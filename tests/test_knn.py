@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.knn import SearchError, similarity_pairs, top_k
+from quarry.operators.knn import DEFAULT_BROADCAST_BYTES, SearchError, choose_search_path, similarity_pairs, top_k
 
 
 def brute_top_k(stored, queries, k, metric="cosine_score", decimals=5, exclude_self=False):
@@ -36,19 +36,51 @@ def _vectors(n, dim, seed, ties=True):
 
 
 @pytest.mark.parametrize("metric,decimals", [("cosine_score", 5), ("euclidean", 9), ("cosine", 9)])
-@pytest.mark.parametrize("force_blocks", [False, True])
-def test_top_k_matches_brute_force(spark, metric, decimals, force_blocks):
+@pytest.mark.parametrize("path", [None, "queries", "stored", "blocks"])
+def test_top_k_matches_brute_force(spark, metric, decimals, path):
     stored = _vectors(60, 6, 1)
     queries = _vectors(12, 6, 2)
     sdf = spark.createDataFrame(stored, "vec_id long, vec array<double>").repartition(5)
     qdf = spark.createDataFrame(queries, "query_id long, vec array<double>")
-    got = top_k(sdf, qdf, 4, key_cols=["vec_id"], metric=metric, decimals=decimals, force_blocks=force_blocks,
+    got = top_k(sdf, qdf, 4, key_cols=["vec_id"], metric=metric, decimals=decimals, force_path=path,
                 score_col="s").collect()
     got = sorted((r.query_id, r.rank, r.vec_id, round(r.s, 9)) for r in got)
     want = sorted((q, r, v, round(s, 9)) for q, r, v, s in brute_top_k(stored, queries, 4, metric, decimals))
     assert got == want
 
 
+@pytest.mark.parametrize("path", ["queries", "stored", "blocks"])
+def test_top_k_probing_cells_matches_brute_force_per_cell(spark, path):
+    stored = _vectors(70, 5, 8)
+    queries = _vectors(15, 5, 9)
+    cell_of = {i: i % 4 - (1 if i % 11 == 0 else 0) for i, _ in stored}
+    probes_of = {q: [q % 4, (q + 1) % 4] for q, _ in queries}
+    sdf = spark.createDataFrame([(i, v, cell_of[i]) for i, v in stored], "vec_id long, vec array<double>, cell int")
+    qdf = spark.createDataFrame([(q, v, probes_of[q]) for q, v in queries],
+                                "query_id long, vec array<double>, probes array<int>")
+    got = top_k(sdf, qdf, 3, key_cols=["vec_id"], stored_cell="cell", query_cells="probes",
+                force_path=path).collect()
+    got = sorted((r.query_id, r.rank, r.vec_id, round(r.score, 9)) for r in got)
+    want = []
+    for q, qv in queries:
+        allowed = [(i, v) for i, v in stored if cell_of[i] in probes_of[q]]
+        want += [(qq, r, v, round(s, 9)) for qq, r, v, s in brute_top_k(allowed, [(q, qv)], 3, "cosine_score", 5)]
+    assert got == sorted(want)
+
+
+def test_many_queries_with_large_k_broadcast_the_stored_side(spark):
+    stored = _vectors(40, 4, 10)
+    queries = _vectors(30, 4, 11)
+    sdf = spark.createDataFrame(stored, "vec_id long, vec array<double>").repartition(6)
+    qdf = spark.createDataFrame(queries, "query_id long, vec array<double>")
+    assert choose_search_path(sdf, 5000, 4 * 8 + 64, 40, DEFAULT_BROADCAST_BYTES) == "stored"
+    assert choose_search_path(sdf, 10, 4 * 8 + 64, 40, DEFAULT_BROADCAST_BYTES) == "queries"
+    assert choose_search_path(sdf, 5000, 4 * 8 + 64, 40, 1000) == "blocks"
+    got = top_k(sdf, qdf, 40, key_cols=["vec_id"], force_path="stored").collect()
+    want = brute_top_k(stored, queries, 40, "cosine_score", 5)
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == sorted((q, r, v) for q, r, v, _ in want)
+
+
 def test_top_k_does_not_depend_on_partitioning(spark):
     stored = _vectors(80, 5, 4)
     sdf = spark.createDataFrame(stored, "vec_id long, vec array<double>")

@@ -99,3 +99,23 @@ def test_python_chunker_handles_large_overlap(spark):
     assert [(r.start, r.length) for r in rows] == chunk_text_python("abcdefghij" * 5, 10, 8)
     with pytest.raises(ValueError):
         chunk_documents(df, size=10, overlap=8)
+
+
+def test_long_texts_across_piece_boundaries_match_python_loop(spark):
+    # Texts of several pieces, with characters outside the Basic Multilingual Plane that take
+    # two UTF-16 units and four UTF-8 bytes but count as one code point.
+    rnd = random.Random(11)
+    alphabet = ["a", "b", "é", "\U0001F600", "中", ". ", " "]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(n)) for n in (4095, 4097, 9000, 21000)]
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "doc_id string, text string")
+    for size, overlap in ((1200, 240), (5000, 600)):
+        for tail in ("stop", "suffixes"):
+            got = {(r.doc_id, r.chunk_id): (r.start, r.length, r.text)
+                   for r in chunk_documents(df, size=size, overlap=overlap, tail=tail).collect()}
+            want = {}
+            for i, t in enumerate(texts):
+                norm = " ".join(t.split(" ")).strip()
+                norm = " ".join(part for part in norm.split(" ") if part)
+                for k, (s, n) in enumerate(chunk_text_python(norm, size, overlap, tail)):
+                    want[(str(i), k)] = (s, n, norm[s:s + n])
+            assert got == want
