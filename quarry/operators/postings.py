@@ -18,9 +18,15 @@ def build_postings(term_rows: DataFrame) -> DataFrame:
         F.count("*").cast("int").alias("tf"), F.sort_array(F.collect_list("pos")).alias("positions"))
 
 
+def term_frequencies(term_rows: DataFrame) -> DataFrame:
+    """``term, doc_id, chunk_id, tf`` from ``(doc_id, chunk_id, term)`` rows, without positions."""
+    return term_rows.groupBy("term", "doc_id", "chunk_id").agg(F.count("*").cast("int").alias("tf"))
+
+
 def query_terms(queries: DataFrame, distinct: bool = True) -> DataFrame:
     """``query_id, qpos, term`` for a ``(query_id, text)`` table; ``distinct`` keeps each term once."""
-    rows = queries.select("query_id", F.posexplode(terms(F.col("text"))).alias("qpos", "term"))
+    rows = queries.select("query_id", F.posexplode_outer(terms(F.col("text"))).alias("qpos", "term")) \
+        .filter(F.col("term").isNotNull())
     if distinct:
         rows = rows.groupBy("query_id", "term").agg(F.min("qpos").alias("qpos"))
     return rows
@@ -71,10 +77,13 @@ def bm25(postings: DataFrame, chunk_lengths: DataFrame, queries: DataFrame, k: i
     """
     stats = chunk_lengths.agg(F.count("*").alias("N"), F.avg("len").alias("avglen")).collect()[0]
     n_chunks, avglen = int(stats["N"]), float(stats["avglen"] or 0.0)
-    df_t = postings.groupBy("term").agg(F.count("*").alias("n_t"))
     qt = query_terms(queries).select("query_id", "term")
+    # Only the query terms' postings are read further; the semi-join is pushed below any
+    # aggregation that built the postings, so other terms are dropped before the shuffle.
+    matched = postings.select("term", "doc_id", "chunk_id", "tf").join(qt.select("term"), "term", "left_semi")
+    df_t = matched.groupBy("term").agg(F.count("*").alias("n_t"))
     scored = (qt.join(df_t, "term")
-              .join(postings.select("term", "doc_id", "chunk_id", "tf"), "term")
+              .join(matched, "term")
               .join(chunk_lengths, ["doc_id", "chunk_id"]))
     idf = F.log(1 + (F.lit(n_chunks) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
     norm = F.col("tf") + k1 * (1 - b + b * F.col("len") / F.lit(avglen))
