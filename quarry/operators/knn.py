@@ -158,35 +158,57 @@ def block_candidates(q_ids: np.ndarray, q: np.ndarray, keys: pd.DataFrame, x: np
     x_norm = _norms(x) if x_norm is None else x_norm
     higher = HIGHER_FIRST[metric]
     step = max(1, min(QUERY_BLOCK, SCORE_CELLS // n))
+    if exclude_self:
+        # Integer codes shared by stored keys and query ids, so the self test compares integers.
+        codes, _ = pd.factorize(np.concatenate([keys[keys.columns[0]].to_numpy(dtype=object),
+                                                np.asarray(q_ids, dtype=object)]))
+        key_codes, q_codes = codes[:n], codes[n:]
+    cosine_family = metric in ("cosine", "cosine_score")
+    if cosine_family:
+        # Unit rows (zero rows stay zero, giving cosine 0): one product gives the cosines.
+        x_unit = x / np.where(x_norm > 0, x_norm, 1.0)[:, None]
+    scale = 10.0 ** decimals
+    tie_break = (n - rank).astype(np.float64)[None, :]
+    take = min(keep, n)
     out_q, out_x, out_s = [], [], []
     for lo in range(0, len(q), step):
         qb = q[lo:lo + step]
-        s = score_matrix(qb, x, metric, x_norm=x_norm)
-        if exclude_self:
-            same = q_ids[lo:lo + step][:, None] == keys[keys.columns[0]].to_numpy()[None, :]
-            s = np.where(same, np.nan, s)
-        scaled = np.rint(s * 10.0 ** decimals)
-        # Composite order key: rounded score first, key rank as the tie-break (smaller key wins).
-        primary = scaled if higher else -scaled
-        composite = primary * (n + 1) + (n - rank)[None, :]
-        if not np.isfinite(composite[np.isfinite(composite)]).all() or np.nanmax(np.abs(composite)) > 2.0 ** 52:
-            composite = None
-        take = min(keep, n)
-        if composite is not None:
-            comp = np.where(np.isnan(composite), -np.inf, composite)
+        if cosine_family:
+            qn = _norms(qb)
+            s = (qb / np.where(qn > 0, qn, 1.0)[:, None]) @ x_unit.T
+            if metric == "cosine_score":
+                s += 1.0
+                s *= 0.5
+            bound = 1.0 + 1e-6
+        else:
+            s = score_matrix(qb, x, metric, x_norm=x_norm)
+            finite = np.isfinite(s)
+            bound = float(np.abs(s[finite]).max()) if finite.any() else 0.0
+        # Composite order key, built in place: rounded score first, key rank as the tie-break
+        # (smaller key wins); exact in float64 while it stays below 2**52.
+        s *= scale
+        np.rint(s, out=s)
+        if not higher:
+            np.negative(s, out=s)
+        if (bound * scale + 1.0) * (n + 1) < 2.0 ** 52:
+            s *= (n + 1)
+            s += tie_break
+            s[np.isnan(s)] = -np.inf
+            if exclude_self:
+                s[q_codes[lo:lo + step][:, None] == key_codes[None, :]] = -np.inf
             if take < n:
-                part = np.argpartition(-comp, take - 1, axis=1)[:, :take]
+                part = np.argpartition(s, n - take, axis=1)[:, n - take:]
             else:
                 part = np.broadcast_to(np.arange(n), (len(qb), n))
             rows = np.arange(len(qb))[:, None]
-            vals = comp[rows, part]
-            valid = np.isfinite(vals)
+            valid = np.isfinite(s[rows, part])
         else:
-            prim = np.where(np.isnan(primary), -np.inf, primary)
-            order = np.lexsort((np.broadcast_to(rank, prim.shape), -prim), axis=1)[:, :take]
-            part = order
+            s[np.isnan(s)] = -np.inf
+            if exclude_self:
+                s[q_codes[lo:lo + step][:, None] == key_codes[None, :]] = -np.inf
+            part = np.lexsort((np.broadcast_to(rank, s.shape), -s), axis=1)[:, :take]
             rows = np.arange(len(qb))[:, None]
-            valid = np.isfinite(prim[rows, part])
+            valid = np.isfinite(s[rows, part])
         qi = np.broadcast_to(np.arange(lo, lo + len(qb))[:, None], part.shape)[valid]
         xi = part[valid]
         out_q.append(qi)
