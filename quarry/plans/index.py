@@ -213,23 +213,49 @@ def upsert_documents(spark: SparkSession, root: str, updates: DataFrame, n_shard
 
     Every chunk of a re-loaded document is replaced by the chunks of its new
     text (none when the text is blank or null); other documents keep theirs.
-    The merged rows go to a new chunk folder, status follows, and the
-    metadata is rewritten last to point at it, so readers see either the old
-    or the new index, never a mix.  Running the same merge again yields the
-    same rows.
+    A document's shard depends only on its id, so only the shards holding a
+    re-loaded id are rewritten: their merged rows go to a new chunk folder,
+    status follows, and the metadata is rewritten last to map each shard to
+    its folder, so readers see either the old or the new index, never a mix.
+    Untouched shards stay where they are.  A different ``n_shards`` re-shards
+    and rewrites every row.  Running the same merge again yields the same rows.
+    Term postings written by the build are not merged; the metadata marks
+    them with ``postings_current: false``.
     """
     meta = store.read_meta(spark, root)
     if meta is None:
         raise store.IndexStateError(f"index at {root} is incomplete: no metadata")
-    shards = n_shards or int(meta["n_shards"])
+    old_shards = int(meta["n_shards"])
+    shards = n_shards or old_shards
     current = store.scan_index(spark, root).select(*INDEX_COLUMNS)
     reloaded = updates.select("doc_id", "text")
+    ids = reloaded.select("doc_id").distinct()
     fresh = index_chunks(reloaded, n_shards=shards, embedder=meta["embedder"])
-    kept = current.join(reloaded.select("doc_id").distinct(), "doc_id", "left_anti")
-    merged = kept.unionByName(fresh)
     name = f"chunks-{uuid.uuid4().hex[:12]}"
     path = f"{root.rstrip('/')}/{name}"
+    if shards != old_shards:
+        kept = store.with_shard(current.drop("shard").join(ids, "doc_id", "left_anti"), shards)
+        merged = kept.select(*INDEX_COLUMNS).unionByName(fresh)
+        store.write_chunks(merged, path, mode="errorifexists")
+        store.write_status(store.shard_status(spark.read.schema(merged.schema).parquet(path), path), root)
+        rest = {k: v for k, v in meta.items() if k != "shards"}
+        store.write_meta(spark, root, dict(rest, chunks=name, n_shards=shards, postings_current=False,
+                                           updated_at=time.time()))
+        return store.scan_index(spark, root)
+    # At most n_shards rows come back: the shards that hold a re-loaded document.
+    touched = sorted(r[0] for r in store.with_shard(ids, shards).select("shard").distinct().collect())
+    kept = current.filter(F.col("shard").isin(touched)).join(ids, "doc_id", "left_anti")
+    merged = kept.unionByName(fresh)
     store.write_chunks(merged, path, mode="errorifexists")
-    store.write_status(store.shard_status(spark.read.schema(merged.schema).parquet(path), path), root)
-    store.write_meta(spark, root, dict(meta, chunks=name, updated_at=time.time()))
+    new_status = store.shard_status(spark.read.schema(merged.schema).parquet(path), path).collect()
+    # Status has one row per non-empty shard, so both lists are bounded by n_shards.
+    old_status = [r for r in store.read_status(spark, root).collect() if r["shard"] not in touched]
+    folders = store.shard_folders(meta) or {r["shard"]: meta.get("chunks", "chunks") for r in old_status}
+    layout = {s: f for s, f in folders.items() if s not in touched}
+    layout.update({r["shard"]: name for r in new_status})
+    status = spark.createDataFrame([tuple(r) for r in old_status + new_status],
+                                   "shard int, location string, n_chunks bigint, n_docs bigint")
+    store.write_status(status.orderBy("shard"), root)
+    store.write_meta(spark, root, dict(meta, chunks=name, shards={str(s): f for s, f in sorted(layout.items())},
+                                       postings_current=False, updated_at=time.time()))
     return store.scan_index(spark, root)

@@ -8,8 +8,11 @@ Layout under an index root::
     <root>/meta/                            one JSON line, written last
 
 An index without ``meta`` is incomplete: it is never read as a result, and a
-new build replaces its partial output.  After an upsert the chunk rows live in
-a new folder named by ``meta.chunks``, and readers follow that name.
+new build replaces its partial output.  An upsert writes the shards it touches
+to a new chunk folder; ``meta.shards`` then maps every non-empty shard to the
+folder holding it, and readers follow that map (or ``meta.chunks`` when there
+is none).  Postings describe the rows of the build; an upsert marks them
+``postings_current: false`` rather than rewriting them.
 """
 
 from __future__ import annotations
@@ -119,7 +122,8 @@ def write_index(spark: SparkSession, chunks: DataFrame, root: str, meta: dict,
     write_status(shard_status(stored, chunks_path), root)
     if postings is not None:
         postings.write.mode("overwrite").parquet(_join(root, "postings"))
-    full = dict(meta, chunks="chunks", built_at=time.time(), build_id=uuid.uuid4().hex)
+    full = dict(meta, chunks="chunks", postings_current=postings is not None, built_at=time.time(),
+                build_id=uuid.uuid4().hex)
     write_meta(spark, root, full)
     return stored
 
@@ -131,6 +135,31 @@ def chunks_location(spark: SparkSession, root: str) -> str:
     return _join(root, meta.get("chunks", "chunks"))
 
 
+def shard_folders(meta: dict) -> dict[int, str] | None:
+    """Chunk folder name of each non-empty shard after a partial upsert; None when one folder holds all."""
+    shards = meta.get("shards")
+    return None if shards is None else {int(s): name for s, name in shards.items()}
+
+
+def _read_chunk_folders(spark: SparkSession, root: str, meta: dict) -> list[DataFrame]:
+    folders = shard_folders(meta)
+    if folders is None:
+        location = _join(root, meta.get("chunks", "chunks"))
+        if not any(name.startswith("shard=") for name in list_dir(spark, location)):
+            return []
+        return [spark.read.parquet(location)]
+    by_folder: dict[str, list[int]] = {}
+    for shard, name in sorted(folders.items()):
+        by_folder.setdefault(name, []).append(shard)
+    frames = []
+    for name, shards in sorted(by_folder.items()):
+        location = _join(root, name)
+        # basePath keeps ``shard`` as a discovered partition column when only some shard folders are read.
+        frames.append(spark.read.option("basePath", location).parquet(
+            *[_join(location, f"shard={s}") for s in shards]))
+    return frames
+
+
 def scan_index(spark: SparkSession, roots: str | list[str]) -> DataFrame:
     """Every stored chunk row of every shard under every root, as one bag (``unionByName``).
 
@@ -144,11 +173,13 @@ def scan_index(spark: SparkSession, roots: str | list[str]) -> DataFrame:
     for root in roots:
         if not path_exists(spark, root):
             raise IndexStateError(f"index root {root} does not exist")
-        location = chunks_location(spark, root)
-        shards = [name for name in list_dir(spark, location) if name.startswith("shard=")]
-        if not shards:
+        meta = read_meta(spark, root)
+        if meta is None:
+            raise IndexStateError(f"index at {root} is incomplete: no metadata")
+        found = _read_chunk_folders(spark, root, meta)
+        if not found:
             raise IndexStateError(f"index root {root} holds no shard folders")
-        frames.append(spark.read.parquet(location))
+        frames.extend(found)
     out = frames[0]
     for other in frames[1:]:
         out = out.unionByName(other)

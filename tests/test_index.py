@@ -88,3 +88,32 @@ def test_meta_mismatch_is_refused():
     for args in [("seeded", "embed-small-v2", 16), ("service", None, 16), ("service", "embed-small-v2", 32)]:
         with pytest.raises(store.IndexStateError):
             store.check_search_matches(meta, *args)
+
+
+
+def test_upsert_rewrites_only_touched_shards(spark, tmp_dir):
+    # Made-up documents for the test, enough ids that each of four shards gets some.
+    ids = [f"doc{i}.txt" for i in range(12)]
+    docs = spark.createDataFrame([(d, f"Text of {d}. " * 30) for d in ids], "doc_id string, text string")
+    shard = {r.doc_id: r.shard for r in store.with_shard(docs, 4).collect()}
+    assert set(shard.values()) == {0, 1, 2, 3}
+    root = os.path.join(tmp_dir, "partial-upsert")
+    build_index(spark, docs, root, n_shards=4)
+    before = {r.shard: r.location for r in store.read_status(spark, root).collect()}
+    target = next(d for d in ids if shard[d] == 1)
+    gone = next(d for d in ids if shard[d] == 2)
+    updates = spark.createDataFrame([(target, "Replaced words."), (gone, None)], "doc_id string, text string")
+    got = sorted(upsert_documents(spark, root, updates).collect())
+    latest = [(d, "Replaced words." if d == target else f"Text of {d}. " * 30) for d in ids if d != gone]
+    fresh = build_index(spark, spark.createDataFrame(latest, "doc_id string, text string"),
+                        os.path.join(tmp_dir, "partial-fresh"), n_shards=4)
+    assert got == sorted(fresh.collect())
+    after = {r.shard: r for r in store.read_status(spark, root).collect()}
+    assert after[0].location == before[0] and after[3].location == before[3]
+    assert after[1].location != before[1] and after[2].location != before[2]
+    assert sum(r.n_chunks for r in after.values()) == len(got)
+    assert sorted(upsert_documents(spark, root, updates).collect()) == got
+    resharded = upsert_documents(spark, root, updates, n_shards=2)
+    assert sorted(resharded.drop("shard").collect()) == sorted(fresh.drop("shard").collect())
+    assert {r.shard for r in resharded.select("shard").distinct().collect()} <= {0, 1}
+    assert store.read_meta(spark, root)["n_shards"] == 2
