@@ -67,13 +67,15 @@ def phrase_search(postings: DataFrame, queries: DataFrame, n_terms: int = 3) ->
 
 
 def bm25(postings: DataFrame, chunk_lengths: DataFrame, queries: DataFrame, k: int = 10,
-         k1: float = 1.2, b: float = 0.75) -> DataFrame:
+         k1: float = 1.2, b: float = 0.75, work_dir: str | None = None) -> DataFrame:
     """BM25 top-``k`` chunks per query: ``query_id, rank, doc_id, chunk_id, score``.
 
     ``chunk_lengths`` is ``(doc_id, chunk_id, len)`` for every chunk (terms per
     chunk, zero allowed).  Corpus statistics (N, average length, document
     frequency per term) are aggregates; only the query terms' postings are
-    scored, and chunks without any query term are never produced.
+    scored, and chunks without any query term are never produced.  With
+    ``work_dir`` the query terms' postings, which feed both the document
+    frequencies and the scores, are written there once and read back.
     """
     stats = chunk_lengths.agg(F.count("*").alias("N"), F.avg("len").alias("avglen")).collect()[0]
     n_chunks, avglen = int(stats["N"]), float(stats["avglen"] or 0.0)
@@ -81,6 +83,9 @@ def bm25(postings: DataFrame, chunk_lengths: DataFrame, queries: DataFrame, k: i
     # Only the query terms' postings are read further; the semi-join is pushed below any
     # aggregation that built the postings, so other terms are dropped before the shuffle.
     matched = postings.select("term", "doc_id", "chunk_id", "tf").join(qt.select("term"), "term", "left_semi")
+    if work_dir:
+        matched.write.parquet(work_dir)
+        matched = matched.sparkSession.read.parquet(work_dir)
     df_t = matched.groupBy("term").agg(F.count("*").alias("n_t"))
     scored = (qt.join(df_t, "term")
               .join(matched, "term")

@@ -168,10 +168,14 @@ def record_lines_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def records_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict import of the record lines that pass validation (the raw table holds bad lines)."""
+    """Strict import of the record lines that pass validation (the raw table holds bad lines).
+
+    The valid lines are checkpointed under the shared checkpoint folder so the
+    strict check cannot be moved below the join that selects them.
+    """
     lines = table(spark, tables_dir, "record_lines")
     good = validate_record_lines(lines.distinct()).filter("valid").select("line_id")
-    return import_records_strict(lines.join(good, "line_id", "left_semi"))
+    return import_records_strict(lines.join(good, "line_id", "left_semi").checkpoint())
 
 
 def usable_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -92,7 +92,12 @@ def validate_record_lines(lines: DataFrame, id_col: str = "line_id", json_col: s
 
 
 def import_records_strict(lines: DataFrame, id_col: str = "line_id", json_col: str = "json") -> DataFrame:
-    """Parse record lines; the job fails on the first line that is not a valid record."""
+    """Parse record lines; the job fails on the first line that is not a valid record.
+
+    The check is a filter, so the optimizer may push it below joins and
+    filters that produced ``lines``; a caller that selects a subset of lines
+    to import checkpoints or writes that subset first.
+    """
     reason = record_reason(F.col(json_col))
     failure = F.raise_error(F.concat(F.lit("invalid record line "), F.col(id_col).cast("string"), F.lit(": "), reason))
     # The check sits in a filter so that it runs for every line and cannot be pruned away.

@@ -37,6 +37,16 @@ def test_strict_import_fails_on_bad_line(spark):
     assert rows[0].vec == [1.5, 2.0] and rows[1].text == 'q"uote é' and rows[1].vec == []
 
 
+
+def test_strict_import_of_checkpointed_valid_lines(spark, tmp_dir):
+    # Read from Parquet and selected by a join; the checkpoint keeps the check above the join.
+    path = f"{tmp_dir}/record-lines"
+    spark.createDataFrame([(i, j) for i, j, _ in LINES], "line_id long, json string").write.parquet(path)
+    lines = spark.read.parquet(path)
+    good = validate_record_lines(lines).filter("valid").select("line_id")
+    rows = import_records_strict(lines.join(good, "line_id", "left_semi").checkpoint()).collect()
+    assert sorted(r.line_id for r in rows) == [1, 2]
+
 def test_export_then_import_is_exact(spark, tmp_dir):
     # Made-up texts with quotes, control characters and characters above U+FFFF.
     records = [("d\"1", 0, 'say "hi"\\ \x01\t\n end \U0001F600 ü', [0.1, -3.4028235e38, 1e-45]),
