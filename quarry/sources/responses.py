@@ -49,7 +49,9 @@ def decoded_vector(body: Column) -> tuple[Column, Column]:
 def load_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
     """One row per response: ``response_id, doc_id, chunk_id, model, ok, vec`` (plus the other input columns).
 
-    ``strict`` raises on the first body that is null or not JSON.
+    ``strict`` raises on the first body that is null or not JSON.  The check is
+    a filter the optimizer may move below filters and joins that produced
+    ``responses``, so a caller that selects a subset checkpoints it first.
     """
     ok, vec = decoded_vector(F.col("body"))
     out = responses.withColumn("ok", ok).withColumn("vec", vec)
