@@ -161,10 +161,15 @@ def attach_snippets(hits: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def search_docs(spark: SparkSession, docs: DataFrame, queries: DataFrame, k: int = SEARCH_K) -> DataFrame:
-    """Token-hash top-k chunks for a ``(query_id, text)`` table, with snippets."""
+    """Token-hash top-k chunks for a ``(query_id, text)`` table, with snippets.
+
+    The hits (at most ``k`` per query) feed both the document selection and
+    the snippet join, so they are checkpointed once instead of the corpus
+    being chunked, embedded and scored twice.
+    """
     index = token_hash_index(docs)
     qv = queries.select("query_id", token_hash_embedding(F.col("text")).alias("vec"))
-    hits = top_k(index, qv, k, key_cols=["doc_id", "chunk_id"])
+    hits = top_k(index, qv, k, key_cols=["doc_id", "chunk_id"]).checkpoint()
     return attach_snippets(hits, docs).select("query_id", "rank", "score", "doc_id", "chunk_id", "snippet")
 
 
