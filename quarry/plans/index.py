@@ -52,8 +52,8 @@ def build_index(spark: SparkSession, docs: DataFrame, root: str, *, n_shards: in
     run (no metadata) is rebuilt from scratch.
     """
     rows = index_chunks(docs, n_shards=n_shards, embedder=embedder)
-    postings = build_postings(term_op(rows)) if with_postings else None
-    return store.write_index(spark, rows, root, index_meta(embedder, n_shards), postings=postings)
+    postings_of = (lambda stored: build_postings(term_op(stored))) if with_postings else None
+    return store.write_index(spark, rows, root, index_meta(embedder, n_shards), postings_of=postings_of)
 
 
 def _corpus_index(spark: SparkSession, tables_dir: str, name: str) -> str:

@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,9 +108,12 @@ def read_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_index(spark: SparkSession, chunks: DataFrame, root: str, meta: dict,
-                postings: DataFrame | None = None) -> DataFrame:
+                postings_of: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Write a complete index: chunk rows, status, optional postings, then metadata.
 
+    ``postings_of`` builds the postings from the written chunk rows, so the
+    chunks are not derived a second time from the input.
+
     An existing root that holds no metadata is an interrupted build and its
     partial output is replaced; a complete index is never overwritten.
     """
@@ -120,9 +124,9 @@ def write_index(spark: SparkSession, chunks: DataFrame, root: str, meta: dict,
     write_chunks(chunks, chunks_path, mode="overwrite")
     stored = spark.read.schema(chunks.schema).parquet(chunks_path)
     write_status(shard_status(stored, chunks_path), root)
-    if postings is not None:
-        postings.write.mode("overwrite").parquet(_join(root, "postings"))
-    full = dict(meta, chunks="chunks", postings_current=postings is not None, built_at=time.time(),
+    if postings_of is not None:
+        postings_of(stored).write.mode("overwrite").parquet(_join(root, "postings"))
+    full = dict(meta, chunks="chunks", postings_current=postings_of is not None, built_at=time.time(),
                 build_id=uuid.uuid4().hex)
     write_meta(spark, root, full)
     return stored

@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +30,13 @@ def test_build_write_scan_status_inspect(spark, docs, tmp_dir):
     summary = {r.shard: r for r in inspect(store.scan_index(spark, root)).collect()}
     assert summary[None].n_chunks == len(rows) and summary[None].n_docs == 3
     assert summary[None].first_doc_id == "a.pdf" and summary[None].first_chunk_id == 0
+    postings = spark.read.parquet(os.path.join(root, "postings")).collect()
+    want = {}
+    for r in rows:
+        for term in re.findall(r"[^\W_]+", r.text.lower()):
+            want[(term, r.doc_id, r.chunk_id)] = want.get((term, r.doc_id, r.chunk_id), 0) + 1
+    assert {(p.term, p.doc_id, p.chunk_id): p.tf for p in postings} == want
+    assert store.read_meta(spark, root)["postings_current"] is True
     twice = store.scan_index(spark, [root, root]).count()
     assert twice == 2 * len(rows)
     with pytest.raises(store.IndexStateError):
