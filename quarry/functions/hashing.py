@@ -28,11 +28,16 @@ def java_string_hash(col: Column) -> Column:
     return F.when(hashed >= (1 << 31), hashed - (1 << 32)).otherwise(hashed).cast("int")
 
 
-def shard_of(doc_id: Column, n_shards: int) -> Column:
-    """Shard of a document id: ``|java_string_hash(doc_id)| mod n_shards``, the absolute value in 64 bits."""
-    if n_shards < 1:
-        raise ValueError("n_shards must be at least 1")
-    return F.pmod(F.abs(java_string_hash(doc_id).cast("bigint")), F.lit(n_shards)).cast("int")
+def shard_of(doc_id: Column, n_shards: int | Column) -> Column:
+    """Shard of a document id: ``|java_string_hash(doc_id)| mod n_shards``, the absolute value in 64 bits.
+
+    ``n_shards`` may be a column (of positive counts) to place each id under several layouts.
+    """
+    if isinstance(n_shards, int):
+        if n_shards < 1:
+            raise ValueError("n_shards must be at least 1")
+        n_shards = F.lit(n_shards)
+    return F.pmod(F.abs(java_string_hash(doc_id).cast("bigint")), n_shards).cast("int")
 
 
 def md5_prefix_codes(words: Column) -> Column:

@@ -306,16 +306,14 @@ def shard_balance(spark: SparkSession, root: str) -> DataFrame:
     """Documents and chunks per shard for 1, 2, 4 and 8 shards.
 
     Chunks are counted per document once; the four shard layouts are then a
-    small expansion of the per-document counts, not of the chunks.
+    small expansion of the per-document counts (one ``explode``), not of the
+    chunks, so the documents are chunked in a single pass.
     """
     chunks = corpus_chunks(spark, root, source="documents").select(F.col("doc_id").cast("string").alias("doc_id"))
     per_doc = chunks.groupBy("doc_id").agg(F.count("*").alias("c"))
-    layouts = [per_doc.select(F.lit(n).alias("n_shards"), shard_of(F.col("doc_id"), n).alias("shard"), "c")
-               for n in (1, 2, 4, 8)]
-    stacked = layouts[0]
-    for other in layouts[1:]:
-        stacked = stacked.unionByName(other)
-    return stacked.groupBy("n_shards", "shard").agg(F.count("*").alias("n_docs"), F.sum("c").alias("n_chunks"))
+    layouts = per_doc.select("doc_id", "c", F.explode(F.array(*[F.lit(n) for n in (1, 2, 4, 8)])).alias("n_shards"))
+    placed = layouts.select("n_shards", shard_of(F.col("doc_id"), F.col("n_shards")).alias("shard"), "c")
+    return placed.groupBy("n_shards", "shard").agg(F.count("*").alias("n_docs"), F.sum("c").alias("n_chunks"))
 
 
 def embed_seeded(spark: SparkSession, root: str) -> DataFrame:

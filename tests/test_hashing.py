@@ -66,3 +66,21 @@ def test_token_hash_matches_brute_force(spark):
     for i, t in enumerate(texts):
         assert got[i] == pytest.approx(_token_hash(t or ""))
     assert np.count_nonzero(got[1]) == 0
+
+
+
+def test_shard_balance_matches_brute_force(spark, small):
+    from quarry.plans.corpus import corpus_chunks, shard_balance
+
+    per_doc = {}
+    for r in corpus_chunks(spark, small, source="documents").select(
+            F.col("doc_id").cast("string").alias("doc_id")).collect():
+        per_doc[r.doc_id] = per_doc.get(r.doc_id, 0) + 1
+    want = {}
+    for n in (1, 2, 4, 8):
+        for doc_id, c in per_doc.items():
+            key = (n, abs(java_hash(doc_id)) % n)
+            docs_n, chunks_n = want.get(key, (0, 0))
+            want[key] = (docs_n + 1, chunks_n + c)
+    got = {(r.n_shards, r.shard): (r.n_docs, r.n_chunks) for r in shard_balance(spark, small).collect()}
+    assert got == want
