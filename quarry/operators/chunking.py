@@ -59,6 +59,19 @@ def chunk_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
+
+def with_chunk_counts(df: DataFrame, text_col: str = "text", size: int = DEFAULT_SIZE,
+                      overlap: int = DEFAULT_OVERLAP, tail: str = "stop", out: str = "n_chunks") -> DataFrame:
+    """Add the number of chunks of each (already normalised) text as ``out``.
+
+    The chunk spans are folded as in ``chunk_documents`` but only counted, so
+    no chunk rows are produced and no grouping or join is needed.
+    """
+    base = df.withColumn("__pieces", text_pieces(F.col(text_col), size)).withColumn(
+        "__n", F.char_length(text_col))
+    return base.withColumn(out, F.size(chunk_spans("__pieces", "__n", size, overlap, tail))).drop(
+        "__pieces", "__n")
+
 def chunk_text_python(text: str | None, size: int = DEFAULT_SIZE, overlap: int = DEFAULT_OVERLAP,
                       tail: str = "stop") -> list[tuple[int, int]]:
     """The chunk loop on one already normalised Python string, as ``(start, length)`` spans.

@@ -16,7 +16,7 @@ from quarry.functions.embedders import seeded_embedding, token_hash_embedding
 from quarry.functions.hashing import shard_of
 from quarry.functions.text import normalize, words
 from quarry.operators.chunking import chunk_documents as chunk_op
-from quarry.operators.chunking import spread
+from quarry.operators.chunking import spread, with_chunk_counts
 from quarry.operators.tokenize import term_tokenize as term_op
 from quarry.operators.tokenize import tokenize_words as word_op
 from quarry.session import scratch_dir
@@ -177,18 +177,17 @@ def document_profile(spark: SparkSession, root: str) -> DataFrame:
 
     The suffix-mode count is ``n_chunks + min(overlap, length - 1)``, which the
     tail rule guarantees for ``overlap <= floor(0.6 * size)``; the suffix chunks
-    are never materialised.
+    are never materialised, and the stop-mode chunks are only counted, in the
+    same pass as the other per-document figures.
     """
     docs = spread(_corpus(spark, root).select("doc_id", normalize(F.col("text")).alias("t")))
-    chunks = chunk_op(docs.select("doc_id", F.col("t").alias("text")), size=SIZE, overlap=OVERLAP, normalized=True)
-    stop = chunks.groupBy("doc_id").agg(F.count("*").alias("n_chunks"))
-    prof = docs.select(
+    prof = with_chunk_counts(docs, "t", size=SIZE, overlap=OVERLAP).select(
         "doc_id",
         F.coalesce(F.char_length("t"), F.lit(0)).cast("bigint").alias("n_chars"),
         F.coalesce(F.size(words(F.col("t"))), F.lit(0)).cast("bigint").alias("n_words"),
+        F.coalesce(F.col("n_chunks"), F.lit(0)).alias("n_chunks"),
     )
-    out = prof.join(stop, "doc_id", "left").fillna(0, ["n_chunks"])
-    return out.select(
+    return prof.select(
         "doc_id", "n_chars", "n_words", F.col("n_chunks").cast("bigint"),
         F.when(F.col("n_chunks") > 0, F.col("n_chunks") + F.least(F.lit(OVERLAP), F.col("n_chars") - 1))
         .otherwise(0).cast("bigint").alias("n_chunks_suffixes"),
@@ -197,11 +196,11 @@ def document_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def chunk_length_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Chunk counts per 100-character length band, and how many of them end their document."""
-    docs = spread(_corpus(spark, root).select("doc_id", normalize(F.col("text")).alias("text")))
-    chunks = chunk_op(docs, size=SIZE, overlap=OVERLAP, normalized=True, keep=[])
-    ends = docs.select("doc_id", F.char_length("text").alias("n"))
-    # The final chunk is the one whose end reaches the normalised length.
-    final = chunks.join(ends, "doc_id").select(
+    docs = spread(_corpus(spark, root).select("doc_id", normalize(F.col("text")).alias("text"))).withColumn(
+        "n", F.char_length("text"))
+    # Each chunk carries its document's normalised length; the final chunk is the one whose end reaches it.
+    chunks = chunk_op(docs, size=SIZE, overlap=OVERLAP, normalized=True, keep=["n"])
+    final = chunks.select(
         (F.floor(F.col("length") / 100) * 100).cast("int").alias("band"),
         (F.col("start") + F.col("length") >= F.col("n")).alias("is_final"))
     return final.groupBy("band").agg(F.count("*").alias("n_chunks"),
