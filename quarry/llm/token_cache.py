@@ -1,0 +1,37 @@
+"""Token ids of whole texts from the ids of their space-separated pieces, each encoded once and kept."""
+
+from __future__ import annotations
+
+from array import array
+
+import numpy as np
+import pyarrow as pa
+
+
+class PieceCache(dict):
+    """Ids (packed unsigned 32-bit) by piece; a missing piece is encoded on first use.
+
+    The cache is emptied when it holds ``limit`` pieces, so its memory is bounded
+    whatever the text; nothing depends on what it still holds.
+    """
+
+    def __init__(self, encode, limit: int = 200_000):
+        super().__init__()
+        self.encode = encode
+        self.limit = limit
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        ids = array("I", self.encode(piece)).tobytes()
+        if len(piece) < 200:
+            self[piece] = ids
+        return ids
+
+
+def id_lists(packed: list[bytes]) -> pa.Array:
+    """An Arrow ``list<int32>`` column from each text's packed ids."""
+    sizes = np.fromiter((len(b) // 4 for b in packed), np.int64, len(packed))
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
+    return pa.ListArray.from_arrays(pa.array(ends), values)
