@@ -220,6 +220,20 @@ def _similar_sets(group: pa.Table) -> np.ndarray:
     return shared >= SIMILARITY * union - 1e-6
 
 
+def _probably_in(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``set_id`` is in ``chosen``, and a few others.
+
+    The chosen ids set bits in 1024 bitmaps of 4 KB, so what is broadcast has a fixed
+    size.  Most other rows are gone before a join has to shuffle them.
+    """
+    bit = F.pmod("set_id", F.lit(1 << 25))
+    place = (bit % 32768).cast("int")
+    bitmaps = chosen.groupBy(F.shiftright(bit, 15).alias("_map")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bitmaps), F.shiftright(bit, 15) == F.col("_map")).filter(
+        F.getbit(byte, place % 8) == 1).drop("_map", "_bits")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``class_id``, ``n_links`` and ``class_key`` for every row of ``docs(doc_id, text)``.
 
@@ -250,7 +264,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     path = scratch_dir(spark, "neighbourhoods")
     near.join(sets.select("set_id", "copies"), near["id"] == F.col("set_id")).select("set_id", "copies", "root").write.parquet(path)
     near = spark.read.parquet(path)
-    content = rows.select("set_id", "shingles").join(near, "set_id").groupBy("set_id").agg(
+    content = _probably_in(rows.select("set_id", "shingles"), near).join(near, "set_id").groupBy("set_id").agg(
         F.any_value("copies").alias("copies"), F.any_value("root").alias("near"), F.any_value("shingles").alias("shingles"))
     path = scratch_dir(spark, "verified-links")
     _compare(content, "near", _similar_sets).write.parquet(path)
