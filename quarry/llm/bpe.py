@@ -65,57 +65,61 @@ class MergeAutomaton:
                     part = label[:end]
                     nodes[part] = (labels.get(part), {})
                     nodes[part[:-1]][1][part[-1]] = nodes[part]
-        self.arcs: dict[int, bool] = {}
-
-    def has_arc(self, state: int, token: int) -> bool:
-        """Whether ``token`` may follow in ``state``; answers are kept in a bounded table."""
-        key = state << 32 | token
-        known = self.arcs.get(key)
-        if known is None:
-            known = True
-            while state:
-                if token == self.lost[state]:
-                    known = False
-                    break
-                if self.born.get(token, -1) >= self.copied[state]:
-                    token = self.left[token]
-                else:
-                    state = self.parent[state]
-            if len(self.arcs) >= 500_000:
-                self.arcs.clear()
-            self.arcs[key] = known
-        return known
-
-    def matches(self, word: bytes, start: int) -> list[tuple[int, int]]:
-        """(token, end) of every arc that spells the word from ``start``, shortest first."""
-        found = []
-        _, following = self.trie
-        for end in range(start, len(word)):
-            node = following.get(word[end])
-            if node is None:
-                break
-            token, following = node
-            if token is not None:
-                found.append((token, end + 1))
-        return found
+        self.known: dict[int, dict[int, int]] = {}
+
+    def lost_arcs(self, state: int) -> dict[int, int]:
+        """The arcs that a state lacks, with the step at which each was lost; kept in a bounded table."""
+        lost: dict[int, int] = {}
+        at = state
+        while at:
+            lost[self.lost[at]] = self.copied[at]
+            at = self.parent[at]
+        if len(self.known) >= 20_000:
+            self.known.clear()
+        self.known[state] = lost
+        return lost
 
     def encode(self, word: bytes) -> list[int]:
         """Ids of one pre-split word."""
         ids: list[int] = []
         passed: list[tuple[int, int, list]] = []
         dead: set[int] = set()
-        position, state, options = 0, 0, self.matches(word, 0)
-        while position < len(word):
-            if not options:
+        known, after, first, left, born = self.known, self.after, self.trie[1], self.left, self.born
+        size, position, options, steps = len(word), 0, None, len(born)
+        lost: dict[int, int] = {}
+        while position < size:
+            if options is None:  # (token, end) of every arc that spells the word from here, shortest first
+                options, following = [], first
+                for end in range(position, size):
+                    node = following.get(word[end])
+                    if node is None:
+                        break
+                    token, following = node
+                    if token is not None:
+                        options.append((token, end + 1))
+            while options:
+                token, end = options.pop()
+                if end in dead:
+                    continue
+                # An arc exists unless it was lost, or its left part was lost before the arc was added.
+                part, added = token, steps
+                while (step := lost.get(part)) is None or step > added:
+                    if part not in left:
+                        break
+                    part, added = left[part], born[part]
+                else:
+                    continue
+                passed.append((position, lost, options))
+                ids.append(token)
+                state = after.get(token, 0)
+                position, options, lost = end, None, known.get(state)
+                if lost is None:
+                    lost = self.lost_arcs(state)
+                break
+            else:
                 dead.add(position)
-                position, state, options = passed.pop()
+                position, lost, options = passed.pop()
                 ids.pop()
-                continue
-            token, end = options.pop()
-            if end not in dead and self.has_arc(state, token):
-                passed.append((position, state, options))
-                ids.append(token)
-                position, state, options = end, self.after.get(token, 0), self.matches(word, end)
         return ids
 
 

@@ -11,19 +11,24 @@ import pyarrow as pa
 class PieceCache(dict):
     """Ids (packed unsigned 32-bit) by piece; a missing piece is encoded on first use.
 
-    The cache is emptied when it holds ``limit`` pieces, so its memory is bounded
-    whatever the text; nothing depends on what it still holds.
+    When the cache holds ``limit`` pieces, they are set aside and a new generation
+    starts; pieces used again move over and the rest is dropped one generation later.
+    Memory is thus bounded whatever the text, and nothing depends on what is kept.
     """
 
-    def __init__(self, encode, limit: int = 200_000):
+    def __init__(self, encode, limit: int = 150_000):
         super().__init__()
         self.encode = encode
         self.limit = limit
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        ids = array("I", self.encode(piece)).tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("I", self.encode(piece)).tobytes()
         if len(piece) < 200:
             self[piece] = ids
         return ids
