@@ -11,6 +11,8 @@ import pyarrow as pa
 class PieceCache(dict):
     """Ids (packed unsigned 32-bit) by piece; a missing piece is encoded on first use.
 
+    ``encode`` returns the ids of a piece, packed or as a list.
+
     When the cache holds ``limit`` pieces, they are set aside and a new generation
     starts; pieces used again move over and the rest is dropped one generation later.
     Memory is thus bounded whatever the text, and nothing depends on what is kept.
@@ -28,7 +30,8 @@ class PieceCache(dict):
             self.clear()
         ids = self.older.get(piece)
         if ids is None:
-            ids = array("I", self.encode(piece)).tobytes()
+            ids = self.encode(piece)
+            ids = ids if isinstance(ids, bytes) else array("I", ids).tobytes()
         if len(piece) < 200:
             self[piece] = ids
         return ids

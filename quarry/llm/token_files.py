@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,8 +24,8 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from quarry.llm.bpe import tokenizer_file
-from quarry.llm.token_cache import PieceCache, id_lists
+from quarry.llm.bpe import byte_alphabet, tokenizer_file
+from quarry.llm.token_cache import PieceCache
 from quarry.session import scratch_dir
 from quarry.sources.tables import table
 
@@ -102,33 +103,31 @@ def unpack(packed: bytes, first: int = 0, last: int | None = None) -> np.ndarray
 
 
 class WordIds:
-    """Ids of whole texts from a tokenizers definition that drops white space and encodes each word by itself."""
+    """Ids of whole texts from a tokenizers definition that drops white space and encodes each word by itself.
+
+    Words come from the definition's own model; pieces that need its normalizer or
+    hold special tokens go through the whole tokenizer.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = list(self.tokenizer.get_added_tokens_decoder().values())
-        self.words: dict[str, list[int]] = {}
-        self.pieces = PieceCache(self.encode_piece)
-
-    def library_ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def encode_piece(self, piece: str) -> list[int]:
-        # Combining marks, letters of newer Unicode versions and special tokens need the library's view of the piece.
-        if not piece or max(piece) >= "̀" or any(token.content in piece for token in self.special):
-            return self.library_ids(piece) if piece else []
-        ids: list[int] = []
-        for word in WORDS.findall(piece.lower() if piece.isascii() else piece):
-            known = self.words.get(word)
-            if known is None:
-                known = self.library_ids(word)
-                if len(self.words) >= 500_000:
-                    self.words.clear()
-                self.words[word] = known
-            ids += known
-        return ids
+        self.model = self.tokenizer.model
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters = {byte: char for char, byte in byte_alphabet().items()}
+        self.words = PieceCache(self.encode_word, 150_000)
+        self.pieces = PieceCache(self.encode_piece, 150_000)
+
+    def encode_word(self, word: str) -> list[int]:
+        spelled = word if word.isascii() and word.isprintable() else "".join(map(self.letters.__getitem__, word.encode()))
+        return [token.id for token in self.model.tokenize(spelled)]
+
+    def encode_piece(self, piece: str) -> bytes:
+        # Combining marks and letters of newer Unicode versions are left to the library.
+        if piece and (max(piece) >= "\u0300" or any(token in piece for token in self.special)):
+            return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.words.__getitem__, WORDS.findall(piece.lower())))
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, text.split(" ")))
@@ -139,57 +138,39 @@ def word_ids(definition: str) -> WordIds:
     return WordIds(definition)
 
 
-def token_ids(text: Column | str, definition: str, end_id: int) -> Column:
-    """``array<int>`` ids of a text column, each list closed by ``end_id``; null counts as an empty text."""
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        own, end = word_ids(definition), struct.pack("<I", end_id)
-        return id_lists([(own.encode(t) if t else b"") + end for t in texts.to_pylist()])
-
-    return encode(text)
-
-
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    part, segment, first = TaskContext.get().partitionId(), 0, 0
-    docs: list = []
-    lists: list[np.ndarray] = []
-
-    def flush() -> pa.RecordBatch:
-        nonlocal segment, first
-        ids = np.concatenate(lists) if lists else np.zeros(0, np.uint32)
-        row = [part, segment, first, list(docs), [len(x) for x in lists], len(ids), pack(ids)]
-        segment, first = segment + 1, first + len(ids)
-        docs.clear()
-        lists.clear()
-        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)],
-                                          ["part", "segment", "first", "doc_ids", "sizes", "n_ids", "blocks"])
-
-    held = 0
-    for batch in batches:
-        column = batch.column(1)
-        values, ends = column.values.to_numpy(zero_copy_only=False).view(np.uint32), column.offsets.to_numpy()
-        for doc, a, b in zip(batch.column(0).to_pylist(), ends[:-1], ends[1:]):
-            docs.append(doc)
-            lists.append(values[a:b])
-            held += b - a
-            if held >= SEGMENT_IDS:
-                yield flush()
-                held = 0
-        lists = [x.copy() for x in lists]  # the batch's memory is reused
-    if docs:
-        yield flush()
+def _segment(part: int, segment: int, first: int, docs: list, lists: list[bytes]) -> pa.RecordBatch:
+    ids = np.frombuffer(b"".join(lists), np.uint32)
+    row = [part, segment, first, docs, [len(x) // 4 for x in lists], len(ids), pack(ids)]
+    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)],
+                                      ["part", "segment", "first", "doc_ids", "sizes", "n_ids", "blocks"])
 
 
 def write_token_file(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
     """Write the ids of ``docs(doc_id, text)`` to a new token file, in ascending ``doc_id`` order.
 
-    Null ids come first; rows that share an id all stay, in any order.  An empty
+    Each document's ids are closed by ``end_id``; a null text counts as empty.  Null
+    document ids come first; rows that share an id all stay, in any order.  An empty
     table gives a file without segments.
     """
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, end = word_ids(definition), struct.pack("<I", end_id)
+        part, segment, first, held = TaskContext.get().partitionId(), 0, 0, 0
+        ids: list = []
+        lists: list[bytes] = []
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids.append(doc)
+                lists.append((own.encode(text.as_py()) if text.is_valid else b"") + end)
+                held += len(lists[-1]) // 4
+                if held >= SEGMENT_IDS:
+                    yield _segment(part, segment, first, ids, lists)
+                    segment, first, held, ids, lists = segment + 1, first + held, 0, [], []
+        if ids:
+            yield _segment(part, segment, first, ids, lists)
+
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ids = ordered.select("doc_id", token_ids("text", definition, end_id).alias("ids"))
-    ids.mapInArrow(_segments, SEGMENT_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
