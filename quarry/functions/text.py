@@ -89,8 +89,7 @@ def chunk_spans(pieces_col: str, length_col: str, size: int = DEFAULT_SIZE, over
         raise ValueError("overlap must satisfy 0 <= overlap < size")
     threshold = int(size * 0.6)
     if overlap > threshold:
-        raise ValueError("overlap above floor(0.6 * size) is not supported by the native chunker; "
-                         "use quarry.operators.chunking.chunk_documents_python")
+        raise ValueError("overlap above floor(0.6 * size) is not supported")
     stride = threshold + 1 - overlap
     p, n = f"`{pieces_col}`", f"`{length_col}`"
     window = _window_sql(p, "s.off", f"least({size}, {n} - s.off)", piece_width(size))

@@ -71,45 +71,3 @@ def with_chunk_counts(df: DataFrame, text_col: str = "text", size: int = DEFAULT
         "__n", F.char_length(text_col))
     return base.withColumn(out, F.size(chunk_spans("__pieces", "__n", size, overlap, tail))).drop(
         "__pieces", "__n")
-
-def chunk_text_python(text: str | None, size: int = DEFAULT_SIZE, overlap: int = DEFAULT_OVERLAP,
-                      tail: str = "stop") -> list[tuple[int, int]]:
-    """The chunk loop on one already normalised Python string, as ``(start, length)`` spans.
-
-    Works for any ``0 <= overlap < size``; used by ``chunk_documents_python``
-    when the overlap exceeds what the native fold supports.
-    """
-    if not text:
-        return []
-    threshold = int(size * 0.6)
-    spans = []
-    i, n = 0, len(text)
-    while i < n:
-        window = text[i:i + size]
-        cut = window.rfind(".")
-        length = cut + 1 if cut >= threshold else len(window)
-        spans.append((i, length))
-        if tail == "stop" and i + length >= n:
-            break
-        i += max(length - overlap, 1)
-    return spans
-
-
-def chunk_documents_python(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           size: int = DEFAULT_SIZE, overlap: int = DEFAULT_OVERLAP,
-                           tail: str = "stop") -> DataFrame:
-    """Chunking for any overlap, run per Arrow batch in Python (``mapInPandas``)."""
-    import pandas as pd
-
-    base = df.select(F.col(id_col).alias("doc_id"), normalize(F.col(text_col)).alias("text"))
-    id_type = base.schema["doc_id"].dataType.simpleString()
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for doc_id, text in zip(pdf["doc_id"], pdf["text"]):
-                for k, (s, ln) in enumerate(chunk_text_python(text, size, overlap, tail)):
-                    rows.append((doc_id, k, s, ln, text[s:s + ln]))
-            yield pd.DataFrame(rows, columns=CHUNK_COLUMNS)
-
-    return base.mapInPandas(run, f"doc_id {id_type}, chunk_id int, start int, length int, text string")

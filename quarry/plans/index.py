@@ -205,8 +205,8 @@ def index_write(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          "r.text", "r.vec"), N_SHARDS)
     root = scratch_dir(spark, "index-records")
     dims = good.select(F.size("vec").alias("d")).limit(1).collect()
+    rejected.write.parquet(f"{root}-rejected")
     store.write_index(spark, rows, root, index_meta("records", N_SHARDS, dim=dims[0]["d"] if dims else 0))
-    rejected.write.parquet(f"{root}/rejected")
     return store.scan_index(spark, root).select("doc_id", "chunk_id", "text", "vec", "shard")
 
 

@@ -196,8 +196,9 @@ DEFAULT_K = 5
 def answer_requests(index: DataFrame, requests: DataFrame, work_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Answer ``(query_id, text, k)`` requests against a token-hash chunk index ``(doc_id, chunk_id, vec)``.
 
-    Returns ``(hits, rejected)``.  Requests with null text, no words or
-    ``k < 1`` are rejected with a reason; ``k`` null means 5.  The vector
+    Returns ``(hits, rejected)``.  Requests with null text or ``k < 1``
+    are rejected with a reason; ``k`` null means 5.  A text without words has a zero
+    vector: all chunks score alike and their keys decide.  The vector
     depends only on the text's word sequence, so each distinct sequence is
     embedded and searched once (with the largest ``k`` asked for it) and the
     hits are fanned out to its requests.  With ``work_dir`` the checked
@@ -206,9 +207,8 @@ def answer_requests(index: DataFrame, requests: DataFrame, work_dir: str | None
     them from the log.
     """
     from quarry.functions.text import words
-    from quarry.plans.querylog import request_reason
 
-    reason = request_reason(F.col("text"), F.col("k"))
+    reason = F.when(F.col("text").isNull(), "null_text").when(F.col("k") < 1, "bad_k")
     tagged = requests.select(
         "query_id", reason.alias("reason"),
         F.when(reason.isNull(), F.concat_ws(" ", words(F.col("text")))).alias("key"),

@@ -14,7 +14,8 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     order without another shuffle.
     """
     (df.coalesce(1).write.mode("overwrite").option("header", True)
-     .option("quoteAll", False).option("escape", '"').csv(path))
+     .option("quoteAll", False).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def number_rows(df: DataFrame) -> DataFrame:

@@ -36,6 +36,16 @@ def _field(v: Column, name: str) -> Column:
     return F.call_function("variant_get", v, F.lit(f"$.{name}"), F.lit("variant"))
 
 
+def parse_whole_json(text: Column) -> Column:
+    """The text's JSON value, or null if the text is not one JSON value from end to end.
+
+    ``try_parse_json`` stops after the first value.  Text after it breaks at least
+    one of the two wrappings.
+    """
+    listed, named = (F.call_function("try_parse_json", F.concat(F.lit(a), text, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}")))
+    return F.when(listed.isNotNull() & named.isNotNull(), F.call_function("try_parse_json", text))
+
+
 def record_reason(json_text: Column) -> Column:
     """First failing check of one line, or null when the line is a valid record.
 
@@ -44,7 +54,7 @@ def record_reason(json_text: Column) -> Column:
     ``wrong_type`` (doc_id/text not strings, chunk_id not an integer, vec not
     an array of numbers).  An empty ``vec`` is valid.
     """
-    v = F.call_function("try_parse_json", json_text)
+    v = parse_whole_json(json_text)
     fields = {name: _field(v, name) for name in RECORD_FIELDS}
     is_object = F.coalesce(F.call_function("schema_of_variant", v).startswith("OBJECT"), F.lit(False))
     missing = F.lit(False)
@@ -72,7 +82,7 @@ def record_reason(json_text: Column) -> Column:
 
 def record_values(json_text: Column) -> list[Column]:
     """Typed ``doc_id, chunk_id, text, vec`` of a line already known to be valid."""
-    v = F.call_function("try_parse_json", json_text)
+    v = parse_whole_json(json_text)
     return [
         F.call_function("try_variant_get", v, F.lit("$.doc_id"), F.lit("string")).alias("doc_id"),
         F.call_function("try_variant_get", v, F.lit("$.chunk_id"), F.lit("int")).alias("chunk_id"),

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.sources.records import NUMBER_PATTERN
+from quarry.sources.records import NUMBER_PATTERN, parse_whole_json
 
 
 def _is_number(x: Column) -> Column:
@@ -32,7 +32,7 @@ def _number_array(arr: Column) -> Column:
 
 def decoded_vector(body: Column) -> tuple[Column, Column]:
     """``(ok, vec)`` for a raw body: ``ok`` false and ``vec`` null when the body is null or not JSON."""
-    v = F.call_function("try_parse_json", body)
+    v = parse_whole_json(body)
     emb = F.call_function("try_variant_get", v, F.lit("$.embedding"), F.lit("array<variant>"))
     rows = F.call_function("try_variant_get", v, F.lit("$.embeddings"), F.lit("array<variant>"))
     rows_ok = rows.isNotNull() & (F.size(rows) > 0) & F.coalesce(

@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry.functions.text import normalize, words
-from quarry.operators.chunking import chunk_documents, chunk_documents_python, chunk_text_python
+from quarry.operators.chunking import chunk_documents
+from tests_support import assert_chunk_rules
 
 
 def _spans(spark, text, size, overlap, tail="stop"):
@@ -66,20 +67,15 @@ def test_empty_and_null_texts_give_no_chunks(spark):
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(alphabet="ab. \n", min_size=0, max_size=120), min_size=1, max_size=6),
        st.integers(min_value=5, max_value=40), st.data())
-def test_native_chunker_matches_python_loop(spark, texts, size, data):
+def test_chunks_follow_the_rules(spark, texts, size, data):
     overlap = data.draw(st.integers(min_value=0, max_value=int(size * 0.6)))
     if overlap >= size:
         return
     df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "doc_id string, text string")
     for tail in ("stop", "suffixes"):
-        got = {(r.doc_id, r.chunk_id): (r.start, r.length, r.text)
-               for r in chunk_documents(df, size=size, overlap=overlap, tail=tail).collect()}
-        want = {}
+        rows = chunk_documents(df, size=size, overlap=overlap, tail=tail).collect()
         for i, t in enumerate(texts):
-            norm = " ".join(t.split()) if t.strip() else ""
-            for k, (s, n) in enumerate(chunk_text_python(norm, size, overlap, tail)):
-                want[(str(i), k)] = (s, n, norm[s:s + n])
-        assert got == want
+            assert_chunk_rules(" ".join(t.split()), [r for r in rows if r.doc_id == str(i)], size, overlap, tail)
 
 
 def test_chunks_cover_text(spark):
@@ -93,15 +89,13 @@ def test_chunks_cover_text(spark):
     assert covered == set(range(len(" ".join(text.split()))))
 
 
-def test_python_chunker_handles_large_overlap(spark):
+def test_too_large_overlap_is_refused(spark):
     df = spark.createDataFrame([("d", "abcdefghij" * 5)], "doc_id string, text string")
-    rows = chunk_documents_python(df, size=10, overlap=8).collect()
-    assert [(r.start, r.length) for r in rows] == chunk_text_python("abcdefghij" * 5, 10, 8)
     with pytest.raises(ValueError):
         chunk_documents(df, size=10, overlap=8)
 
 
-def test_long_texts_across_piece_boundaries_match_python_loop(spark):
+def test_chunks_of_long_texts_follow_the_rules(spark):
     # Texts of several pieces, with characters outside the Basic Multilingual Plane that take
     # two UTF-16 units and four UTF-8 bytes but count as one code point.
     rnd = random.Random(11)
@@ -110,12 +104,7 @@ def test_long_texts_across_piece_boundaries_match_python_loop(spark):
     df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "doc_id string, text string")
     for size, overlap in ((1200, 240), (5000, 600)):
         for tail in ("stop", "suffixes"):
-            got = {(r.doc_id, r.chunk_id): (r.start, r.length, r.text)
-                   for r in chunk_documents(df, size=size, overlap=overlap, tail=tail).collect()}
-            want = {}
+            rows = chunk_documents(df, size=size, overlap=overlap, tail=tail).collect()
             for i, t in enumerate(texts):
-                norm = " ".join(t.split(" ")).strip()
-                norm = " ".join(part for part in norm.split(" ") if part)
-                for k, (s, n) in enumerate(chunk_text_python(norm, size, overlap, tail)):
-                    want[(str(i), k)] = (s, n, norm[s:s + n])
-            assert got == want
+                norm = " ".join(part for part in t.split(" ") if part)
+                assert_chunk_rules(norm, [r for r in rows if r.doc_id == str(i)], size, overlap, tail)
