@@ -12,6 +12,7 @@ on a cluster: writes that survive a lost executor, on any store Spark can reach.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from array import array
@@ -20,7 +21,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -34,7 +34,9 @@ BLOCK = 128
 SEGMENT_IDS = 1 << 19
 SEGMENT_SCHEMA = ("part int, segment int, first long, doc_ids array<bigint>, sizes array<int>, "
                   "n_ids long, blocks binary")
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+#: Letters and numbers below U+0300; texts with other characters are split by the library.
+LETTERS, NUMBERS = ("".join(filter(kind, map(chr, range(0x300)))) for kind in (str.isalpha, str.isnumeric))
+WORDS = re.compile(rf"[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d|[{NUMBERS}]|[^ \t-\r\x85\xa0{LETTERS}{NUMBERS}]+")
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -105,8 +107,8 @@ def unpack(packed: bytes, first: int = 0, last: int | None = None) -> np.ndarray
 class WordIds:
     """Ids of whole texts from a tokenizers definition that drops white space and encodes each word by itself.
 
-    Words come from the definition's own model; pieces that need its normalizer or
-    hold special tokens go through the whole tokenizer.
+    Words come from the definition's own model.  Space-separated pieces that need its
+    normalizer or hold special tokens go through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -114,23 +116,31 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Combining marks and letters of newer Unicode versions are left to the library.
+        self.needs_library = re.compile("|".join(["[\u0300-\U0010ffff]", *special])).search
         self.letters = {byte: char for char, byte in byte_alphabet().items()}
-        self.words = PieceCache(self.encode_word, 150_000)
-        self.pieces = PieceCache(self.encode_piece, 150_000)
+        self.ids = PieceCache(self.encode_word, 300_000)
+
+    def split(self, text: str) -> list[str]:
+        """Lower-case words, and unchanged pieces for the library."""
+        if not self.needs_library(text):
+            return WORDS.findall(text.lower())
+        found = []
+        for piece in text.split(" "):
+            found += [piece] if self.needs_library(piece) else WORDS.findall(piece.lower())
+        return found
 
     def encode_word(self, word: str) -> list[int]:
-        spelled = word if word.isascii() and word.isprintable() else "".join(map(self.letters.__getitem__, word.encode()))
-        return [token.id for token in self.model.tokenize(spelled)]
-
-    def encode_piece(self, piece: str) -> bytes:
-        # Combining marks and letters of newer Unicode versions are left to the library.
-        if piece and (max(piece) >= "\u0300" or any(token in piece for token in self.special)):
-            return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self.words.__getitem__, WORDS.findall(piece.lower())))
+        if word.isascii() and word.isalnum():
+            return [token.id for token in self.model.tokenize(word)]
+        if self.needs_library(word):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        return [token.id for token in self.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))]
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, text.split(" ")))
+        """Packed ids of a text."""
+        return b"".join(map(self.ids.__getitem__, self.split(text)))
 
 
 @lru_cache(maxsize=2)
