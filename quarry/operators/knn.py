@@ -17,7 +17,8 @@ a bounded number of candidates per query leaves each block:
   ``cogroup`` on the block key, and each pair is scored in one task.  Both
   sides are replicated only by the number of blocks of the other side.
 
-Every task emits at most ``k + margin`` candidates per query and block; a
+A task that scans stored rows keeps a running best of ``k + margin`` candidates per
+query over all its batches; block pairs emit as many each.  A
 window ``row_number`` (planned as a partial top-k before the exchange) picks
 the final ``k`` with the exact tie order.
 
@@ -54,6 +55,8 @@ SCORE_CELLS = 4 << 20
 SMALL_QUERY_ROWS = 4096
 # Queries per task on the stored-broadcast path.
 QUERIES_PER_TASK = 2048
+# Candidates that a task holds back at most; beyond it they go to the final ranking early.
+MAX_HELD_CANDIDATES = 2_000_000
 HIGHER_FIRST = {"cosine_score": True, "cosine": True, "dot": True, "euclidean": False}
 
 
@@ -306,6 +309,14 @@ def choose_search_path(stored: DataFrame, n_q: int, row_bytes: int, keep: int, m
     return "queries" if queries_fit else "blocks"
 
 
+def _best_of(cands: pd.DataFrame, keep: int, query_col: str, key_cols: list[str], score_col: str, metric: str,
+             decimals: int) -> pd.DataFrame:
+    """The ``keep`` best candidates of each query, in the order of the final ranking."""
+    order = cands[score_col].round(decimals)
+    ranked = cands.assign(_order=-order if HIGHER_FIRST[metric] else order).sort_values(["_order", *key_cols])
+    return ranked.groupby(query_col, sort=False, dropna=False).head(keep).drop(columns="_order")
+
+
 def _broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, query_col, query_vec, metric,
                           decimals, exclude_self, stored_cell, query_cells, dim, out_schema, score_col):
     spark = stored.sparkSession
@@ -323,6 +334,8 @@ def _broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, query_col
 
     def run(batches):
         b_ids, b_q, b_map = shipped.value
+        # The task's best candidates so far, cut back to ``keep`` a query whenever they fill the room.
+        held, n_held, room = [], 0, min(4 * keep * len(b_q), MAX_HELD_CANDIDATES)
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -344,8 +357,17 @@ def _broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, query_col
                 for c in key_cols:
                     data[c] = sel[c].to_numpy()
                 data[score_col] = sc
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(data), schema=_arrow_schema(out_schema),
-                                                 preserve_index=False)
+                held.append(pd.DataFrame(data))
+                n_held += len(sc)
+                if n_held > room:
+                    held = [_best_of(pd.concat(held), keep, query_col, key_cols, score_col, metric, decimals)]
+                    n_held = len(held[0])
+                    if n_held > room // 2:
+                        yield pa.RecordBatch.from_pandas(held[0], schema=_arrow_schema(out_schema), preserve_index=False)
+                        held, n_held = [], 0
+        if held:
+            best = _best_of(pd.concat(held), keep, query_col, key_cols, score_col, metric, decimals)
+            yield pa.RecordBatch.from_pandas(best, schema=_arrow_schema(out_schema), preserve_index=False)
 
     return stored.mapInArrow(run, out_schema)
 

@@ -32,6 +32,11 @@ def query_terms(queries: DataFrame, distinct: bool = True) -> DataFrame:
     return rows
 
 
+def _only_terms(postings: DataFrame, terms_used: DataFrame) -> DataFrame:
+    """Postings of the given terms; others are dropped before the shuffle that builds postings from text."""
+    return postings.join(terms_used.select("term"), "term", "left_semi")
+
+
 def term_lookup(postings: DataFrame, queries: DataFrame) -> DataFrame:
     """Chunks holding every distinct term of each query: ``query_id, doc_id, chunk_id, matched_tf``.
 
@@ -41,7 +46,7 @@ def term_lookup(postings: DataFrame, queries: DataFrame) -> DataFrame:
     """
     qt = query_terms(queries)
     need = qt.groupBy("query_id").agg(F.count("*").alias("n_terms"))
-    hits = qt.join(postings.select("term", "doc_id", "chunk_id", "tf"), "term")
+    hits = qt.join(_only_terms(postings, qt).select("term", "doc_id", "chunk_id", "tf"), "term")
     per_chunk = hits.groupBy("query_id", "doc_id", "chunk_id").agg(
         F.count("*").alias("n_matched"), F.sum("tf").cast("bigint").alias("matched_tf"))
     return per_chunk.join(need, "query_id").filter(F.col("n_matched") == F.col("n_terms")).select(
@@ -57,7 +62,7 @@ def phrase_search(postings: DataFrame, queries: DataFrame, n_terms: int = 3) ->
     """
     qt = query_terms(queries, distinct=False).filter(F.col("qpos") < n_terms)
     need = qt.groupBy("query_id").agg(F.count("*").alias("n_need"))
-    cand = qt.join(postings.select("term", "doc_id", "chunk_id", "positions"), "term").select(
+    cand = qt.join(_only_terms(postings, qt).select("term", "doc_id", "chunk_id", "positions"), "term").select(
         "query_id", "qpos", "doc_id", "chunk_id", F.explode("positions").alias("pos"))
     starts = cand.select("query_id", "doc_id", "chunk_id", "qpos", (F.col("pos") - F.col("qpos")).alias("start_pos"))
     agreed = starts.groupBy("query_id", "doc_id", "chunk_id", "start_pos").agg(
@@ -78,9 +83,7 @@ def bm25(postings: DataFrame, chunk_lengths: DataFrame, queries: DataFrame, k: i
     stats = chunk_lengths.agg(F.count("*").alias("N"), F.avg("len").alias("avglen")).collect()[0]
     n_chunks, avglen = int(stats["N"]), float(stats["avglen"] or 0.0)
     qt = query_terms(queries).select("query_id", "term")
-    # Only the query terms' postings are read further; the semi-join is pushed below any
-    # aggregation that built the postings, so other terms are dropped before the shuffle.
-    matched = postings.select("term", "doc_id", "chunk_id", "tf").join(qt.select("term"), "term", "left_semi")
+    matched = _only_terms(postings.select("term", "doc_id", "chunk_id", "tf"), qt)
     df_t = matched.groupBy("term").agg(F.count("*").alias("n_t"))
     scored = (qt.join(df_t, "term")
               .join(matched, "term")

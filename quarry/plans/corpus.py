@@ -228,15 +228,15 @@ def corpus_quarantine(corpus: DataFrame) -> DataFrame:
     ``null_text``, then ``blank_text`` (empty after normalising), then ``copy``
     when a document with a smaller id has the same normalised text.
     """
-    docs = corpus.select("doc_id", F.col("text").isNull().alias("is_null"), normalize(F.col("text")).alias("t"))
-    keyed = docs.withColumn("digest", F.sha2("t", 256))
-    first = keyed.filter(F.col("t") != "").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    tagged = keyed.join(first, "digest", "left")
-    return tagged.select(
-        "doc_id",
-        F.when(F.col("is_null"), "null_text").when(F.col("t") == "", "blank_text")
-        .when(F.col("doc_id") != F.col("first_id"), "copy").alias("reason"),
-    ).filter(F.col("reason").isNotNull())
+    # Only ids and digests are shuffled; null and blank texts take no part in the join.
+    keyed = corpus.select("doc_id", F.sha2(normalize(F.col("text")), 256).alias("digest"))
+    blank = F.sha2(F.lit("").cast("binary"), 256)
+    unusable = keyed.filter(F.col("digest").isNull() | (F.col("digest") == blank)).select(
+        "doc_id", F.when(F.col("digest").isNull(), "null_text").otherwise("blank_text").alias("reason"))
+    usable = keyed.filter(F.col("digest") != blank)
+    first = usable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    copies = usable.join(first, "digest").filter(F.col("doc_id") != F.col("first_id"))
+    return unusable.unionByName(copies.select("doc_id", F.lit("copy").alias("reason")))
 
 
 def corpus_text_validate(spark: SparkSession, root: str) -> DataFrame:
@@ -262,11 +262,11 @@ def vocab_frequency(spark: SparkSession, root: str) -> DataFrame:
 def document_frequency(spark: SparkSession, root: str) -> DataFrame:
     """For each word, the documents and chunks holding it.
 
-    Occurrences are first reduced to distinct (word, doc, chunk) rows, so the
-    final counts need no distinct aggregate over a hot word's occurrences.
+    A chunk's repeated words are dropped inside its row, so no shuffle is needed to find them.
     """
-    per_chunk = document_words(spark, root).select("word", "doc_id", "chunk_id").distinct()
-    per_doc = per_chunk.groupBy("word", "doc_id").agg(F.count("*").alias("c"))
+    per_chunk = corpus_chunks(spark, root, source="documents").select(
+        "doc_id", "chunk_id", F.explode_outer(F.array_distinct(words(F.col("text")))).alias("word"))
+    per_doc = per_chunk.filter(F.col("word").isNotNull()).groupBy("word", "doc_id").agg(F.count("*").alias("c"))
     return per_doc.groupBy("word").agg(F.count("*").alias("n_docs"), F.sum("c").alias("n_chunks"))
 
 

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.embedders import SEEDED_DIM, TOKEN_HASH_DIM, seeded_embedding, token_hash_embedding
+from quarry.functions.text import collapse_whitespace
 from quarry.operators.chunking import chunk_documents as chunk_op
 from quarry.operators.chunking import spread
 from quarry.operators.knn import top_k
 from quarry.operators.postings import build_postings
 from quarry.operators.tokenize import term_tokenize as term_op
+from quarry.plans.search import SNIPPET_CHARS
 from quarry.session import scratch_dir
 from quarry.sources import index_store as store
 from quarry.sources.records import export_records, import_records_strict, validate_record_lines
@@ -107,6 +109,34 @@ def term_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def search_index(spark: SparkSession, root: str, queries: DataFrame, k: int = 5, *, embedder: str | None = None,
+                 model: str | None = None) -> DataFrame:
+    """The ``k`` best stored chunks for every ``(query_id, text)``, with a snippet of the stored text.
+
+    Queries are embedded as the index's metadata says.  An ``embedder`` or ``model``
+    that differs from the index's is refused.  Returns ``query_id, rank, score,
+    doc_id, chunk_id, snippet``.
+    """
+    meta = store.read_meta(spark, root)
+    if meta is None:
+        raise store.IndexStateError(f"index at {root} is incomplete: no metadata")
+    embedder = embedder or meta["embedder"]
+    if embedder not in EMBEDDERS:
+        raise store.IndexStateError(f"no embedder {embedder!r} for query texts")
+    embed, dim = EMBEDDERS[embedder]
+    store.check_search_matches(meta, embedder, model, dim)
+    index = store.scan_index(spark, root)
+    vectors = queries.select("query_id", embed(F.col("text")).alias("vec"))
+    hits = top_k(index.select("doc_id", "chunk_id", "vec"), vectors, k, key_cols=["doc_id", "chunk_id"]).checkpoint()
+    texts = index.select("doc_id", "chunk_id", "text").join(
+        hits.select("doc_id", "chunk_id").distinct(), ["doc_id", "chunk_id"], "left_semi")
+    # Rows that repeat a key hold the same chunk; one of them is enough for the snippet.
+    snippets = texts.groupBy("doc_id", "chunk_id").agg(
+        F.min(F.substring(collapse_whitespace(F.col("text")), 1, SNIPPET_CHARS)).alias("snippet"))
+    return hits.join(snippets, ["doc_id", "chunk_id"], "left").select(
+        "query_id", "rank", "score", "doc_id", "chunk_id", F.coalesce("snippet", F.lit("")).alias("snippet"))
+
+
 def search_stored_index(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Token-hash search of ``benchmark`` against a ``documents`` index written and read back.
 
@@ -115,13 +145,8 @@ def search_stored_index(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     root = scratch_dir(spark, "index-docs")
     docs = table(spark, tables_dir, "documents")
     build_index(spark, docs, root, embedder="token_hash", with_postings=False)
-    meta = store.read_meta(spark, root)
-    store.check_search_matches(meta, "token_hash", None, TOKEN_HASH_DIM)
-    index = store.scan_index(spark, root).select("doc_id", "chunk_id", "vec")
-    queries = table(spark, tables_dir, "benchmark").select(
-        F.col("item_id").alias("query_id"), token_hash_embedding(F.col("text")).alias("vec"))
-    hits = top_k(index, queries, k, key_cols=["doc_id", "chunk_id"])
-    return hits.select("query_id", "rank", "score", "doc_id", "chunk_id")
+    queries = table(spark, tables_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return search_index(spark, root, queries, k, embedder="token_hash").drop("snippet")
 
 
 # ---------------------------------------------------------------- JSON records
@@ -219,8 +244,8 @@ def upsert_documents(spark: SparkSession, root: str, updates: DataFrame, n_shard
     text (none when the text is blank or null); other documents keep theirs.
     A document's shard depends only on its id, so only the shards holding a
     re-loaded id are rewritten: their merged rows go to a new chunk folder,
-    status follows, and the metadata is rewritten last to map each shard to
-    its folder, so readers see either the old or the new index, never a mix.
+    and a new version of status and metadata then maps each shard to its
+    folder, so readers see either the old or the new index, never a mix.
     Untouched shards stay where they are.  A different ``n_shards`` re-shards
     and rewrites every row.  Running the same merge again yields the same rows.
     Term postings written by the build are not merged; the metadata marks
@@ -241,10 +266,10 @@ def upsert_documents(spark: SparkSession, root: str, updates: DataFrame, n_shard
         kept = store.with_shard(current.drop("shard").join(ids, "doc_id", "left_anti"), shards)
         merged = kept.select(*INDEX_COLUMNS).unionByName(fresh)
         store.write_chunks(merged, path, mode="errorifexists")
-        store.write_status(store.shard_status(spark.read.schema(merged.schema).parquet(path), path), root)
+        status = store.shard_status(spark.read.schema(merged.schema).parquet(path), path)
         rest = {k: v for k, v in meta.items() if k != "shards"}
-        store.write_meta(spark, root, dict(rest, chunks=name, n_shards=shards, postings_current=False,
-                                           updated_at=time.time()))
+        store.commit_version(spark, root, dict(rest, chunks=name, n_shards=shards, postings_current=False,
+                                               updated_at=time.time()), status)
         return store.scan_index(spark, root)
     # At most n_shards rows come back: the shards that hold a re-loaded document.
     touched = sorted(r[0] for r in store.with_shard(ids, shards).select("shard").distinct().collect())
@@ -259,7 +284,6 @@ def upsert_documents(spark: SparkSession, root: str, updates: DataFrame, n_shard
     layout.update({r["shard"]: name for r in new_status})
     status = spark.createDataFrame([tuple(r) for r in old_status + new_status],
                                    "shard int, location string, n_chunks bigint, n_docs bigint")
-    store.write_status(status.orderBy("shard"), root)
-    store.write_meta(spark, root, dict(meta, chunks=name, shards={str(s): f for s, f in sorted(layout.items())},
-                                       postings_current=False, updated_at=time.time()))
+    store.commit_version(spark, root, dict(meta, chunks=name, shards={str(s): f for s, f in sorted(layout.items())},
+                                           postings_current=False, updated_at=time.time()), status.orderBy("shard"))
     return store.scan_index(spark, root)

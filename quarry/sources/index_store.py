@@ -3,12 +3,13 @@
 Layout under an index root::
 
     <root>/chunks/shard=N/part-*.parquet   chunk rows (doc_id, chunk_id, start, text, vec)
-    <root>/status/                          tab-separated: shard, location, n_chunks, n_docs
     <root>/postings/                        term postings (optional)
-    <root>/meta/                            one JSON line, written last
+    <root>/versions/N/status/               tab-separated: shard, location, n_chunks, n_docs
+    <root>/versions/N/meta/                 one JSON line, written last
 
-An index without ``meta`` is incomplete: it is never read as a result, and a
-new build replaces its partial output.  An upsert writes the shards it touches
+The newest version with finished metadata is current.  An index without one is
+incomplete: it is never read as a result, and a new build replaces its partial
+output.  An upsert writes the shards it touches
 to a new chunk folder; ``meta.shards`` then maps every non-empty shard to the
 folder holding it, and readers follow that map (or ``meta.chunks`` when there
 is none).  Postings describe the rows of the build; an upsert marks them
@@ -54,21 +55,34 @@ def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def _versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of all version folders, finished or not, oldest first."""
+    return sorted(name for name in list_dir(spark, _join(root, "versions")) if name.isdigit())
+
+
+def _current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest version folder whose metadata is finished."""
+    for name in reversed(_versions(spark, root)):
+        if path_exists(spark, _join(root, "versions", name, "meta", "_SUCCESS")):
+            return _join(root, "versions", name)
+    return None
+
+
 def read_meta(spark: SparkSession, root: str) -> dict | None:
-    """The index metadata, or None when the index is incomplete (no ``meta``)."""
-    meta_dir = _join(root, "meta")
-    if not path_exists(spark, _join(meta_dir, "_SUCCESS")):
-        return None
-    lines = spark.read.text(meta_dir).collect()
-    if not lines:
-        return None
-    return json.loads(lines[0][0])
+    """The current index metadata, or None when the index is incomplete."""
+    version = _current_version(spark, root)
+    return None if version is None else json.loads(spark.read.text(_join(version, "meta")).first()[0])
+
 
+def commit_version(spark: SparkSession, root: str, meta: dict, status: DataFrame) -> None:
+    """Make a new state of the index current: its status first, then its metadata, in a folder of their own.
 
-def write_meta(spark: SparkSession, root: str, meta: dict) -> None:
-    """Write the metadata line; the commit marker of a finished index, so it is written last."""
-    payload = json.dumps(meta, sort_keys=True)
-    spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(_join(root, "meta"))
+    Nothing is overwritten, so a stop at any point leaves the previous state in force.
+    """
+    version = _join(root, "versions", f"{int((_versions(spark, root) or ['0'])[-1]) + 1:08d}")
+    status.coalesce(1).write.option("sep", "\t").option("header", True).csv(_join(version, "status"))
+    line = spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "value string")
+    line.coalesce(1).write.text(_join(version, "meta"))
 
 
 def with_shard(df: DataFrame, n_shards: int, id_col: str = "doc_id") -> DataFrame:
@@ -97,19 +111,18 @@ def shard_status(chunks: DataFrame, chunks_path: str) -> DataFrame:
         F.col("n_chunks").cast("bigint"), F.col("n_docs").cast("bigint"))
 
 
-def write_status(status: DataFrame, root: str) -> None:
-    (status.coalesce(1).write.mode("overwrite").option("sep", "\t").option("header", True)
-     .csv(_join(root, "status")))
-
-
 def read_status(spark: SparkSession, root: str) -> DataFrame:
+    """The current status: ``shard, location, n_chunks, n_docs`` of each non-empty shard."""
+    version = _current_version(spark, root)
+    if version is None:
+        raise IndexStateError(f"index at {root} is incomplete: no metadata")
     return (spark.read.option("sep", "\t").option("header", True)
-            .schema("shard int, location string, n_chunks bigint, n_docs bigint").csv(_join(root, "status")))
+            .schema("shard int, location string, n_chunks bigint, n_docs bigint").csv(_join(version, "status")))
 
 
 def write_index(spark: SparkSession, chunks: DataFrame, root: str, meta: dict,
                 postings_of: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Write a complete index: chunk rows, status, optional postings, then metadata.
+    """Write a complete index: chunk rows, optional postings, status, then metadata.
 
     ``postings_of`` builds the postings from the written chunk rows, so the
     chunks are not derived a second time from the input.
@@ -123,22 +136,14 @@ def write_index(spark: SparkSession, chunks: DataFrame, root: str, meta: dict,
     chunks_path = _join(root, "chunks")
     write_chunks(chunks, chunks_path, mode="overwrite")
     stored = spark.read.schema(chunks.schema).parquet(chunks_path)
-    write_status(shard_status(stored, chunks_path), root)
     if postings_of is not None:
         postings_of(stored).write.mode("overwrite").parquet(_join(root, "postings"))
     full = dict(meta, chunks="chunks", postings_current=postings_of is not None, built_at=time.time(),
                 build_id=uuid.uuid4().hex)
-    write_meta(spark, root, full)
+    commit_version(spark, root, full, shard_status(stored, chunks_path))
     return stored
 
 
-def chunks_location(spark: SparkSession, root: str) -> str:
-    meta = read_meta(spark, root)
-    if meta is None:
-        raise IndexStateError(f"index at {root} is incomplete: no metadata")
-    return _join(root, meta.get("chunks", "chunks"))
-
-
 def shard_folders(meta: dict) -> dict[int, str] | None:
     """Chunk folder name of each non-empty shard after a partial upsert; None when one folder holds all."""
     shards = meta.get("shards")

@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans.index import build_index, inspect, upsert_documents
+from quarry.plans.index import build_index, inspect, search_index, upsert_documents
 from quarry.plans.search import search_docs
 from quarry.sources import index_store as store
 
@@ -125,3 +125,39 @@ def test_upsert_rewrites_only_touched_shards(spark, tmp_dir):
     assert sorted(resharded.drop("shard").collect()) == sorted(fresh.drop("shard").collect())
     assert {r.shard for r in resharded.select("shard").distinct().collect()} <= {0, 1}
     assert store.read_meta(spark, root)["n_shards"] == 2
+
+
+def test_stopped_upsert_leaves_the_index_as_it_was(spark, docs, tmp_dir, monkeypatch):
+    root = os.path.join(tmp_dir, "stopped")
+    build_index(spark, docs, root)
+    before = sorted(map(str, store.scan_index(spark, root).collect()))
+    status = sorted(store.read_status(spark, root).collect())
+    updates = spark.createDataFrame([("a.pdf", "New text of the test.")], "doc_id string, text string")
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        # The stop comes after the new status, before the new metadata.
+        patched.setattr(store.json, "dumps", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_documents(spark, root, updates)
+    assert sorted(map(str, store.scan_index(spark, root).collect())) == before
+    assert sorted(store.read_status(spark, root).collect()) == status
+    upsert_documents(spark, root, updates)
+    texts = {r.text for r in store.scan_index(spark, root).filter("doc_id = 'a.pdf'").collect()}
+    assert texts == {"New text of the test."}
+
+
+def test_search_of_an_existing_index(spark, docs, tmp_dir):
+    root = os.path.join(tmp_dir, "search")
+    build_index(spark, docs, root, embedder="token_hash")
+    queries = spark.createDataFrame([(1, "other words entirely, no period"), (2, "")], "query_id long, text string")
+    hits = search_index(spark, root, queries, 2).collect()
+    assert len(hits) == 4
+    best = next(r for r in hits if r.query_id == 1 and r["rank"] == 1)
+    assert (best.doc_id, best.snippet) == ("b.pdf", "Other words entirely, no period")
+    with pytest.raises(store.IndexStateError, match="embedder_mismatch"):
+        search_index(spark, root, queries, embedder="seeded")
+    with pytest.raises(store.IndexStateError, match="model_mismatch"):
+        search_index(spark, root, queries, model="other")

@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
+from quarry.operators import knn
 from quarry.operators.knn import DEFAULT_BROADCAST_BYTES, SearchError, choose_search_path, similarity_pairs, top_k
 
 
@@ -142,3 +144,24 @@ def test_search_text_fixture(spark, medium):
     assert [(r.doc_id, r.chunk_id, round(r.score, 5)) for r in rows] == [
         (291, 0, 0.85709), (710, 1, 0.8444), (13, 1, 0.84374), (983, 1, 0.84374), (718, 4, 0.83914)]
     assert all(len(r.snippet) <= 160 for r in rows)
+
+
+@pytest.mark.parametrize("max_held,emitted", [(10**6, 12 * 3), (20, None)])
+def test_candidates_do_not_grow_with_the_number_of_batches(spark, monkeypatch, max_held, emitted):
+    monkeypatch.setattr(knn, "MAX_HELD_CANDIDATES", max_held)
+    stored, queries = _vectors(200, 6, 1), _vectors(12, 6, 2)
+    sdf = spark.createDataFrame(stored, "vec_id long, vec array<double>").coalesce(1)
+    qdf = spark.createDataFrame(queries, "query_id long, vec array<double>")
+    schema = StructType().add("query_id", LongType()).add("vec_id", LongType()).add("score", DoubleType())
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        rows = knn._broadcast_candidates(
+            sdf, qdf, keep=3, key_cols=["vec_id"], vec_col="vec", query_col="query_id", query_vec="vec",
+            metric="cosine_score", decimals=5, exclude_self=False, stored_cell=None, query_cells=None, dim=6,
+            out_schema=schema, score_col="score").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    found = {(r.query_id, r.vec_id) for r in rows}
+    assert {(q, v) for q, _, v, _ in brute_top_k(stored, queries, 3)} <= found
+    assert emitted is None or len(rows) == emitted
