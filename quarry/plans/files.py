@@ -97,9 +97,7 @@ def build_file_index(spark: SparkSession, manifest: DataFrame, files: DataFrame,
     the full trimmed path.  Unreadable files fail the job, or with
     ``on_error='report'`` are skipped and written to ``<root>/errors``.
     """
-    loaded = load_files(manifest, files)
-    first = loaded.groupBy("path").agg(F.min("line_id").alias("line_id"))
-    unique = loaded.join(first, ["path", "line_id"], "left_semi")
+    unique = load_files(manifest.groupBy("path").agg(F.min("line_id").alias("line_id")), files)
     if id_mode == "basename":
         clash = collisions(unique).limit(5).collect()
         if clash:

@@ -29,6 +29,18 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return scan_manifest(numbered, line_col="text")
 
 
+def read_files(spark: SparkSession, folder: str, pattern: str = "*.[pP][dD][fF]") -> DataFrame:
+    """Files under a folder of any store Spark can read: ``file_id, path, content, size_bytes, modified_at``.
+
+    ``path`` has no scheme or host, as path lists write it; ``file_id`` is a hash of it.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).option(
+        "pathGlobFilter", pattern).load(folder)
+    path = F.regexp_replace("path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(?=/)", "")
+    return found.select(F.xxhash64(path).alias("file_id"), path.alias("path"), "content",
+                        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+
+
 def base_name(path) -> F.Column:
     """The part of a path after its last '/', extension included."""
     return F.substring_index(path, "/", -1)

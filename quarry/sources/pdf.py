@@ -13,6 +13,7 @@ passed to ``extract_texts``.
 
 from __future__ import annotations
 
+import codecs
 import re
 import zlib
 from collections.abc import Callable
@@ -136,12 +137,19 @@ def _literal(data: bytes, i: int) -> tuple[bytes, int]:
     raise PdfError("unterminated string")
 
 
+#: Bytes that WinAnsi leaves open stand for the control characters of the same number.
+OPEN_BYTES = {b: chr(b) for b in (0x81, 0x8D, 0x8F, 0x90, 0x9D)}
+WIN_ANSI = "".join(OPEN_BYTES.get(b) or bytes([b]).decode("cp1252") for b in range(256))
+#: A move of this many thousandths of the font size between two strings of a line shows as a space.
+SPACE_MOVE = -200
+NUMBER = re.compile(rb"[+-]?(?:\d+\.?\d*|\.\d+)")
+
+
 def _decode(raw: bytes) -> str:
-    return "".join(bytes([b]).decode("cp1252", errors="strict") if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)
-                   else chr(b) for b in raw)
+    return codecs.charmap_decode(raw, "strict", WIN_ANSI)[0]
 
 
-def content_text(stream: bytes, line_sep: str = "") -> str:
+def content_text(stream: bytes, line_sep: str = "\n") -> str:
     """Shown text of one content stream; ``line_sep`` is added at each line move."""
     parts: list[str] = []
     pending: list[bytes] = []
@@ -174,12 +182,16 @@ def content_text(stream: bytes, line_sep: str = "") -> str:
                 parts.append("".join(_decode(s) for s in pending))
             pending = []
             i = j
+        elif number := NUMBER.match(stream, i):
+            if pending and float(number[0]) <= SPACE_MOVE:
+                pending.append(b" ")
+            i = number.end()
         else:
             i += 1
     return "".join(parts)
 
 
-def extract_pdf_text(data: bytes | None, line_sep: str = "") -> str:
+def extract_pdf_text(data: bytes | None, line_sep: str = "\n") -> str:
     """All shown text of a PDF in page order; raises ``PdfError`` when unreadable."""
     if not data:
         raise PdfError("empty file")

@@ -2,7 +2,9 @@ import zlib
 
 import pytest
 
-from quarry.sources.pdf import PdfError, extract_pdf_text, extract_texts
+from quarry.plans.files import build_file_index
+from quarry.sources.files import read_files, read_manifest
+from quarry.sources.pdf import PdfError, content_text, extract_pdf_text, extract_texts
 
 
 def make_pdf(pages: list[list[str]], flate: bool = False) -> bytes:
@@ -62,3 +64,20 @@ def test_report_mode_and_fail_mode(spark):
     assert got[2].text is None and got[2].error and got[3].error
     with pytest.raises(Exception, match="file 2|file 3"):
         extract_texts(df).collect()
+
+
+def test_lines_and_wide_moves_part_words():
+    assert content_text(b"BT (one) Tj T* [(t) -20 (wo) -250 (three)] TJ ET").split() == ["one", "two", "three"]
+
+
+def test_index_of_listed_files_in_storage(spark, tmp_path):
+    # Made-up PDFs and path list: one file is listed twice, one is not listed, one does not exist.
+    folder = tmp_path / "some files"
+    folder.mkdir()
+    for name, lines in (("a.pdf", ["ends with lastword", "next line"]), ("b.PDF", ["other"]), ("c.pdf", ["unlisted"])):
+        (folder / name).write_bytes(make_pdf([lines]))
+    (tmp_path / "list.txt").write_text(f"{folder}/a.pdf\n\n {folder}/b.PDF \n{folder}/a.pdf\n{folder}/none.pdf\n")
+    rows = build_file_index(spark, read_manifest(spark, str(tmp_path / "list.txt")), read_files(spark, str(folder)),
+                            str(tmp_path / "index")).collect()
+    assert sorted(r.doc_id for r in rows) == [f"{folder}/a.pdf", f"{folder}/b.PDF"]
+    assert "lastword" in next(r.text for r in rows if r.doc_id.endswith("a.pdf")).split()
