@@ -19,8 +19,8 @@ def build_postings(term_rows: DataFrame) -> DataFrame:
 
 
 def term_frequencies(term_rows: DataFrame) -> DataFrame:
-    """``term, doc_id, chunk_id, tf`` from ``(doc_id, chunk_id, term)`` rows, without positions."""
-    return term_rows.groupBy("term", "doc_id", "chunk_id").agg(F.count("*").cast("int").alias("tf"))
+    """``term, doc_id, chunk_id, len, tf`` from ``(doc_id, chunk_id, len, term)`` rows, without positions."""
+    return term_rows.groupBy("term", "doc_id", "chunk_id", "len").agg(F.count("*").cast("int").alias("tf"))
 
 
 def query_terms(queries: DataFrame, distinct: bool = True) -> DataFrame:
@@ -75,19 +75,17 @@ def bm25(postings: DataFrame, chunk_lengths: DataFrame, queries: DataFrame, k: i
          k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """BM25 top-``k`` chunks per query: ``query_id, rank, doc_id, chunk_id, score``.
 
-    ``chunk_lengths`` is ``(doc_id, chunk_id, len)`` for every chunk (terms per
-    chunk, zero allowed).  Corpus statistics (N, average length, document
+    ``postings`` carry the length of their chunk in terms; ``chunk_lengths`` holds the
+    ``len`` of every chunk, zero included.  Corpus statistics (N, average length, document
     frequency per term) are aggregates; only the query terms' postings are
     scored, and chunks without any query term are never produced.
     """
     stats = chunk_lengths.agg(F.count("*").alias("N"), F.avg("len").alias("avglen")).collect()[0]
     n_chunks, avglen = int(stats["N"]), float(stats["avglen"] or 0.0)
     qt = query_terms(queries).select("query_id", "term")
-    matched = _only_terms(postings.select("term", "doc_id", "chunk_id", "tf"), qt)
+    matched = _only_terms(postings.select("term", "doc_id", "chunk_id", "len", "tf"), qt)
     df_t = matched.groupBy("term").agg(F.count("*").alias("n_t"))
-    scored = (qt.join(df_t, "term")
-              .join(matched, "term")
-              .join(chunk_lengths, ["doc_id", "chunk_id"]))
+    scored = qt.join(df_t, "term").join(matched, "term")
     idf = F.log(1 + (F.lit(n_chunks) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
     norm = F.col("tf") + k1 * (1 - b + b * F.col("len") / F.lit(avglen))
     contrib = idf * F.col("tf") * (k1 + 1) / norm

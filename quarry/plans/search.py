@@ -7,6 +7,8 @@ is attached to hits only after ranking (late materialisation).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,9 +142,9 @@ def pair_similarity_vectors(spark: SparkSession, root: str, salt_buckets: int =
 
 
 def token_hash_index(docs: DataFrame) -> DataFrame:
-    """Chunks of a ``(doc_id, text)`` table with their token-hash vectors (no text column)."""
+    """Chunks of a ``(doc_id, text)`` table with their ranges and token-hash vectors (no text column)."""
     chunks = chunk_op(spread(docs.select("doc_id", "text")), size=SIZE, overlap=OVERLAP)
-    return chunks.select("doc_id", "chunk_id", token_hash_embedding(F.col("text")).alias("vec"))
+    return chunks.select("doc_id", "chunk_id", "start", "length", token_hash_embedding(F.col("text")).alias("vec"))
 
 
 def attach_snippets(hits: DataFrame, docs: DataFrame) -> DataFrame:
@@ -193,30 +195,26 @@ def hit_report(spark: SparkSession, root: str) -> DataFrame:
 DEFAULT_K = 5
 
 
-def answer_requests(index: DataFrame, requests: DataFrame, work_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Answer ``(query_id, text, k)`` requests against a token-hash chunk index ``(doc_id, chunk_id, vec)``.
+def check_requests(requests: DataFrame) -> DataFrame:
+    """Add ``reason, key`` to ``(text, k)`` requests and fill in the default ``k``.
 
-    Returns ``(hits, rejected)``.  Requests with null text or ``k < 1``
-    are rejected with a reason; ``k`` null means 5.  A text without words has a zero
-    vector: all chunks score alike and their keys decide.  The vector
-    depends only on the text's word sequence, so each distinct sequence is
-    embedded and searched once (with the largest ``k`` asked for it) and the
-    hits are fanned out to its requests.  With ``work_dir`` the checked
-    requests and the embedded sequences are written there once, so the
-    per-bucket searches and both outputs read them instead of re-deriving
-    them from the log.
+    Null text and ``k < 1`` are rejected with a reason.  ``key`` is the text's word
+    sequence, on which alone its vector depends.
     """
     from quarry.functions.text import words
 
     reason = F.when(F.col("text").isNull(), "null_text").when(F.col("k") < 1, "bad_k")
-    tagged = requests.select(
-        "query_id", reason.alias("reason"),
-        F.when(reason.isNull(), F.concat_ws(" ", words(F.col("text")))).alias("key"),
-        F.coalesce(F.col("k"), F.lit(DEFAULT_K)).alias("k"))
-    if work_dir:
-        tagged = _materialise(tagged, f"{work_dir}/requests")
-    rejected = tagged.filter(F.col("reason").isNotNull()).select("query_id", "reason")
-    valid = tagged.filter(F.col("reason").isNull()).select("query_id", "key", "k")
+    return requests.withColumn("reason", reason).withColumn(
+        "key", F.when(F.col("reason").isNull(), F.concat_ws(" ", words(F.col("text"))))).withColumn(
+        "k", F.coalesce(F.col("k"), F.lit(DEFAULT_K))).drop("text")
+
+
+def answer_keys(index: DataFrame, valid: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Hits of each distinct ``key`` among checked requests, as deep as the largest ``k`` asked for it.
+
+    Returns ``key, rank, score, doc_id, chunk_id``.  With ``work_dir`` the embedded
+    keys are written there once instead of being derived for every search.
+    """
     # Each distinct word sequence is searched once, in a bucket of k rounded up to a power of two,
     # so the rare requests for very large k do not make every query carry that many candidates.
     keys = valid.groupBy("key").agg(F.max("k").alias("k")).select(
@@ -226,19 +224,33 @@ def answer_requests(index: DataFrame, requests: DataFrame, work_dir: str | None
         keys = _materialise(keys, f"{work_dir}/keys")
     buckets = sorted(r[0] for r in keys.select("bucket").distinct().collect())
     if not buckets:
-        empty = valid.select("query_id", F.lit(1).alias("rank"), F.lit(0.0).alias("score"),
-                             F.lit(None).cast(index.schema["doc_id"].dataType).alias("doc_id"),
-                             F.lit(0).alias("chunk_id")).limit(0)
-        return empty, rejected
+        return valid.select("key", F.lit(1).alias("rank"), F.lit(0.0).alias("score"),
+                            F.lit(None).cast(index.schema["doc_id"].dataType).alias("doc_id"),
+                            F.lit(0).alias("chunk_id")).limit(0)
     stored = index.select("doc_id", "chunk_id", "vec")
     parts = []
     for bucket in buckets:
-        qv = keys.filter(F.col("bucket") == bucket).select(F.col("key").alias("query_id"), "vec")
-        parts.append(top_k(stored, qv, int(bucket), key_cols=["doc_id", "chunk_id"]))
-    hits = parts[0]
-    for part in parts[1:]:
-        hits = hits.unionByName(part)
-    fanned = valid.join(hits.withColumnRenamed("query_id", "key"), "key").filter(F.col("rank") <= F.col("k"))
+        qv = keys.filter(F.col("bucket") == bucket).select("key", "vec")
+        parts.append(top_k(stored, qv, int(bucket), key_cols=["doc_id", "chunk_id"], query_col="key"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def answer_requests(index: DataFrame, requests: DataFrame, work_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Answer ``(query_id, text, k)`` requests against a token-hash chunk index ``(doc_id, chunk_id, vec)``.
+
+    Returns ``(hits, rejected)``.  Requests with null text or ``k < 1``
+    are rejected with a reason; ``k`` null means 5.  A text without words has a zero
+    vector: all chunks score alike and their keys decide.  Each distinct word
+    sequence is embedded and searched once and its hits are fanned out to its
+    requests.  With ``work_dir`` the checked requests are written there once, so
+    the searches and both outputs read them instead of deriving them from the log.
+    """
+    tagged = check_requests(requests.select("query_id", "text", "k"))
+    if work_dir:
+        tagged = _materialise(tagged, f"{work_dir}/requests")
+    rejected = tagged.filter(F.col("reason").isNotNull()).select("query_id", "reason")
+    valid = tagged.filter(F.col("reason").isNull()).select("query_id", "key", "k")
+    fanned = valid.join(answer_keys(index, valid, work_dir), "key").filter(F.col("rank") <= F.col("k"))
     return fanned.select("query_id", "rank", "score", "doc_id", "chunk_id"), rejected
 
 
