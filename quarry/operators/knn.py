@@ -283,7 +283,6 @@ def top_k(stored: DataFrame, queries: DataFrame, k: int, *, key_cols: list[str],
                   query_cells=query_cells, dim=dim, out_schema=out_schema, score_col=score_col)
     stored, queries = stored.select(*stored_cols), queries.select(*query_cols)
     path = force_path or ("blocks" if force_blocks else None)
-    n_s = None
     if path is None:
         path = choose_search_path(stored, n_q, dim * 8 + 64, keep, max_broadcast_bytes)
     if path == "queries":
@@ -291,7 +290,7 @@ def top_k(stored: DataFrame, queries: DataFrame, k: int, *, key_cols: list[str],
     elif path == "stored":
         cands = _stored_broadcast_candidates(stored, queries, n_q=n_q, **common)
     elif path == "blocks":
-        cands = _block_candidates(stored, queries, n_q=n_q, n_s=n_s, **common)
+        cands = _block_candidates(stored, queries, **common)
     else:
         raise SearchError(f"unknown search path {path!r}")
     return _final_rank(cands, k, key_cols, metric, decimals, score_col, query_col)
@@ -330,6 +329,8 @@ def _broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, query_col
             for c in (cells if cells is not None else []):
                 probe_map.setdefault(int(c), []).append(i)
         probe_map = {c: np.asarray(v, dtype=np.int64) for c, v in probe_map.items()}
+        # Only probed cells are read; a table partitioned by cell skips the other folders.
+        stored = stored.filter(F.col(stored_cell).isin(sorted(probe_map)))
     shipped = spark.sparkContext.broadcast((q_ids, q, probe_map))
 
     def run(batches):
@@ -437,22 +438,23 @@ def _arrow_schema(schema: StructType) -> pa.Schema:
 
 
 def _block_candidates(stored, queries, *, keep, key_cols, vec_col, query_col, query_vec, metric, decimals,
-                      exclude_self, stored_cell, query_cells, dim, n_q, out_schema, score_col, n_s=None,
+                      exclude_self, stored_cell, query_cells, dim, out_schema, score_col,
                       rows_per_block: int = 50_000, queries_per_block: int = 20_000):
-    """Cogroup (stored block, query block) pairs; each pair is scored in one task."""
-    n_s = stored.count() if n_s is None else n_s
-    p = max(1, math.ceil(n_s / rows_per_block))
-    r = max(1, math.ceil(n_q / queries_per_block))
-    cell = F.col(stored_cell) if stored_cell else F.lit(0)
-    s_blk = stored.withColumn("__cell", cell).withColumn(
-        "__sb", F.pmod(F.xxhash64(*key_cols), F.lit(p))).withColumn(
-        "__qb", F.explode(F.sequence(F.lit(0), F.lit(r - 1))))
-    if query_cells:
-        q_exp = queries.withColumn("__cell", F.explode(query_cells))
-    else:
-        q_exp = queries.withColumn("__cell", F.lit(0))
-    q_blk = q_exp.withColumn("__qb", F.pmod(F.xxhash64(query_col), F.lit(r))).withColumn(
-        "__sb", F.explode(F.sequence(F.lit(0), F.lit(p - 1))))
+    """Cogroup (stored block, query block) pairs of each cell; each pair is scored in one task.
+
+    The numbers of blocks follow from the rows and queries of the cell, so small
+    cells are not copied; cells that no query probes drop out.
+    """
+    s_cell = stored.withColumn("__cell", F.col(stored_cell) if stored_cell else F.lit(0))
+    q_cell = queries.withColumn("__cell", F.explode(query_cells) if query_cells else F.lit(0))
+    # One row per cell.
+    shape = F.broadcast(
+        s_cell.groupBy("__cell").agg(F.ceil(F.count("*") / rows_per_block).alias("__p")).join(
+            q_cell.groupBy("__cell").agg(F.ceil(F.count("*") / queries_per_block).alias("__r")), "__cell"))
+    s_blk = s_cell.join(shape, "__cell").withColumn("__sb", F.pmod(F.xxhash64(*key_cols), "__p")).withColumn(
+        "__qb", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__r") - 1)))
+    q_blk = q_cell.join(shape, "__cell").withColumn("__qb", F.pmod(F.xxhash64(query_col), "__r")).withColumn(
+        "__sb", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__p") - 1)))
     q_blk = q_blk.select("__cell", "__sb", "__qb", query_col, query_vec)
     s_blk = s_blk.select("__cell", "__sb", "__qb", *key_cols, vec_col)
 
@@ -542,10 +544,13 @@ def similarity_pairs(vectors: DataFrame, threshold: float, *, id_col: str, vec_c
         if a.empty or b.empty:
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
         same_block = int(a["__i"].iloc[0]) == int(a["__j"].iloc[0])
-        out = pairs_of(a[id_col].to_numpy(), _matrix(list(a[vec_col]), dim),
-                       b[id_col].to_numpy(), _matrix(list(b[vec_col]), dim), ordered=same_block)
-        if out is None:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        return out
+        ids_a, vecs_a = a[id_col].to_numpy(), _matrix(list(a[vec_col]), dim)
+        ids_b, vecs_b = b[id_col].to_numpy(), _matrix(list(b[vec_col]), dim)
+        # Scored in slices, so that a task never holds the scores of two whole blocks.
+        step = max(1, SCORE_CELLS // len(ids_a))
+        found = [pairs_of(ids_a, vecs_a, ids_b[lo:lo + step], vecs_b[lo:lo + step], ordered=same_block)
+                 for lo in range(0, len(ids_b), step)]
+        found = [f for f in found if f is not None]
+        return pd.concat(found) if found else pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
 
     return left.groupBy("__i", "__j").cogroup(right.groupBy("__i", "__j")).applyInPandas(run_pair, schema)
