@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from quarry.functions.text import collapse_whitespace
 from quarry.operators.chunking import chunk_documents as chunk_op
 from quarry.operators.chunking import spread
 from quarry.operators.knn import top_k
+from quarry.operators.model_client import Transport, embed_with_model
 from quarry.operators.postings import build_postings
 from quarry.operators.tokenize import term_tokenize as term_op
 from quarry.plans.search import SNIPPET_CHARS
@@ -109,24 +111,92 @@ def term_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class ModelError(RuntimeError):
+    """A model answered a text without a usable vector, or with vectors of several lengths."""
+
+
+def embed_once(rows: DataFrame, embedder: str, *, model: str | None = None,
+               client: Callable[[], Transport] | None = None) -> tuple[DataFrame, int]:
+    """Add ``vec`` to rows with a ``text``, embedding each distinct text once; also return the vector length.
+
+    ``embedder`` is one of ``EMBEDDERS``, or ``model`` for a service reached through
+    ``client`` and asked for ``model``.  Null text counts as empty.  The vectors are
+    written before they are used, so no later step asks the service again; its
+    answers must all hold a vector of one length.
+    """
+    spark = rows.sparkSession
+    keyed = rows.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    texts = keyed.groupBy("digest").agg(F.first(F.coalesce("text", F.lit(""))).alias("text"))
+    if embedder == "model":
+        if client is None or model is None:
+            raise ModelError("a model index needs a model name and a client")
+        answers = embed_with_model(texts, model, client).select("digest", F.when(F.col("ok"), F.col("vec")).alias("vec"))
+    elif embedder in EMBEDDERS:
+        answers = texts.select("digest", EMBEDDERS[embedder][0](F.col("text")).alias("vec"))
+    else:
+        raise store.IndexStateError(f"no embedder {embedder!r} for texts")
+    path = scratch_dir(spark, "text-vectors")
+    answers.write.parquet(path)
+    vectors = spark.read.parquet(path)
+    lengths = [r[0] for r in vectors.select(F.when(F.col("vec").isNotNull(), F.size("vec"))).distinct().limit(2).collect()]
+    if len(lengths) > 1 or None in lengths:
+        raise ModelError(f"{model or embedder} gave no vector, or vectors of several lengths: {lengths}")
+    dim = lengths[0] if lengths else EMBEDDERS.get(embedder, (None, 0))[1]
+    return keyed.join(vectors, "digest").drop("digest"), dim
+
+
+def build_model_index(spark: SparkSession, docs: DataFrame, root: str, model: str, client: Callable[[], Transport], *,
+                      n_shards: int = N_SHARDS) -> DataFrame:
+    """Index a ``(doc_id, text)`` table with the vectors of a named model; its name and vector length are stored."""
+    chunks = chunk_op(spread(docs.select("doc_id", "text")), size=SIZE, overlap=OVERLAP)
+    rows, dim = embed_once(chunks.select("doc_id", "chunk_id", "start", "text"), "model", model=model, client=client)
+    return store.write_index(spark, store.with_shard(rows, n_shards).select(*INDEX_COLUMNS), root,
+                             index_meta("model", n_shards, model=model, dim=dim))
+
+
+def reembed_index(spark: SparkSession, root: str, embedder: str, *, model: str | None = None,
+                  client: Callable[[], Transport] | None = None) -> DataFrame:
+    """Give every stored chunk a vector of another embedder, from its stored text alone.
+
+    The rows go to a new folder and a new version of the metadata then names it, so
+    readers see the whole old index until the new one is complete.  An index that
+    already has this embedder is left as it is.
+    """
+    meta = store.read_meta(spark, root)
+    if meta is None:
+        raise store.IndexStateError(f"index at {root} is incomplete: no metadata")
+    if (meta["embedder"], meta["model"]) == (embedder, model):
+        return store.scan_index(spark, root)
+    rows, dim = embed_once(store.scan_index(spark, root).drop("vec"), embedder, model=model, client=client)
+    rows = rows.select(*INDEX_COLUMNS)
+    name = f"chunks-{uuid.uuid4().hex[:12]}"
+    path = f"{root.rstrip('/')}/{name}"
+    store.write_chunks(rows, path)
+    rest = {key: value for key, value in meta.items() if key != "shards"}
+    store.commit_version(spark, root, dict(rest, embedder=embedder, model=model, dim=dim, chunks=name,
+                                           updated_at=time.time()),
+                         store.shard_status(spark.read.schema(rows.schema).parquet(path), path))
+    return store.scan_index(spark, root)
+
+
 def search_index(spark: SparkSession, root: str, queries: DataFrame, k: int = 5, *, embedder: str | None = None,
-                 model: str | None = None) -> DataFrame:
+                 model: str | None = None, client: Callable[[], Transport] | None = None) -> DataFrame:
     """The ``k`` best stored chunks for every ``(query_id, text)``, with a snippet of the stored text.
 
-    Queries are embedded as the index's metadata says.  An ``embedder`` or ``model``
-    that differs from the index's is refused.  Returns ``query_id, rank, score,
-    doc_id, chunk_id, snippet``.
+    Queries are embedded as the index's metadata says; an index made with a model
+    service needs its ``client``.  An ``embedder`` or ``model`` that differs from the
+    index's is refused, and so is a model whose vectors have another length.
+    Returns ``query_id, rank, score, doc_id, chunk_id, snippet``.
     """
     meta = store.read_meta(spark, root)
     if meta is None:
         raise store.IndexStateError(f"index at {root} is incomplete: no metadata")
-    embedder = embedder or meta["embedder"]
-    if embedder not in EMBEDDERS:
-        raise store.IndexStateError(f"no embedder {embedder!r} for query texts")
-    embed, dim = EMBEDDERS[embedder]
-    store.check_search_matches(meta, embedder, model, dim)
+    embedder, model = embedder or meta["embedder"], model or meta["model"]
+    store.check_search_matches(meta, embedder, model, meta["dim"])
+    asked, dim = embed_once(queries.select("query_id", "text"), embedder, model=model, client=client)
+    store.check_search_matches(meta, embedder, model, dim or meta["dim"])
     index = store.scan_index(spark, root)
-    vectors = queries.select("query_id", embed(F.col("text")).alias("vec"))
+    vectors = asked.select("query_id", "vec")
     hits = top_k(index.select("doc_id", "chunk_id", "vec"), vectors, k, key_cols=["doc_id", "chunk_id"]).checkpoint()
     texts = index.select("doc_id", "chunk_id", "text").join(
         hits.select("doc_id", "chunk_id").distinct(), ["doc_id", "chunk_id"], "left_semi")
@@ -235,8 +305,6 @@ def index_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.scan_index(spark, root).select("doc_id", "chunk_id", "text", "vec", "shard")
 
 
-
-
 def upsert_documents(spark: SparkSession, root: str, updates: DataFrame, n_shards: int | None = None) -> DataFrame:
     """Merge a batch of ``(doc_id, text)`` documents into a complete index.
 

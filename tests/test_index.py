@@ -4,7 +4,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans.index import build_index, inspect, search_index, upsert_documents
+from quarry.plans.index import (
+    INDEX_COLUMNS, build_index, build_model_index, inspect, reembed_index, search_index, upsert_documents)
 from quarry.plans.search import search_docs
 from quarry.sources import index_store as store
 
@@ -161,3 +162,43 @@ def test_search_of_an_existing_index(spark, docs, tmp_dir):
         search_index(spark, root, queries, embedder="seeded")
     with pytest.raises(store.IndexStateError, match="model_mismatch"):
         search_index(spark, root, queries, model="other")
+
+
+def test_reembedding_equals_a_build_with_the_new_embedder(spark, docs, tmp_dir):
+    root = os.path.join(tmp_dir, "moved")
+    build_index(spark, docs, root)
+    old = store.scan_index(spark, root)
+    moved = sorted(reembed_index(spark, root, "token_hash").select(*INDEX_COLUMNS).collect())
+    fresh = build_index(spark, docs, os.path.join(tmp_dir, "fresh"), embedder="token_hash")
+    assert moved == sorted(fresh.select(*INDEX_COLUMNS).collect())
+    assert {len(r.vec) for r in old.collect()} == {16}
+    meta = store.read_meta(spark, root)
+    assert (meta["embedder"], meta["dim"]) == ("token_hash", 64)
+    reembed_index(spark, root, "token_hash")
+    assert store.read_meta(spark, root) == meta
+    with pytest.raises(store.IndexStateError, match="embedder_mismatch"):
+        search_index(spark, root, spark.createDataFrame([(1, "one")], "query_id long, text string"), embedder="seeded")
+
+
+def _length_service(dim):
+    """A made-up model whose vectors hold the text's length."""
+    def connect():
+        return lambda text, model: (200, '{"embedding": [%s]}' % ", ".join([str(float(len(text)))] + ["1.0"] * (dim - 1)))
+
+    return connect
+
+
+def test_model_index_is_searched_with_its_own_model_only(spark, docs, tmp_dir):
+    root = os.path.join(tmp_dir, "model")
+    queries = spark.createDataFrame([(1, "Other words entirely, no period"), (2, None)], "query_id long, text string")
+    with pytest.raises(store.IndexStateError, match="incomplete"):
+        search_index(spark, root, queries, client=_length_service(3))
+    build_model_index(spark, docs, root, "length-model", _length_service(3))
+    meta = store.read_meta(spark, root)
+    assert (meta["model"], meta["dim"]) == ("length-model", 3)
+    hits = search_index(spark, root, queries, 1, client=_length_service(3)).collect()
+    assert {h.query_id for h in hits} == {1, 2} and [h.doc_id for h in hits if h.query_id == 1] == ["b.pdf"]
+    with pytest.raises(store.IndexStateError, match="model_mismatch"):
+        search_index(spark, root, queries, model="other", client=_length_service(3))
+    with pytest.raises(store.IndexStateError, match="dimension_mismatch"):
+        search_index(spark, root, queries, client=_length_service(4))
