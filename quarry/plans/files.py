@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.index import INDEX_COLUMNS, index_chunks, index_meta
+from quarry.plans.index import INDEX_COLUMNS, index_chunks, index_meta, upsert_documents
 from quarry.session import scratch_dir
 from quarry.sources import index_store as store
-from quarry.sources.files import file_errors, load_files, scan_manifest
+from quarry.sources.files import file_errors, load_files, read_listed_files, read_manifest, scan_manifest
 from quarry.sources.pdf import extract_texts
 from quarry.sources.tables import table
 
@@ -105,17 +105,63 @@ def build_file_index(spark: SparkSession, manifest: DataFrame, files: DataFrame,
     elif id_mode != "path":
         raise ValueError("id_mode must be 'path' or 'basename'")
     n = spark.sparkContext.defaultParallelism
-    texts = extract_texts(unique.select("file_id", "path", "content").repartition(n, "file_id"), on_error=on_error)
-    texts = texts.persist()
+    return index_file_bytes(spark, unique.select("file_id", "path", "content").repartition(n, "file_id"), root,
+                            id_mode=id_mode, on_error=on_error, n_shards=n_shards)
+
+
+def index_file_bytes(spark: SparkSession, files: DataFrame, root: str, *, id_mode: str = "path",
+                     on_error: str = "fail", n_shards: int = N_SHARDS) -> DataFrame:
+    """Extract, chunk, embed and write ``(file_id, path, content)`` rows; failed files go to ``<root>/errors``."""
+    texts = extract_texts(files, on_error=on_error).persist()
     texts.filter(F.col("error").isNotNull()).select("file_id", "path", "error").write.parquet(f"{root}/errors")
     good = texts.filter(F.col("error").isNull())
     docs = good.select((F.col("path") if id_mode == "path" else F.col("doc_id")).alias("doc_id"), "text")
-    rows = index_chunks(docs, n_shards=n_shards)
-    store.write_index(spark, rows, root, index_meta("seeded", n_shards))
+    store.write_index(spark, index_chunks(docs, n_shards=n_shards), root, index_meta("seeded", n_shards))
     texts.unpersist()
     return store.scan_index(spark, root)
 
 
+def build_storage_index(spark: SparkSession, lists: str, folder: str, root: str, *, on_error: str = "fail",
+                        n_shards: int = N_SHARDS) -> DataFrame:
+    """Whole index job on stored files: ``lists`` holds path lists, ``folder`` the files they name.
+
+    Documents are named by their path as listed.  Missing files, and with
+    ``on_error='report'`` unreadable ones, are written to ``<root>/errors``.
+    """
+    files = read_listed_files(read_manifest(spark, lists), folder)
+    return index_file_bytes(spark, files, root, on_error=on_error, n_shards=n_shards)
+
+
+def sync_file_index(spark: SparkSession, root: str, manifest: DataFrame, files: DataFrame, known: DataFrame) -> DataFrame:
+    """Bring a file index in line with today's path lists; return ``path, action, n_chunks`` of every path.
+
+    ``known`` holds the ``path`` and ``modified_at`` of each file as it was indexed,
+    ``files`` the files of today, one row a path.  Only new and changed files are
+    read and extracted; their chunks, and those of files no longer listed, are
+    replaced in one merge that readers see whole or not at all.  Unreadable files
+    lose their chunks.
+    """
+    listed = manifest.select("path").distinct().join(files.select("path", "modified_at"), "path")
+    state = known.select("path", F.col("modified_at").alias("before")).join(listed, "path", "full")
+    action = (F.when(F.col("modified_at").isNull(), "removed").when(F.col("before").isNull(), "added")
+              .when(F.col("before") != F.col("modified_at"), "changed").otherwise("unchanged"))
+    out = scratch_dir(spark, "file-sync")
+    state.select("path", action.alias("action")).write.parquet(f"{out}/actions")
+    actions = spark.read.parquet(f"{out}/actions")
+    renewed = files.join(actions.filter(F.col("action").isin("added", "changed")), "path", "left_semi")
+    n = spark.sparkContext.defaultParallelism
+    texts = extract_texts(renewed.select("file_id", "path", "content").repartition(n, "file_id"), on_error="report")
+    updates = texts.select(F.col("path").alias("doc_id"), "text").unionByName(
+        actions.filter("action = 'removed'").select(F.col("path").alias("doc_id"), F.lit(None).cast("string").alias("text")))
+    updates.write.parquet(f"{out}/updates")
+    updates = spark.read.parquet(f"{out}/updates")
+    if not updates.isEmpty():
+        upsert_documents(spark, root, updates)
+    counts = store.scan_index(spark, root).groupBy(F.col("doc_id").alias("path")).agg(F.count("*").alias("n"))
+    return actions.join(counts, "path", "left").select("path", "action", F.coalesce("n", F.lit(0)).cast("bigint").alias(
+        "n_chunks"))
+
+
 def index_build_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searchable chunk index of the files named by the path lists (full paths as ids)."""
     root = scratch_dir(spark, "index-files")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,30 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*.[pP][dD][fF]"
                         F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
 
 
+def read_listed_files(paths: DataFrame, folder: str) -> DataFrame:
+    """Bytes of each listed ``path`` below ``folder``: ``file_id, path, content`` (null where there is no file).
+
+    Tasks open just the files of their own rows, on any store PyArrow can reach, so
+    nothing lists the folder and names reach the store unchanged.
+    """
+    def run(batches):
+        files, base = FileSystem.from_uri(folder)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                full = f"{base.rstrip('/')}/{path.lstrip('/')}"
+                content = None
+                if files.get_file_info(full).type == FileType.File:
+                    with files.open_input_stream(full) as stream:
+                        content = stream.read()
+                # One file a batch: a task holds no more than one file's bytes.
+                yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([content], pa.binary())],
+                                                 names=["path", "content"])
+
+    spread = paths.select("path").distinct().repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
+    return spread.mapInArrow(run, "path string, content binary").select(F.xxhash64("path").alias("file_id"), "path",
+                                                                        "content")
+
+
 def base_name(path) -> F.Column:
     """The part of a path after its last '/', extension included."""
     return F.substring_index(path, "/", -1)

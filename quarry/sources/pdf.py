@@ -214,6 +214,7 @@ def extract_texts(files: DataFrame, on_error: str = "fail",
 
     ``on_error='fail'`` (default) fails the job on the first unreadable file;
     ``on_error='report'`` returns it as a row with null text and an error.
+    Null content is a missing file, which is always reported and never fails the job.
     Extraction runs per Arrow batch on the executors; only the result columns
     come back to the JVM.
     """
@@ -229,6 +230,10 @@ def extract_texts(files: DataFrame, on_error: str = "fail",
             contents = batch.column("content").to_pylist()
             texts, errors = [], []
             for fid, content in zip(ids, contents):
+                if content is None:
+                    texts.append(None)
+                    errors.append("missing file")
+                    continue
                 try:
                     texts.append(extractor(content))
                     errors.append(None)

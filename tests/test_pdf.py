@@ -2,7 +2,7 @@ import zlib
 
 import pytest
 
-from quarry.plans.files import build_file_index
+from quarry.plans.files import build_file_index, build_storage_index, sync_file_index
 from quarry.sources.files import read_files, read_manifest
 from quarry.sources.pdf import PdfError, content_text, extract_pdf_text, extract_texts
 
@@ -81,3 +81,27 @@ def test_index_of_listed_files_in_storage(spark, tmp_path):
                             str(tmp_path / "index")).collect()
     assert sorted(r.doc_id for r in rows) == [f"{folder}/a.pdf", f"{folder}/b.PDF"]
     assert "lastword" in next(r.text for r in rows if r.doc_id.endswith("a.pdf")).split()
+
+
+def test_storage_index_and_sync(spark, tmp_path):
+    # Made-up files: one with an accent and a space in its path, one broken, one listed but missing.
+    files = {"/in box/\xe9t\xe9.pdf": make_pdf([["first"]]), "/b.pdf": make_pdf([["second"]]), "/bad.pdf": b"<html>"}
+    for path, content in files.items():
+        target = tmp_path / "files" / path.lstrip("/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content)
+    (tmp_path / "lists").mkdir()
+    (tmp_path / "lists" / "a.txt").write_text("\n".join([*files, " /b.pdf ", "/gone.pdf", ""]), encoding="utf-8")
+    root = str(tmp_path / "index")
+    rows = build_storage_index(spark, str(tmp_path / "lists"), str(tmp_path / "files"), root, on_error="report").collect()
+    assert {(r.doc_id, r.text) for r in rows} == {("/in box/\xe9t\xe9.pdf", "first"), ("/b.pdf", "second")}
+    errors = {r.path: r.error for r in spark.read.parquet(f"{root}/errors").collect()}
+    assert set(errors) == {"/bad.pdf", "/gone.pdf"} and errors["/gone.pdf"] == "missing file"
+
+    schema = "file_id long, path string, content binary, modified_at int"
+    known = spark.createDataFrame([(p, 1) for p in files], "path string, modified_at int")
+    today = spark.createDataFrame([(1, "/b.pdf", make_pdf([["third"]]), 2), (2, "/bad.pdf", b"<html>", 1),
+                                   (3, "/new.pdf", make_pdf([["fourth"]]), 1)], schema)
+    synced = sync_file_index(spark, root, today.select("path"), today, known).collect()
+    assert {tuple(r) for r in synced} == {("/in box/\xe9t\xe9.pdf", "removed", 0), ("/b.pdf", "changed", 1),
+                                          ("/bad.pdf", "unchanged", 0), ("/new.pdf", "added", 1)}
