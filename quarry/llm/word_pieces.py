@@ -4,7 +4,8 @@ A word piece tokenizer takes the longest vocabulary entry at the start of a word
 then the longest continuing entry, and so on.  The vocabulary is kept as a trie
 whose nodes know where matching goes on when no longer entry fits (the failure
 link) and how many pieces that step completes.  Adding up those counts gives the
-number of pieces in one pass over the word's characters.
+number of pieces in one pass over the word's UTF-8 bytes.  Entries may be single
+bytes or end within a character, so a vocabulary with every byte spells any word.
 """
 
 from __future__ import annotations
@@ -24,19 +25,19 @@ class PieceCounter(dict):
 
     START, INSIDE = 0, 1
 
-    def __init__(self, opening: frozenset[str], continuing: frozenset[str]):
+    def __init__(self, opening: frozenset[bytes], continuing: frozenset[bytes]):
         super().__init__()
-        self.next: list[dict[str, int]] = [{}, {}]
+        self.next: list[dict[int, int]] = [{}, {}]
         whole = [False, False]
         for root, entries in ((self.START, opening), (self.INSIDE, continuing)):
             for entry in entries:
                 node = root
-                for char in entry:
-                    if char not in self.next[node]:
-                        self.next[node][char] = len(self.next)
+                for byte in entry:
+                    if byte not in self.next[node]:
+                        self.next[node][byte] = len(self.next)
                         self.next.append({})
                         whole.append(False)
-                    node = self.next[node][char]
+                    node = self.next[node][byte]
                 whole[node] = node > 1
         self.fail: list[int | None] = [None] * len(whole)
         self.popped = [0] * len(whole)
@@ -44,29 +45,29 @@ class PieceCounter(dict):
         while level:
             below = []
             for parent in level:
-                for char, node in self.next[parent].items():
+                for byte, node in self.next[parent].items():
                     below.append(node)
                     if whole[node]:
                         self.fail[node], self.popped[node] = self.INSIDE, 1
                         continue
                     back, count = self.fail[parent], self.popped[parent]
-                    while back is not None and char not in self.next[back]:
+                    while back is not None and byte not in self.next[back]:
                         count += self.popped[back]
                         back = self.fail[back]
                     if back is not None:
-                        self.fail[node], self.popped[node] = self.next[back][char], count
+                        self.fail[node], self.popped[node] = self.next[back][byte], count
             level = below
 
-    def count(self, word: str) -> int:
+    def count(self, word: bytes) -> int:
         """Pieces of a word; a word that the vocabulary can't spell is one unknown piece."""
         node, count = self.START, 0
-        for char in word:
-            while char not in self.next[node]:
+        for byte in word:
+            while byte not in self.next[node]:
                 if self.fail[node] is None:
                     return 1
                 count += self.popped[node]
                 node = self.fail[node]
-            node = self.next[node][char]
+            node = self.next[node][byte]
         while node > 1:
             if self.fail[node] is None:
                 return 1
@@ -77,22 +78,22 @@ class PieceCounter(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= 500_000:
             self.clear()
-        found = self.count(word.decode())
+        found = self.count(word)
         if len(word) < 200:
             self[word] = found
         return found
 
 
-def vocabulary(definition: str) -> tuple[frozenset[str], frozenset[str]]:
+def vocabulary(definition: str) -> tuple[frozenset[bytes], frozenset[bytes]]:
     """Opening and continuing pieces from a byte-level vocabulary: entries with a leading space only open words."""
     alphabet = byte_alphabet()
     opening, continuing = set(), set()
     for token in json.loads(definition)["model"]["vocab"]:
-        text = bytes(map(alphabet.__getitem__, token)).decode("utf-8", "ignore")
-        if text.encode() == bytes(map(alphabet.__getitem__, token)) and text.strip():
-            opening.add(text.removeprefix(" "))
-            if not text.startswith(" "):
-                continuing.add(text)
+        entry = bytes(map(alphabet.__getitem__, token))
+        if entry.strip():
+            opening.add(entry.removeprefix(b" "))
+            if not entry.startswith(b" "):
+                continuing.add(entry)
     return frozenset(opening), frozenset(continuing)
 
 

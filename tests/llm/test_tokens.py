@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from quarry.llm.bpe import coder, document_tokens, round_trip, tokenizer_file
+from quarry.llm.bpe import byte_alphabet, coder, document_tokens, round_trip, tokenizer_file
 from quarry.llm.token_files import pack, read_token_file, unpack, write_token_file
 from quarry.llm.word_pieces import PieceCounter, count_pieces, piece_counter, vocabulary
 from quarry.session import scratch_dir
@@ -70,18 +70,27 @@ def test_token_file_matches_the_library(spark, odd_documents):
 def test_piece_counts_match_a_word_piece_tokenizer(odd_documents):
     definition = tokenizer_file("byte_bpe_50k.json")
     opening, continuing = vocabulary(definition)
-    entries = ["[UNK]", *opening, *("##" + p for p in continuing)]
+    # The library matches characters, so each byte is shown to it as one printable character.
+    shown = {byte: char for char, byte in byte_alphabet().items()}
+    spell = lambda data: "".join(map(shown.__getitem__, data))
+    entries = ["[UNK]", *map(spell, opening), *("##" + spell(p) for p in continuing)]
     library = Tokenizer(models.WordPiece({p: i for i, p in enumerate(entries)}, unk_token="[UNK]", max_input_chars_per_word=10**6))
     library.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
     counter = piece_counter(definition)
     for text in random_texts(3000):
         for word in text.encode().split():
-            if not set(word.decode()) & set("\x1c\x85\x00"):
-                assert counter[word] == len(library.encode(word.decode()).ids), word
+            assert counter[word] == len(library.encode(spell(word)).ids), word
     for r in count_pieces(odd_documents, definition).collect():
         assert r.n_words == len((r.text or "").encode().split()) and r.n_pieces >= r.n_words
 
 
 def test_unspelled_word_is_one_piece():
-    counter = PieceCounter(frozenset(["ab", "a"]), frozenset(["b", "cd"]))
+    counter = PieceCounter(frozenset([b"ab", b"a"]), frozenset([b"b", b"cd"]))
     assert [counter[w] for w in (b"ab", b"abb", b"abcd", b"abc", b"zz", b"a")] == [1, 2, 2, 1, 1, 1]
+
+
+def test_characters_without_an_entry_are_spelled_in_bytes():
+    counter = piece_counter(tokenizer_file("byte_bpe_50k.json"))
+    plain = counter[b"internationalization" * 10]
+    for char in "ÈÑ龘🦜":
+        assert counter[("internationalization" * 10 + char).encode()] > plain > 1, char
