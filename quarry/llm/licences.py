@@ -1,9 +1,9 @@
 """Finding licence notices with a positional index of their rare words.
 
-The notices are indexed by word and position.  Each document looks up the licence
-words it contains, starting from those that fewest documents have; every
-occurrence that fits a notice at the same relative position supports it there.  A
-notice counts only where its key phrase stands whole.
+The notices are indexed by word and position.  A document is searched for each notice
+whose key phrase has its rarest word, the one that fewest documents have, in the
+document; every licence word that fits the notice at the same relative position
+supports it there.  A notice counts only where its key phrase stands whole.
 """
 
 from __future__ import annotations
@@ -34,8 +34,6 @@ NOTICES = [
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: Function words are too common to be looked up unless a key phrase needs them.
 COMMON = set("a and any by except for in is may not of or that the this to use with without you are".split())
-#: Distinct words of a document from which the search for notices starts, rarest first.
-ANCHORS = 8
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -103,15 +101,14 @@ def find_licences(docs: DataFrame) -> DataFrame:
         [(w, n, p, label, int(inside), size, rarity.get(w, math.log(total)) / full[n]) for w, n, p, label, inside, size in rows],
         "word string, notice int, place int, label string, inside int, size int, weight double")
 
-    order = sorted(rarity, key=lambda w: (-rarity[w], w))
-    found = stored.filter(F.size("found") > 0)
-    anchors = F.slice(F.array_intersect(F.lit(order), F.col("found.word")), 1, ANCHORS) if order else F.array().cast("array<string>")
-    hits = found.select("_row", anchors.alias("anchors"), F.explode("found").alias("x")).select(
-        "_row", F.col("x.at").alias("at"), F.col("x.word").alias("word"),
-        F.array_contains("anchors", F.col("x.word")).cast("int").alias("anchor"))
-    matched = hits.join(F.broadcast(index), "word").groupBy("_row", "notice", "label", "size", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.sum("inside").alias("inside"), F.sum("weight").alias("weight"), F.max("anchor").alias("anchor"))
-    notices = matched.filter((F.col("inside") == F.col("size")) & (F.col("anchor") == 1)).groupBy("_row").agg(
+    rarest = [max(phrase.split(), key=lambda w: rarity.get(w, math.inf)) for _, _, phrase in NOTICES]
+    possible = F.array_compact(F.array(*[F.when(F.array_contains("found.word", w), F.lit(i)) for i, w in enumerate(rarest)]))
+    hits = stored.withColumn("possible", possible).filter(F.size("possible") > 0).select(
+        "_row", "possible", F.explode("found").alias("x")).select("_row", "possible", F.col("x.at").alias("at"), F.col("x.word").alias("word"))
+    matched = hits.join(F.broadcast(index), "word").filter(F.array_contains("possible", F.col("notice"))).groupBy(
+        "_row", "notice", "label", "size", (F.col("at") - F.col("place")).alias("start")).agg(
+        F.sum("inside").alias("inside"), F.sum("weight").alias("weight"))
+    notices = matched.filter(F.col("inside") == F.col("size")).groupBy("_row").agg(
         F.array_sort(F.collect_set("label")).alias("notices"), F.least(F.max("weight"), F.lit(1.0)).alias("score"))
     return stored.withColumn("places", phrase_places()).drop("found").join(notices, "_row", "left").drop("_row").withColumns({
         "notices": F.coalesce("notices", F.array().cast("array<string>")), "score": F.coalesce("score", F.lit(0.0))})

@@ -139,6 +139,19 @@ def test_licence_notices(spark, odd_documents):
     assert find_licences(odd_documents.limit(0)).count() == 0
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    """Texts made up for this test: the words of the short notice are common, those of the long ones are rare."""
+    short = "Licensed under CC BY-NC 4.0."
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files")
+    texts = [f"{bsd}. {short}", f"{mit}. {short}", f"{short} {mit}. {bsd}.", *[short] * 20]
+    found = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    labels = {r.doc_id: r.notices for r in found.collect()}
+    assert [labels[i] for i in range(4)] == [["bsd", "cc-by-nc"], ["cc-by-nc", "mit"], ["bsd", "cc-by-nc", "mit"], ["cc-by-nc"]]
+
+
 def test_url_parts_and_rules(spark):
     urls = ["http://A.Example.NET/en/1?x", "https://net/", "http://example.net", "x.net/en/", None, "", "ftp://b.org/fr/#a", "http://notnet/",
             "http://example.com/de/9", "http://example.com?/de/", "a://b://c/d", "http://www.casino-x.com/a"]
