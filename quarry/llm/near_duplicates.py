@@ -294,16 +294,16 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each near-duplicate class: the one with the smallest ``doc_id``.
 
-    Rows without words are all kept, but rows that repeat both id and text count as
-    one document.
+    Rows without words are one class if their texts are equal.  Rows that repeat both
+    id and text count as one document.
     """
     spark = docs.sparkSession
     path = scratch_dir(spark, "near-duplicate-classes")
     near_duplicate_classes(docs).write.parquet(path)
     classes = spark.read.parquet(path)
     row = F.struct("doc_id", "text_hash")
-    chosen = classes.filter(F.col("class_key").isNotNull()).groupBy("class_key").agg(F.min(row).alias("row")).select("row.*")
-    chosen = chosen.unionByName(classes.filter(F.col("class_key").isNull()).select("doc_id", "text_hash")).withColumnsRenamed(
+    wordless = F.when(F.col("class_key").isNull(), F.col("text_hash")).alias("wordless")
+    chosen = classes.groupBy("class_key", wordless).agg(F.min(row).alias("row")).select("row.*").withColumnsRenamed(
         {"doc_id": "_doc", "text_hash": "_hash"})
     kept = docs.withColumn("_text_hash", F.xxhash64("text")).join(
         chosen, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")

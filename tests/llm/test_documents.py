@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm.components import connected_components
+from quarry.llm.line_dedup import dedup_lines
 from quarry.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
 from quarry.llm.sharding import assign_shards, document_shards
 
@@ -104,10 +105,18 @@ def test_links_match_brute_force(spark, odd_documents, block, monkeypatch):
 def test_one_document_of_each_class_stays(spark, odd_documents):
     kept = keep_one_of_each(odd_documents)
     assert kept.columns == odd_documents.columns
-    assert kept.count() == odd_documents.count() - 2  # one row is there three times
+    assert kept.count() == odd_documents.count() - 3  # one row is there three times, and two texts are null
     assert keep_one_of_each(odd_documents.limit(0)).count() == 0
 
 
+def test_copies_emptied_by_line_dedup_leave_one_row(spark):
+    """Copies made up for this test: all their lines are shared, so only the last copy keeps its text."""
+    text = "\n".join(f"This is line number {i} of a text with many copies" for i in range(9))
+    docs = spark.createDataFrame([(i, text) for i in range(40)], "doc_id long, text string")
+    rows = keep_one_of_each(dedup_lines(docs).select("doc_id", "text")).collect()
+    assert sorted((r.doc_id, r.text) for r in rows) == [(0, ""), (39, text)]
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
