@@ -2,8 +2,9 @@
 
 Each text is measured once.  A quantile sketch of every measure is kept for each
 pair of language and source; the sketches of small sources are too thin to judge
-by, so those use the merged sketch of their language, or of the whole corpus.  A
-document is rejected where a measure lies far above the middle half of its group.
+by alone, so the fewer documents a source has, the more the quantiles of its language
+count, and for small languages those of the whole corpus.  A document is rejected
+where a measure lies far above the middle half of its group.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from quarry.sources.tables import table
 MEASURES = {"symbol_share": 0.01, "capital_share": 0.02, "repeated_line_share": 0.05, "word_length": 0.5}
 #: Spreads above the upper quartile at which a document is rejected.
 REACH = 8
-#: Documents that a group needs for limits of its own.
+#: Documents from which on a group's limits are all its own; with fewer, its quantiles count in proportion.
 GROUP_ROWS = 100
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
@@ -87,19 +88,27 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     groups.write.parquet(path)
     groups = measured.sparkSession.read.parquet(path)
 
-    def limits(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
-        def limit(m: str) -> Column:
+    def quartiles(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
+        def both(m: str) -> Column:
             low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75))
-            return high + REACH * F.greatest(high - low, F.lit(MEASURES[m]))
-        return sketches.select(*keys, "n", F.struct(*[limit(m).alias(m) for m in MEASURES]).alias(name))
+            return F.struct(low.alias("low"), high.alias("high"))
+        return sketches.select(*keys, "n", F.struct(*[both(m).alias(m) for m in MEASURES]).alias(name))
+
+    def blend(narrow: Column, wide: Column, n: str) -> Column:
+        share = F.least(F.col(n) / GROUP_ROWS, F.lit(1.0))
+        return share * narrow + (1 - share) * wide
+
+    def limit(m: str) -> Column:
+        low, high = (blend(F.col(f"own.{m}.{q}"), blend(F.col(f"by_lang.{m}.{q}"), F.col(f"overall.{m}.{q}"), "n_lang"), "n")
+                     for q in ("low", "high"))
+        return high + REACH * F.greatest(high - low, F.lit(MEASURES[m]))
 
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
-    own = limits(groups, ["lang", "source"], "own")
-    lang = limits(groups.groupBy("lang").agg(*merged), ["lang"], "by_lang").withColumnsRenamed({"n": "n_lang", "lang": "lang_key"})
-    every = limits(groups.agg(*merged), [], "overall").drop("n")
+    own = quartiles(groups, ["lang", "source"], "own")
+    lang = quartiles(groups.groupBy("lang").agg(*merged), ["lang"], "by_lang").withColumnsRenamed({"n": "n_lang", "lang": "lang_key"})
+    every = quartiles(groups.agg(*merged), [], "overall").drop("n")
     return own.join(lang, own.lang.eqNullSafe(lang.lang_key)).join(every, F.lit(True)).select(
-        "lang", "source", F.when(F.col("n") >= GROUP_ROWS, F.col("own")).when(
-            F.col("n_lang") >= GROUP_ROWS, F.col("by_lang")).otherwise(F.col("overall")).alias("limits"))
+        "lang", "source", F.struct(*[limit(m).alias(m) for m in MEASURES]).alias("limits"))
 
 
 def judge(measured: DataFrame) -> DataFrame:

@@ -115,6 +115,18 @@ def test_quality_limits_follow_each_group(spark, odd_documents):
     assert judge(measured_table(docs.limit(0))).count() == 0
 
 
+def test_quality_limits_move_little_with_one_more_document(spark):
+    """Made-up groups: a small source of texts full of symbols in a language of plain prose."""
+    prose = " ".join(f"word{i}" for i in range(80))
+    limits = []
+    for n in (99, 100):
+        rows = [(i, prose, "en", "plain") for i in range(400)] + [(1000 + i, prose + " ##########" * 15, "en", "code") for i in range(n)]
+        measured = measured_table(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+        assert judge(measured).filter("kept").count() == len(rows)
+        limits.append(adaptive_limits(measured).filter("source = 'code'").first().limits.symbol_share)
+    assert abs(limits[0] - limits[1]) < 0.05 * limits[1]
+
+
 def test_quality_rules_keep_good_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id")
     verdicts = judge(measured_table(docs)).filter("not base_failed").groupBy("quality", "kept").count().collect()
