@@ -19,7 +19,7 @@ from quarry.sources.tables import table
 #: Verdict by host and path; a rule holds for the host and its subdomains.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Words in a host name that mark an address as bad when training addresses are labelled.
-BAD_WORDS = ["adult", "ads", "bets", "casino", "pills"]
+BAD_WORDS = ["adult", "ads", "bets", "casino", "pills", "spam"]
 #: Most labelled addresses, about, that the trees are trained on.
 TRAINING_ROWS = 20_000
 

@@ -183,3 +183,8 @@ def test_url_model_on_held_out_addresses(spark, data_root):
     right = counts.get((1.0, 1.0), 0) / max(1, counts.get((1.0, 1.0), 0) + counts.get((1.0, 0.0), 0))
     wrong = counts.get((0.0, 1.0), 0) / (counts[0.0, 0.0] + counts.get((0.0, 1.0), 0))
     assert right >= 0.8 and wrong <= 0.05, counts
+    names = F.regexp_extract("host", "([a-z]+-[a-z]+)[.]example[.]", 1).alias("name")
+    held = model.is_bad(split_url(labelled.filter("held").withColumnRenamed("bad", "label")))
+    shares = {r.name: (r.label, r.blocked) for r in held.filter(F.col("host").contains("-")).groupBy(names).agg(
+        F.min("label").alias("label"), F.avg("bad").alias("blocked")).collect()}
+    assert len(shares) == 6 and all(label == 1 and blocked >= 0.8 for label, blocked in shares.values()), shares
