@@ -11,12 +11,13 @@ array, so windows that might be equal are brought together first:
 3. Where one anchor has different segments, their windows are put in suffix order.
    The nearest smaller positions before and after each window give the longest match
    with anything earlier, its longest previous factor.
-4. An anchor with very many different segments is dealt out window by window instead:
-   each window is then its own anchor, and step 2 settles it.
+4. An anchor with very many different segments is dealt out window by window instead,
+   and equal windows are found by grouping them.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +37,13 @@ GROUP = 2_000
 #: Windows that are put in suffix order at once, unless one anchor has more.
 ORDERED = 1 << 17
 
-KEY = ["doc_id", "copy"]
-SEGMENTS = "doc_id long, copy int, anchor long, body long, at int, size int"
+#: Different segments of one anchor in one batch that mark the anchor as frequent, and most anchors treated as such.
+FREQUENT, MOST_FREQUENT = 64, 100_000
+
+KEY = ["doc", "copy"]
+SEGMENTS = "anchor long, body long, doc long, copy int, at int, size int, variants int"
+#: ``variants`` of a segment that equals an earlier one as a whole, and of one whose anchor is frequent.
+COPIED, DEALT_OUT = 0, 1 << 30
 _BYTES = np.random.default_rng(11).integers(1, 1 << 64, 256, np.uint64, endpoint=False)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -124,17 +130,80 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         yield full()
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, copies = batch.column(0), batch.column(1)
-        for rows, offsets, data, ends in _pieces(batch.column(2)):
-            text, start, size, anchor, body = segments_of(data, ends)
-            begins = np.concatenate([[0], ends[:-1]])
-            own = pa.array(rows[text])
+def settle(anchor: np.ndarray, body: np.ndarray, doc: np.ndarray, copy: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """COPIED for segments that equal an earlier one of the same arrays, else the number of different segments with their anchor."""
+    order = np.lexsort((at, copy, doc, body, anchor))
+    anchor, body, doc, copy, at = (x[order] for x in (anchor, body, doc, copy, at))
+    new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])[:len(order)]
+    new = new_anchor | np.concatenate([[True], body[1:] != body[:-1]])[:len(order)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    # Rows that repeat a document repeat its segments at the same place; none of them is later.
+    later = (doc != doc[first]) | (copy != copy[first]) | (at != at[first])
+    group = np.cumsum(new_anchor) - 1
+    out = np.empty(len(order), np.int64)
+    out[order] = np.where(later, COPIED, np.bincount(group, new)[group])
+    return out
+
+
+def _segments(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """``anchor, body, doc, copy, at, size`` of all segments of a batch of ``doc, copy, text``."""
+    docs, copies = (batch.column(i).to_numpy() for i in (0, 1))
+    found = [[np.zeros(0, np.int64)] * 6]
+    for rows, offsets, data, ends in _pieces(batch.column(2)):
+        text, start, size, anchor, body = segments_of(data, ends)
+        begins = np.concatenate([[0], ends[:-1]])
+        row = rows[text]
+        found.append([anchor, body, docs[row], copies[row], start - begins[text] + offsets[text], size])
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _frequent_anchors(keyed: DataFrame) -> np.ndarray:
+    """Anchors with so many different segments that one task should not get them all, in order."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchor, *others, _ = _segments(batch)
+            variants = settle(anchor, *others)
+            chosen, first = np.unique(anchor[variants >= FREQUENT], return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(chosen), pa.array(variants[variants >= FREQUENT][first])], ["anchor", "n"])
+
+    top = keyed.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "anchor")
+    return np.array(sorted(r["anchor"] for r in top.limit(MOST_FREQUENT).collect()), np.int64)
+
+
+def _cut(frequent: np.ndarray):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchor, body, doc, copy, at, size = _segments(batch)
+            variants = settle(anchor, body, doc, copy, at)
+            variants[(variants != COPIED) & np.isin(anchor, frequent)] = DEALT_OUT
+            # Segments that need no comparison with others are spread evenly.
+            done = (variants == COPIED) | (variants == DEALT_OUT)
+            anchor[done] = _mix(body[done].view(np.uint64), (doc[done] + at[done]).view(np.uint64)).view(np.int64)
+            variants[~done] = 1
             yield pa.RecordBatch.from_arrays(
-                [ids.take(own), copies.take(own), pa.array(anchor), pa.array(body),
-                 pa.array((start - begins[text] + offsets[text]).astype(np.int32)), pa.array(size.astype(np.int32))],
-                ["doc_id", "copy", "anchor", "body", "at", "size"])
+                [pa.array(anchor), pa.array(body), pa.array(doc), *[pa.array(x.astype(np.int32)) for x in (copy, at, size, variants)]],
+                ["anchor", "body", "doc", "copy", "at", "size", "variants"])
+    return cut
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments that are copies or differ from others of their anchor; rows come ordered by anchor."""
+    def result(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        anchor, body, doc, copy, at, _, known = (c.to_numpy() for c in table.columns)
+        variants = np.where(known == 1, settle(anchor, body, doc, copy, at), known)
+        chosen = table.filter(pa.array(variants != 1)).drop_columns(["body", "variants"])
+        yield from chosen.append_column("variants", pa.array(variants[variants != 1].astype(np.int32))).to_batches()
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        anchors = batch.column(0).to_numpy()
+        last = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0
+        if last:  # All segments of the anchors before the batch's last one are here.
+            yield from result(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield from result(pa.Table.from_batches(held))
 
 
 def longest_previous(data: np.ndarray, starts: np.ndarray, limit: int = WINDOW) -> np.ndarray:
@@ -189,9 +258,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
         at = np.array([r["at"] for r in held])
         return pa.RecordBatch.from_arrays(
-            [pa.array([held[i]["doc_id"] for i in row[first]], pa.int64()), pa.array([held[i]["copy"] for i in row[first]], pa.int32()),
+            [pa.array([held[i]["doc"] for i in row[first]], pa.int64()), pa.array([held[i]["copy"] for i in row[first]], pa.int32()),
              pa.array((at[row[first]] + within[first]).astype(np.int32)), pa.array((within[last] + 1 - within[first]).astype(np.int32))],
-            ["doc_id", "copy", "at", "size"])
+            ["doc", "copy", "at", "size"])
 
     windows = 0
     for batch in batches:
@@ -206,32 +275,41 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result()
 
 
+def _packed(text: str) -> Column:
+    """Compressed texts, which take half the room when they are shuffled."""
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([zlib.compress(t.as_buffer(), 1) if t.is_valid else None for t in texts], pa.binary())
+
+    return pack(text)
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of wanted segments of each text."""
     for batch in batches:
         for doc, copy, text, wanted in zip(*map(batch.column, range(4))):
-            data, rows = text.as_buffer(), wanted.as_py()
+            data, rows = memoryview(zlib.decompress(text.as_buffer())), wanted.as_py()
             cut = [data[r["at"]:r["at"] + r["size"] + WINDOW - 1] for r in rows]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([doc.as_py()] * len(rows), pa.int64()), pa.array([copy.as_py()] * len(rows), pa.int32()),
                  *[pa.array([r[c] for r in rows], kind) for c, kind in
-                   (("anchor", pa.int64()), ("at", pa.int32()), ("size", pa.int32()), ("variants", pa.int64()))],
-                 pa.array([memoryview(c) for c in cut], pa.binary())],
-                ["doc_id", "copy", "anchor", "at", "size", "variants", "bytes"])
+                   (("anchor", pa.int64()), ("at", pa.int32()), ("size", pa.int32()), ("variants", pa.int32()))],
+                 pa.array(cut, pa.binary())],
+                ["doc", "copy", "anchor", "at", "size", "variants", "bytes"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each window as a segment of its own."""
+    """Two hashes of each single window."""
     for batch in batches:
         for r in batch.to_pylist():
             grams = gram_hashes(np.frombuffer(r["bytes"], np.uint8))
             starts = np.arange(r["size"])
             body = _range_hashes(grams, starts, np.full(r["size"], WINDOW))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r["doc_id"]] * r["size"], pa.int64()), pa.array([r["copy"]] * r["size"], pa.int32()),
-                 pa.array(_mix(body, grams[starts]).view(np.int64)), pa.array(body.view(np.int64)),
-                 pa.array((starts + r["at"]).astype(np.int32)), pa.array(np.ones(r["size"], np.int32))],
-                ["doc_id", "copy", "anchor", "body", "at", "size"])
+                [pa.array(_mix(body, grams[starts]).view(np.int64)), pa.array(body.view(np.int64)),
+                 pa.array([r["doc"]] * r["size"], pa.int64()), pa.array([r["copy"]] * r["size"], pa.int32()),
+                 pa.array((starts + r["at"]).astype(np.int32))],
+                ["anchor", "body", "doc", "copy", "at"])
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -240,37 +318,23 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _firsts(segments: DataFrame) -> DataFrame:
-    """The first copy of every different segment, with the number of copies."""
-    return segments.groupBy("anchor", "body").agg(
-        F.min(F.struct(*KEY, "at", "size")).alias("first"), F.count("*").alias("copies"))
-
-
-def _later_copies(segments: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``doc_id, copy, at, size`` of the segments that equal an earlier one as a whole."""
-    repeated = firsts.filter("copies > 1").select("anchor", "body", "first")
-    return segments.join(repeated, ["anchor", "body"]).filter(
-        ~F.struct(*KEY, "at", "size").eqNullSafe(F.col("first"))).select(*KEY, "at", "size")
-
-
 def repeated_windows(keyed: DataFrame) -> DataFrame:
-    """``doc_id, copy, at, size``: runs of windows in ``keyed(doc_id, copy, text)`` that equal an earlier window."""
-    cut = keyed.mapInArrow(_cut, SEGMENTS)
-    firsts = _stored(_firsts(cut), "first-segments")
-    whole = _later_copies(cut, firsts)
-
-    mixed = firsts.groupBy("anchor").agg(F.count("*").alias("variants")).filter("variants > 1")
-    wanted = firsts.join(mixed, "anchor").groupBy("first.doc_id", "first.copy").agg(
-        F.collect_list(F.struct("anchor", "first.at", "first.size", "variants")).alias("wanted"))
-    texts = keyed.join(wanted.withColumnsRenamed({"doc_id": "_doc", "copy": "_copy"}),
-                       F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("copy") == F.col("_copy")))
-    differing = _stored(texts.select(*KEY, "text", "wanted").mapInArrow(
-        _slices, "doc_id long, copy int, anchor long, at int, size int, variants long, bytes binary"), "differing-segments")
+    """``doc, copy, at, size``: runs of windows in ``keyed(doc, copy, text)`` that equal an earlier window."""
+    cut = keyed.mapInArrow(_cut(_frequent_anchors(keyed)), SEGMENTS)
+    met = _stored(cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _meet, "anchor long, doc long, copy int, at int, size int, variants int"), "met-segments")
+
+    wanted = met.filter(F.col("variants") != COPIED).groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "at", "size", "variants")).alias("wanted"))
+    differing = _stored(keyed.select(*KEY, _packed("text").alias("text")).join(wanted, KEY).select(*KEY, "text", "wanted").mapInArrow(
+        _slices, "doc long, copy int, anchor long, at int, size int, variants int, bytes binary"), "differing-segments")
 
     compared = differing.filter(F.col("variants") <= GROUP).select("anchor", *KEY, "at", "size", "bytes").repartition(
-        "anchor").sortWithinPartitions("anchor", *KEY, "at").mapInArrow(_compare, "doc_id long, copy int, at int, size int")
-    single = differing.filter(F.col("variants") > GROUP).mapInArrow(_windows, SEGMENTS)
-    return whole.unionByName(compared).unionByName(_later_copies(single, _firsts(single)))
+        "anchor").sortWithinPartitions("anchor", *KEY, "at").mapInArrow(_compare, "doc long, copy int, at int, size int")
+    single = differing.filter(F.col("variants") > GROUP).mapInArrow(_windows, "anchor long, body long, doc long, copy int, at int")
+    place = F.struct(*KEY, "at")
+    firsts = single.groupBy("anchor", "body").agg(F.min(place).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    dealt = single.join(firsts, ["anchor", "body"]).filter(place != F.col("first")).select(*KEY, "at", F.lit(1).alias("size"))
+    return met.filter(F.col("variants") == COPIED).select(*KEY, "at", "size").unionByName(compared).unionByName(dealt)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,7 +342,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, counts = [], []
         for text, runs in zip(batch.column("_text"), batch.column("_runs")):
-            data = text.as_py().encode()
+            data = zlib.decompress(text.as_buffer()) if text.is_valid else b""
             parts, end, removed, spans = [], 0, 0, 0
             for run in sorted((r["at"], r["at"] + r["size"] + WINDOW - 1) for r in runs.as_py() or ()):
                 if run[0] > end or not spans:
@@ -306,15 +370,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     and text are one document, treated alike.  Columns named like the new ones are replaced.
     """
     ship_package(docs.sparkSession)
-    copy: Column = F.hash("text")
-    runs = repeated_windows(docs.filter(F.octet_length("text") >= WINDOW).select(
-        F.col("doc_id").cast("long").alias("doc_id"), copy.alias("copy"), "text"))
+    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc"), F.hash("text").alias("copy")]
+    runs = repeated_windows(docs.filter(F.octet_length("text") >= WINDOW).select(*key, "text"))
     # Rows that repeat id and text give each run twice.
-    by_text = runs.groupBy(F.col("doc_id").alias("_doc"), F.col("copy").alias("_copy")).agg(
+    by_text = runs.groupBy(F.col("doc").alias("_doc"), F.col("copy").alias("_copy")).agg(
         F.collect_set(F.struct("at", "size")).alias("_runs"))
     names = [c for c in docs.columns if c.lower() not in ("text", "kept", "n_bytes", "n_removed", "n_spans")]
-    joined = docs.join(by_text, F.col("doc_id").eqNullSafe(F.col("_doc")) & (copy == F.col("_copy")), "left").select(
-        *names, F.coalesce("text", F.lit("")).alias("_text"), "_runs")
+    packed = docs.select(*names, key[0].alias("_doc"), key[1].alias("_copy"), _packed("text").alias("_text"))
+    joined = packed.join(by_text, ["_doc", "_copy"], "left").select(*names, "_text", "_runs")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.select(*names).schema)
     return joined.mapInArrow(_remove, f"{kinds}, kept binary, n_bytes long, n_removed long, n_spans long")
 

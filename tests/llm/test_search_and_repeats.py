@@ -37,9 +37,13 @@ def kept_bytes(documents):
     return out
 
 
+@pytest.mark.parametrize("frequent", [[], "all"])
 @pytest.mark.parametrize("group", [repeated_passages.GROUP, 1])
-def test_repeated_bytes_match_brute_force(spark, monkeypatch, group):
+def test_repeated_bytes_match_brute_force(spark, monkeypatch, group, frequent):
     monkeypatch.setattr(repeated_passages, "GROUP", group)
+    if frequent:  # Every anchor counts as frequent.
+        every = lambda keyed: np.unique(np.concatenate([repeated_passages._segments(b)[0] for b in keyed.toArrow().to_batches()]))
+        monkeypatch.setattr(repeated_passages, "_frequent_anchors", every)
     texts = shared_texts()
     docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, at string")
     rows = sorted(remove_repeats(docs.repartition(5)).collect())
