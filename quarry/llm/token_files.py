@@ -15,18 +15,18 @@ from __future__ import annotations
 import re
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.llm.bpe import byte_alphabet, tokenizer_file
-from quarry.llm.token_cache import PieceCache
-from quarry.session import scratch_dir
+from quarry.llm.pieces import distinct_pieces, gather
+from quarry.session import scratch_dir, ship_package
 from quarry.sources.tables import table
 
 BLOCK = 128
@@ -39,6 +39,10 @@ LETTERS, NUMBERS = ("".join(filter(kind, map(chr, range(0x300)))) for kind in (s
 WORDS = re.compile(rf"[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d|[{NUMBERS}]|[^ \t-\r\x85\xa0{LETTERS}{NUMBERS}]+")
 
 
+#: Words whose ids a task remembers.
+KNOWN_WORDS = 300_000
+
+
 def pack(ids: np.ndarray) -> bytes:
     """Blocks of unsigned 32-bit ids (see the module text)."""
     n, count = len(ids), -(-len(ids) // BLOCK)
@@ -117,30 +121,38 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        # Combining marks and letters of newer Unicode versions are left to the library.
-        self.needs_library = re.compile("|".join(["[\u0300-\U0010ffff]", *special])).search
+        # Combining marks, letters of newer Unicode versions and letters whose lower case lies beyond
+        # the word pattern are left to the library.
+        beyond = "".join(c for c in map(chr, range(0x80, 0x300)) if max(c.lower()) >= "\u0300")
+        self.needs_library = re.compile("|".join([f"[{beyond}\u0300-\U0010ffff]", *special])).search
         self.letters = {byte: char for char, byte in byte_alphabet().items()}
-        self.ids = PieceCache(self.encode_word, 300_000)
-
-    def split(self, text: str) -> list[str]:
-        """Lower-case words, and unchanged pieces for the library."""
-        if not self.needs_library(text):
-            return WORDS.findall(text.lower())
-        found = []
-        for piece in text.split(" "):
-            found += [piece] if self.needs_library(piece) else WORDS.findall(piece.lower())
-        return found
+        self.known: dict[str, list[int]] = {}
 
     def encode_word(self, word: str) -> list[int]:
-        if word.isascii() and word.isalnum():
-            return [token.id for token in self.model.tokenize(word)]
-        if self.needs_library(word):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        return [token.id for token in self.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))]
-
-    def encode(self, text: str) -> bytes:
-        """Packed ids of a text."""
-        return b"".join(map(self.ids.__getitem__, self.split(text)))
+        if not word.isascii() or not word.isalnum():
+            word = "".join(map(self.letters.__getitem__, word.encode()))
+        return [token.id for token in self.model.tokenize(word)]
+
+    def encode_piece(self, piece: str) -> list[int]:
+        if self.needs_library(piece):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        ids: list[int] = []
+        for word in WORDS.findall(piece.lower()):
+            own = self.known.get(word)
+            if own is None:
+                if len(self.known) >= KNOWN_WORDS:
+                    self.known.clear()
+                own = self.known[word] = self.encode_word(word)
+            ids += own
+        return ids
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and the number of ids of each."""
+        pieces, index, ends = distinct_pieces(texts)
+        lists = list(map(self.encode_piece, pieces))
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        ids, sizes = gather(np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum())), sizes, index)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[ends])
 
 
 @lru_cache(maxsize=2)
@@ -163,15 +175,19 @@ def write_token_file(docs: DataFrame, path: str, definition: str, end_id: int) -
     document ids come first; rows that share an id all stay, in any order.  An empty
     table gives a file without segments.
     """
+    ship_package(docs.sparkSession)
+
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, end = word_ids(definition), struct.pack("<I", end_id)
         part, segment, first, held = TaskContext.get().partitionId(), 0, 0, 0
         ids: list = []
         lists: list[bytes] = []
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            encoded, counts = own.encode(batch.column(1))
+            bounds = np.concatenate([[0], np.cumsum(counts)]).tolist()
+            for doc, low, high in zip(batch.column(0).to_pylist(), bounds, bounds[1:]):
                 ids.append(doc)
-                lists.append((own.encode(text.as_py()) if text.is_valid else b"") + end)
+                lists.append(encoded[low:high].tobytes() + end)
                 held += len(lists[-1]) // 4
                 if held >= SEGMENT_IDS:
                     yield _segment(part, segment, first, ids, lists)
@@ -183,37 +199,49 @@ def write_token_file(docs: DataFrame, path: str, definition: str, end_id: int) -
     ordered.mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path)
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """Of every segment: the number of ids before it, its document ids, where each document ends, and its ids."""
     for batch in batches:
         for row in batch.to_pylist():
-            sizes = np.asarray(row["sizes"], np.int64)
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            ids = unpack(row["blocks"]).view(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_ids"], pa.int64()), pa.array(ends[:-1] + row["first"]),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))],
-                ["doc_id", "start", "token_ids"])
+            ends = np.concatenate([[0], np.cumsum(np.asarray(row["sizes"], np.int64))])
+            yield row["first"], pa.array(row["doc_ids"], pa.int64()), ends, unpack(row["blocks"])
 
 
-def read_token_file(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it) and ``token_ids`` of every document in a token file."""
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first, docs, ends, ids in _unpacked(batches):
+        lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))
+        yield pa.RecordBatch.from_arrays([docs, pa.array(ends[:-1] + first), lists], ["doc_id", "start", "token_ids"])
+
+
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first, docs, ends, ids in _unpacked(batches):
+        data = memoryview(ids.astype("<u4").tobytes())
+        sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        yield pa.RecordBatch.from_arrays([docs, pa.array(ends[:-1] + first), pa.array(np.diff(ends)), pa.array(sums, pa.int64())],
+                                         ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
+def _placed(spark: SparkSession, path: str) -> DataFrame:
+    """The segments of a token file, with the number of ids in front of each."""
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
     # One row for each file that was written, so the running sum and the broadcast stay small.
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("ids"))
     before = parts.select("part", (F.sum("ids").over(Window.orderBy("part")) - F.col("ids")).alias("before"))
-    placed = segments.join(F.broadcast(before), "part").withColumn("first", F.col("first") + F.col("before"))
-    return placed.select("first", "doc_ids", "sizes", "blocks").mapInArrow(
-        _documents, "doc_id long, start long, token_ids array<int>")
+    return segments.join(F.broadcast(before), "part").select(
+        (F.col("first") + F.col("before")).alias("first"), "doc_ids", "sizes", "blocks")
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """Unsigned CRC-32 of each list's ids as little-endian 32-bit integers."""
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        values, ends = lists.values.to_numpy(zero_copy_only=False).astype("<i4"), lists.offsets.to_numpy()
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+def read_token_file(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``start`` (ids of all documents before it) and ``token_ids`` of every document in a token file."""
+    return _placed(spark, path).mapInArrow(_documents, "doc_id long, start long, token_ids array<int>")
+
 
-    return checksum(ids)
+def token_file_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of every document in a token file.
+
+    The checksum is the unsigned CRC-32 of the ids as little-endian 32-bit integers.
+    """
+    return _placed(spark, path).mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -221,5 +249,4 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     path = scratch_dir(spark, "token-file")
     definition = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     write_token_file(table(spark, tables_dir, "documents"), path, definition, end_id=1)
-    return read_token_file(spark, path).select(
-        "doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), ids_crc32("token_ids").alias("ids_crc32"))
+    return token_file_checksums(spark, path)

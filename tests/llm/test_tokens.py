@@ -1,18 +1,20 @@
+import hashlib
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from quarry.llm.bpe import byte_alphabet, coder, document_tokens, round_trip, tokenizer_file
-from quarry.llm.token_files import pack, read_token_file, unpack, write_token_file
+from quarry.llm.token_files import pack, read_token_file, token_file_checksums, unpack, write_token_file
 from quarry.llm.word_pieces import PieceCounter, count_pieces, piece_counter, vocabulary
 from quarry.session import scratch_dir
 
-PARTS = ["the", " ", "  ", "\n", "\t", "a", "er", "in", "'s", "é", "日本", "😀", "12", "!!", "<|endoftext|>", "\x1c", "aaaa",
+PARTS = ["the", " ", "  ", " \x01", "\n", "\t", "a", "er", "in", "'s", "é", "日本", "😀", "12", "!!", "<|endoftext|>", "\x1c", "aaaa",
          "ing", "\x00", "\x85", "\u0558", "-", "Th", "\r\n", "\u0301", "LE"]
 
 
@@ -24,9 +26,11 @@ def random_texts(n):
 def test_automaton_gives_the_librarys_ids_and_text():
     definition = tokenizer_file("byte_bpe_50k.json")
     own, library = coder(definition), Tokenizer.from_str(definition)
-    for text in random_texts(3000) + ["ab" * 3000]:
+    texts = random_texts(3000) + ["ab" * 3000, *(f"a{chr(i)}b {chr(i)}{chr(i)}1" for i in range(0x700))]
+    found, counts = own.encode(pa.array(texts))
+    for text, found in zip(texts, np.split(found, np.cumsum(counts)[:-1])):
         ids = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(own.encode(text), np.uint32).tolist() == ids, repr(text)
+        assert found.tolist() == ids, repr(text)
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
@@ -55,7 +59,8 @@ def test_blocks_give_back_all_ids(size):
 
 def test_token_file_matches_the_library(spark, odd_documents):
     definition = tokenizer_file("word_bpe_49k.json")
-    more = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(random_texts(400))], "doc_id long, text string")
+    letters = [f"a{chr(i)}b {chr(i)} {chr(i)}1" for i in range(0x700)]
+    more = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(random_texts(400) + letters)], "doc_id long, text string")
     docs = odd_documents.select("doc_id", "text").unionByName(more)
     path = scratch_dir(spark, "token-file-check")
     write_token_file(docs, path, definition, end_id=1)
@@ -65,6 +70,20 @@ def test_token_file_matches_the_library(spark, odd_documents):
     assert sorted((r.doc_id or -1, r.token_ids) for r in rows) == expected
     assert [r.doc_id or -1 for r in rows] == sorted(r.doc_id or -1 for r in rows)
     assert [r.start for r in rows] == np.cumsum([0, *[len(r.token_ids) for r in rows]])[:-1].tolist()
+    digests = [(r.start, len(r.token_ids), zlib.crc32(np.array(r.token_ids, "<u4").tobytes())) for r in rows]
+    assert [tuple(r)[1:] for r in token_file_checksums(spark, path).orderBy("start").collect()] == digests
+
+
+def test_document_digests_match_the_library(spark, odd_documents, tmp_dir):
+    os.makedirs(f"{tmp_dir}/tables")
+    odd_documents.write.parquet(f"{tmp_dir}/tables/documents.parquet")
+    library = Tokenizer.from_str(tokenizer_file("byte_bpe_50k.json"))
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = []
+    for r in odd_documents.collect():
+        ids = library.encode(r.text or "", add_special_tokens=False).ids
+        expected.append((r.doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False))))
+    assert sorted(map(tuple, document_tokens(spark, f"{tmp_dir}/tables").collect()), key=str) == sorted(expected, key=str)
 
 
 def test_piece_counts_match_a_word_piece_tokenizer(odd_documents):
