@@ -26,7 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quarry.llm.pieces import distinct_pieces, gather
+from quarry.llm.pieces import distinct_pieces, gather, slices
 from quarry.session import ship_package
 from quarry.sources.tables import table
 
@@ -309,7 +309,7 @@ def bpe_encode(text: Column | str, definition: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         own = coder(definition)
-        ids, counts = own.encode(texts)
+        ids, counts = map(np.concatenate, zip((np.zeros(0, np.uint32), np.zeros(0, np.int64)), *map(own.encode, slices(texts))))
         ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.view(np.int32)))
 

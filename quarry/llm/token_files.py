@@ -15,9 +15,9 @@ from __future__ import annotations
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.llm.bpe import byte_alphabet, tokenizer_file
-from quarry.llm.pieces import distinct_pieces, gather
 from quarry.session import scratch_dir, ship_package
 from quarry.sources.tables import table
 
@@ -36,10 +35,11 @@ SEGMENT_SCHEMA = ("part int, segment int, first long, doc_ids array<bigint>, siz
                   "n_ids long, blocks binary")
 #: Letters and numbers below U+0300; texts with other characters are split by the library.
 LETTERS, NUMBERS = ("".join(filter(kind, map(chr, range(0x300)))) for kind in (str.isalpha, str.isnumeric))
+ASCII_WORDS = re.compile(r"[a-z]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^ \t-\ra-z0-9]+")
 WORDS = re.compile(rf"[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d|[{NUMBERS}]|[^ \t-\r\x85\xa0{LETTERS}{NUMBERS}]+")
 
 
-#: Words whose ids a task remembers.
+#: Words whose ids a Python worker remembers.
 KNOWN_WORDS = 300_000
 
 
@@ -108,6 +108,22 @@ def unpack(packed: bytes, first: int = 0, last: int | None = None) -> np.ndarray
     return (rest + low[:, None]).reshape(-1)[:n - first * BLOCK if last == count else None]
 
 
+class PackedIds(dict):
+    """Ids (unsigned 32-bit, packed) by word; a missing word is encoded on first use."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        ids = array("I", self.encode(word)).tobytes()
+        if len(word) < 200:
+            self[word] = ids
+        return ids
+
+
 class WordIds:
     """Ids of whole texts from a tokenizers definition that drops white space and encodes each word by itself.
 
@@ -126,33 +142,27 @@ class WordIds:
         beyond = "".join(c for c in map(chr, range(0x80, 0x300)) if max(c.lower()) >= "\u0300")
         self.needs_library = re.compile("|".join([f"[{beyond}\u0300-\U0010ffff]", *special])).search
         self.letters = {byte: char for char, byte in byte_alphabet().items()}
-        self.known: dict[str, list[int]] = {}
+        self.known = PackedIds(self.encode_word)
+
+    def split(self, text: str) -> list[str]:
+        """Lower-case words, and unchanged pieces for the library."""
+        if not self.needs_library(text):
+            return (ASCII_WORDS if text.isascii() else WORDS).findall(text.lower())
+        found = []
+        for piece in text.split(" "):
+            found += [piece] if self.needs_library(piece) else WORDS.findall(piece.lower())
+        return found
 
     def encode_word(self, word: str) -> list[int]:
+        if self.needs_library(word):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
         if not word.isascii() or not word.isalnum():
             word = "".join(map(self.letters.__getitem__, word.encode()))
         return [token.id for token in self.model.tokenize(word)]
 
-    def encode_piece(self, piece: str) -> list[int]:
-        if self.needs_library(piece):
-            return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        ids: list[int] = []
-        for word in WORDS.findall(piece.lower()):
-            own = self.known.get(word)
-            if own is None:
-                if len(self.known) >= KNOWN_WORDS:
-                    self.known.clear()
-                own = self.known[word] = self.encode_word(word)
-            ids += own
-        return ids
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after another, and the number of ids of each."""
-        pieces, index, ends = distinct_pieces(texts)
-        lists = list(map(self.encode_piece, pieces))
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        ids, sizes = gather(np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum())), sizes, index)
-        return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[ends])
+    def encode(self, text: str) -> bytes:
+        """Packed ids of a text."""
+        return b"".join(map(self.known.__getitem__, self.split(text)))
 
 
 @lru_cache(maxsize=2)
@@ -183,11 +193,9 @@ def write_token_file(docs: DataFrame, path: str, definition: str, end_id: int) -
         ids: list = []
         lists: list[bytes] = []
         for batch in batches:
-            encoded, counts = own.encode(batch.column(1))
-            bounds = np.concatenate([[0], np.cumsum(counts)]).tolist()
-            for doc, low, high in zip(batch.column(0).to_pylist(), bounds, bounds[1:]):
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids.append(doc)
-                lists.append(encoded[low:high].tobytes() + end)
+                lists.append((own.encode(text.as_py()) if text.is_valid else b"") + end)
                 held += len(lists[-1]) // 4
                 if held >= SEGMENT_IDS:
                     yield _segment(part, segment, first, ids, lists)

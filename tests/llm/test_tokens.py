@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from quarry.llm.bpe import byte_alphabet, coder, document_tokens, round_trip, tokenizer_file
+from quarry.llm.pieces import distinct_pieces, slices
 from quarry.llm.token_files import pack, read_token_file, token_file_checksums, unpack, write_token_file
 from quarry.llm.word_pieces import PieceCounter, count_pieces, piece_counter, vocabulary
 from quarry.session import scratch_dir
@@ -46,6 +47,15 @@ def test_empty_table(spark, odd_documents, tmp_dir):
     assert document_tokens(spark, f"{tmp_dir}/tables").count() == 0
 
 
+def test_pieces_of_slices_give_back_the_texts():
+    texts = [*random_texts(500), None, "", *random_texts(500)]
+    found = []
+    for part in slices(pa.array(texts), 300):
+        pieces, index, ends = distinct_pieces(part)
+        found += [" ".join(pieces[i] for i in index[a:b]) for a, b in zip(ends, ends[1:])]
+    assert found == [t or "" for t in texts]
+
+
 @pytest.mark.parametrize("size", [0, 1, 127, 128, 129, 5000])
 def test_blocks_give_back_all_ids(size):
     chance = np.random.default_rng(size)
