@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import terms
+from quarry.session import scratch_dir
 
 
 def build_postings(term_rows: DataFrame) -> DataFrame:
@@ -23,6 +24,44 @@ def term_frequencies(term_rows: DataFrame) -> DataFrame:
     return term_rows.groupBy("term", "doc_id", "chunk_id", "len").agg(F.count("*").cast("int").alias("tf"))
 
 
+#: Postings of one term that share a block, about.
+BLOCK_POSTINGS = 4096
+K1, B = 1.2, 0.75
+BLOCKS = ("term string, part int, n int, max_ratio double, typical double, "
+          "postings array<struct<doc_id: {ids}, chunk_id: int, len: int, tf: int, positions: array<int>>>")
+
+
+def posting_blocks(chunk_terms: DataFrame) -> DataFrame:
+    """Postings of ``(doc_id, chunk_id, terms)`` rows in blocks, ordered by term (columns: BLOCKS).
+
+    A block carries the highest ratio of term frequency to chunk length in it, taken at the
+    average length of these rows (``typical``).  That bounds the BM25 weight of its postings whatever the average
+    is later.  Postings of a frequent term are dealt into blocks by this ratio, so that few
+    blocks hold all good ones.
+    """
+    spark = chunk_terms.sparkSession
+    rows = chunk_terms.select("doc_id", "chunk_id", F.size("terms").alias("len"), F.posexplode("terms").alias("pos", "term"))
+    path = scratch_dir(spark, "postings")
+    rows.groupBy("term", "doc_id", "chunk_id", "len").agg(
+        F.count("*").cast("int").alias("tf"), F.sort_array(F.collect_list("pos")).alias("positions")).write.parquet(path)
+    flat = spark.read.parquet(path)
+    typical = float(chunk_terms.agg(F.avg(F.size("terms"))).first()[0] or 1.0)
+    frequent = flat.groupBy("term").agg(F.count("*").alias("df")).filter(F.col("df") > BLOCK_POSTINGS)
+    ratio = F.col("tf") / (1 - B + B * F.col("len") / F.lit(typical))
+    # Half a dozen of these classes hold most postings of a term; each is cut into blocks by a hash.
+    weight, cuts = F.floor(4 * F.log2("ratio")) + 64, F.ceil(F.col("df") / (6 * BLOCK_POSTINGS))
+    part = F.coalesce(weight * cuts + F.pmod(F.xxhash64("doc_id", "chunk_id"), cuts), F.lit(0)).cast("int")
+    return flat.withColumn("ratio", ratio).join(frequent, "term", "left").withColumn("part", part).groupBy("term", "part").agg(
+        F.count("*").cast("int").alias("n"), F.max("ratio").alias("max_ratio"), F.lit(typical).alias("typical"),
+        F.collect_list(F.struct("doc_id", "chunk_id", "len", "tf", "positions")).alias("postings")).sortWithinPartitions("term", "part")
+
+
+def block_postings(blocks: DataFrame) -> DataFrame:
+    """The postings of blocks as rows; other columns than those of a block are kept."""
+    others = [c for c in blocks.columns if c not in ("part", "n", "max_ratio", "typical", "postings")]
+    return blocks.select(*others, F.explode("postings").alias("p")).select(*others, "p.*")
+
+
 def query_terms(queries: DataFrame, distinct: bool = True) -> DataFrame:
     """``query_id, qpos, term`` for a ``(query_id, text)`` table; ``distinct`` keeps each term once."""
     rows = queries.select("query_id", F.posexplode_outer(terms(F.col("text"))).alias("qpos", "term")) \
@@ -72,7 +111,7 @@ def phrase_search(postings: DataFrame, queries: DataFrame, n_terms: int = 3) ->
 
 
 def bm25(postings: DataFrame, chunk_lengths: DataFrame, queries: DataFrame, k: int = 10,
-         k1: float = 1.2, b: float = 0.75) -> DataFrame:
+         k1: float = K1, b: float = B) -> DataFrame:
     """BM25 top-``k`` chunks per query: ``query_id, rank, doc_id, chunk_id, score``.
 
     ``postings`` carry the length of their chunk in terms; ``chunk_lengths`` holds the
@@ -86,10 +125,30 @@ def bm25(postings: DataFrame, chunk_lengths: DataFrame, queries: DataFrame, k: i
     matched = _only_terms(postings.select("term", "doc_id", "chunk_id", "len", "tf"), qt)
     df_t = matched.groupBy("term").agg(F.count("*").alias("n_t"))
     scored = qt.join(df_t, "term").join(matched, "term")
-    idf = F.log(1 + (F.lit(n_chunks) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
-    norm = F.col("tf") + k1 * (1 - b + b * F.col("len") / F.lit(avglen))
-    contrib = idf * F.col("tf") * (k1 + 1) / norm
+    contrib = bm25_weight(n_chunks, avglen, k1, b)
     per_chunk = scored.groupBy("query_id", "doc_id", "chunk_id").agg(F.sum(contrib).alias("score"))
+    return best_chunks(per_chunk, k)
+
+
+def inverse_frequency(n_chunks: int) -> Column:
+    """The weight of a term that ``n_t`` of all chunks hold."""
+    return F.log(1 + (F.lit(n_chunks) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
+
+
+def bm25_weight(n_chunks: int, avglen: float, k1: float = K1, b: float = B) -> Column:
+    """What a term with frequency ``tf`` adds to the score of a chunk of ``len`` terms."""
+    return inverse_frequency(n_chunks) * F.col("tf") * (k1 + 1) / (F.col("tf") + k1 * (1 - b + b * F.col("len") / F.lit(avglen)))
+
+
+def block_bound(n_chunks: int, avglen: float) -> Column:
+    """The most that a posting of a block can add to a score."""
+    # With another average length, a ratio grows by no more than the average itself.
+    ratio = F.col("max_ratio") * F.greatest(F.lit(1.0), F.lit(avglen) / F.col("typical"))
+    return inverse_frequency(n_chunks) * (K1 + 1) * ratio / (ratio + K1)
+
+
+def best_chunks(per_chunk: DataFrame, k: int) -> DataFrame:
+    """``query_id, rank, doc_id, chunk_id, score`` of each query's ``k`` best chunks."""
     # Equal scores summed in a different order differ in the last bits; rank on 9 decimals.
     w = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), "doc_id", "chunk_id")
     return per_chunk.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(

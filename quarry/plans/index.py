@@ -6,8 +6,6 @@ checkpoint folder and returns what it wrote, read back from storage.
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +54,7 @@ def build_index(spark: SparkSession, docs: DataFrame, root: str, *, n_shards: in
     run (no metadata) is rebuilt from scratch.
     """
     rows = index_chunks(docs, n_shards=n_shards, embedder=embedder)
-    postings_of = (lambda stored: build_postings(term_op(stored))) if with_postings else None
-    return store.write_index(spark, rows, root, index_meta(embedder, n_shards), postings_of=postings_of)
+    return store.write_index(spark, rows, root, index_meta(embedder, n_shards), with_postings=with_postings)
 
 
 def _corpus_index(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -116,9 +113,11 @@ class ModelError(RuntimeError):
 
 
 def embed_once(rows: DataFrame, embedder: str, *, model: str | None = None,
-               client: Callable[[], Transport] | None = None) -> tuple[DataFrame, int]:
+               client: Callable[[], Transport] | None = None, known: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Add ``vec`` to rows with a ``text``, embedding each distinct text once; also return the vector length.
 
+    Texts of ``known(text, vec)`` keep their vectors and are not embedded again.
+
     ``embedder`` is one of ``EMBEDDERS``, or ``model`` for a service reached through
     ``client`` and asked for ``model``.  Null text counts as empty.  The vectors are
     written before they are used, so no later step asks the service again; its
@@ -127,6 +126,11 @@ def embed_once(rows: DataFrame, embedder: str, *, model: str | None = None,
     spark = rows.sparkSession
     keyed = rows.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
     texts = keyed.groupBy("digest").agg(F.first(F.coalesce("text", F.lit(""))).alias("text"))
+    path = scratch_dir(spark, "text-vectors")
+    if known is not None:
+        stored = known.select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), "vec").join(texts.select("digest"), "digest", "left_semi")
+        stored.groupBy("digest").agg(F.first("vec").alias("vec")).write.parquet(f"{path}/known=1")
+        texts = texts.join(spark.read.parquet(f"{path}/known=1"), "digest", "left_anti")
     if embedder == "model":
         if client is None or model is None:
             raise ModelError("a model index needs a model name and a client")
@@ -135,9 +139,8 @@ def embed_once(rows: DataFrame, embedder: str, *, model: str | None = None,
         answers = texts.select("digest", EMBEDDERS[embedder][0](F.col("text")).alias("vec"))
     else:
         raise store.IndexStateError(f"no embedder {embedder!r} for texts")
-    path = scratch_dir(spark, "text-vectors")
-    answers.write.parquet(path)
-    vectors = spark.read.parquet(path)
+    answers.write.parquet(f"{path}/known=0")
+    vectors = spark.read.parquet(path).drop("known")
     lengths = [r[0] for r in vectors.select(F.when(F.col("vec").isNotNull(), F.size("vec"))).distinct().limit(2).collect()]
     if len(lengths) > 1 or None in lengths:
         raise ModelError(f"{model or embedder} gave no vector, or vectors of several lengths: {lengths}")
@@ -168,14 +171,7 @@ def reembed_index(spark: SparkSession, root: str, embedder: str, *, model: str |
     if (meta["embedder"], meta["model"]) == (embedder, model):
         return store.scan_index(spark, root)
     rows, dim = embed_once(store.scan_index(spark, root).drop("vec"), embedder, model=model, client=client)
-    rows = rows.select(*INDEX_COLUMNS)
-    name = f"chunks-{uuid.uuid4().hex[:12]}"
-    path = f"{root.rstrip('/')}/{name}"
-    store.write_chunks(rows, path)
-    rest = {key: value for key, value in meta.items() if key != "shards"}
-    store.commit_version(spark, root, dict(rest, embedder=embedder, model=model, dim=dim, chunks=name,
-                                           updated_at=time.time()),
-                         store.shard_status(spark.read.schema(rows.schema).parquet(path), path))
+    store.compact(spark, rows.select(*INDEX_COLUMNS), root, dict(meta, embedder=embedder, model=model, dim=dim))
     return store.scan_index(spark, root)
 
 
@@ -305,53 +301,36 @@ def index_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.scan_index(spark, root).select("doc_id", "chunk_id", "text", "vec", "shard")
 
 
-def upsert_documents(spark: SparkSession, root: str, updates: DataFrame, n_shards: int | None = None) -> DataFrame:
+def upsert_documents(spark: SparkSession, root: str, updates: DataFrame, n_shards: int | None = None, *,
+                     model: str | None = None, client: Callable[[], Transport] | None = None) -> DataFrame:
     """Merge a batch of ``(doc_id, text)`` documents into a complete index.
 
     Every chunk of a re-loaded document is replaced by the chunks of its new
     text (none when the text is blank or null); other documents keep theirs.
-    A document's shard depends only on its id, so only the shards holding a
-    re-loaded id are rewritten: their merged rows go to a new chunk folder,
-    and a new version of status and metadata then maps each shard to its
-    folder, so readers see either the old or the new index, never a mix.
-    Untouched shards stay where they are.  A different ``n_shards`` re-shards
-    and rewrites every row.  Running the same merge again yields the same rows.
-    Term postings written by the build are not merged; the metadata marks
-    them with ``postings_current: false``.
+    Only the new chunks are written, with their postings and the list of replaced ids, as
+    one more segment.  A different ``n_shards`` rewrites every row.  Running the
+    same merge again yields the same rows.
+
+    An index made with a model service needs its ``client``, which is asked only for texts
+    that no stored chunk has; a ``model`` other than the index's is refused, and so are
+    vectors of another length.
     """
     meta = store.read_meta(spark, root)
     if meta is None:
         raise store.IndexStateError(f"index at {root} is incomplete: no metadata")
-    old_shards = int(meta["n_shards"])
-    shards = n_shards or old_shards
-    current = store.scan_index(spark, root).select(*INDEX_COLUMNS)
+    store.check_search_matches(meta, meta["embedder"], model or meta["model"], meta["dim"])
+    shards = n_shards or int(meta["n_shards"])
     reloaded = updates.select("doc_id", "text")
-    ids = reloaded.select("doc_id").distinct()
-    fresh = index_chunks(reloaded, n_shards=shards, embedder=meta["embedder"])
-    name = f"chunks-{uuid.uuid4().hex[:12]}"
-    path = f"{root.rstrip('/')}/{name}"
-    if shards != old_shards:
-        kept = store.with_shard(current.drop("shard").join(ids, "doc_id", "left_anti"), shards)
-        merged = kept.select(*INDEX_COLUMNS).unionByName(fresh)
-        store.write_chunks(merged, path, mode="errorifexists")
-        status = store.shard_status(spark.read.schema(merged.schema).parquet(path), path)
-        rest = {k: v for k, v in meta.items() if k != "shards"}
-        store.commit_version(spark, root, dict(rest, chunks=name, n_shards=shards, postings_current=False,
-                                               updated_at=time.time()), status)
-        return store.scan_index(spark, root)
-    # At most n_shards rows come back: the shards that hold a re-loaded document.
-    touched = sorted(r[0] for r in store.with_shard(ids, shards).select("shard").distinct().collect())
-    kept = current.filter(F.col("shard").isin(touched)).join(ids, "doc_id", "left_anti")
-    merged = kept.unionByName(fresh)
-    store.write_chunks(merged, path, mode="errorifexists")
-    new_status = store.shard_status(spark.read.schema(merged.schema).parquet(path), path).collect()
-    # Status has one row per non-empty shard, so both lists are bounded by n_shards.
-    old_status = [r for r in store.read_status(spark, root).collect() if r["shard"] not in touched]
-    folders = store.shard_folders(meta) or {r["shard"]: meta.get("chunks", "chunks") for r in old_status}
-    layout = {s: f for s, f in folders.items() if s not in touched}
-    layout.update({r["shard"]: name for r in new_status})
-    status = spark.createDataFrame([tuple(r) for r in old_status + new_status],
-                                   "shard int, location string, n_chunks bigint, n_docs bigint")
-    store.commit_version(spark, root, dict(meta, chunks=name, shards={str(s): f for s, f in sorted(layout.items())},
-                                           postings_current=False, updated_at=time.time()), status.orderBy("shard"))
+    if meta["embedder"] == "model":
+        chunks = chunk_op(spread(reloaded), size=SIZE, overlap=OVERLAP).select("doc_id", "chunk_id", "start", "text")
+        rows, dim = embed_once(chunks, "model", model=meta["model"], client=client, known=store.scan_index(spark, root).select("text", "vec"))
+        store.check_search_matches(meta, "model", meta["model"], dim or meta["dim"])
+        fresh = store.with_shard(rows, shards).select(*INDEX_COLUMNS)
+    else:
+        fresh = index_chunks(reloaded, n_shards=shards, embedder=meta["embedder"])
+    if shards == int(meta["n_shards"]):
+        store.add_segment(spark, fresh, root, meta, reloaded)
+    else:
+        kept = store.scan_index(spark, root).drop("shard").join(reloaded.select("doc_id").distinct(), "doc_id", "left_anti")
+        store.compact(spark, store.with_shard(kept, shards).select(*INDEX_COLUMNS).unionByName(fresh), root, dict(meta, n_shards=shards))
     return store.scan_index(spark, root)

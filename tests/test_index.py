@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans.index import (
-    INDEX_COLUMNS, build_index, build_model_index, inspect, reembed_index, search_index, upsert_documents)
+    INDEX_COLUMNS, ModelError, build_index, build_model_index, inspect, reembed_index, search_index, upsert_documents)
+from quarry.operators.postings import block_postings
 from quarry.plans.search import search_docs
 from quarry.sources import index_store as store
 
@@ -31,13 +32,12 @@ def test_build_write_scan_status_inspect(spark, docs, tmp_dir):
     summary = {r.shard: r for r in inspect(store.scan_index(spark, root)).collect()}
     assert summary[None].n_chunks == len(rows) and summary[None].n_docs == 3
     assert summary[None].first_doc_id == "a.pdf" and summary[None].first_chunk_id == 0
-    postings = spark.read.parquet(os.path.join(root, "postings")).collect()
+    postings = block_postings(store.live_rows(spark, root, store.read_meta(spark, root), "postings")).collect()
     want = {}
     for r in rows:
         for term in re.findall(r"[^\W_]+", r.text.lower()):
             want[(term, r.doc_id, r.chunk_id)] = want.get((term, r.doc_id, r.chunk_id), 0) + 1
     assert {(p.term, p.doc_id, p.chunk_id): p.tf for p in postings} == want
-    assert store.read_meta(spark, root)["postings_current"] is True
     twice = store.scan_index(spark, [root, root]).count()
     assert twice == 2 * len(rows)
     with pytest.raises(store.IndexStateError):
@@ -100,7 +100,7 @@ def test_meta_mismatch_is_refused():
 
 
 
-def test_upsert_rewrites_only_touched_shards(spark, tmp_dir):
+def test_upsert_writes_only_its_own_rows(spark, tmp_dir):
     # Made-up documents for the test, enough ids that each of four shards gets some.
     ids = [f"doc{i}.txt" for i in range(12)]
     docs = spark.createDataFrame([(d, f"Text of {d}. " * 30) for d in ids], "doc_id string, text string")
@@ -119,8 +119,12 @@ def test_upsert_rewrites_only_touched_shards(spark, tmp_dir):
     assert got == sorted(fresh.collect())
     after = {r.shard: r for r in store.read_status(spark, root).collect()}
     assert after[0].location == before[0] and after[3].location == before[3]
-    assert after[1].location != before[1] and after[2].location != before[2]
+    update = store.read_meta(spark, root)["segments"][-1]
+    written = spark.read.parquet(os.path.join(root, update, "chunks")).collect()
+    assert [r.doc_id for r in written] == [target]
+    assert after[1].location.split(",") == [before[1], os.path.join(root, update, "chunks", "shard=1")]
     assert sum(r.n_chunks for r in after.values()) == len(got)
+    assert after[2].n_docs == sum(s == 2 for s in shard.values()) - 1
     assert sorted(upsert_documents(spark, root, updates).collect()) == got
     resharded = upsert_documents(spark, root, updates, n_shards=2)
     assert sorted(resharded.drop("shard").collect()) == sorted(fresh.drop("shard").collect())
@@ -202,3 +206,55 @@ def test_model_index_is_searched_with_its_own_model_only(spark, docs, tmp_dir):
         search_index(spark, root, queries, model="other", client=_length_service(3))
     with pytest.raises(store.IndexStateError, match="dimension_mismatch"):
         search_index(spark, root, queries, client=_length_service(4))
+
+
+def test_updated_model_index_equals_a_new_one_and_asks_only_for_new_texts(spark, docs, tmp_dir):
+    asked = os.path.join(tmp_dir, "asked")
+    os.makedirs(asked)
+
+    def counting_service(dim=3):
+        # Each made-up answer leaves a file, so that calls from all tasks are counted.
+        def connect():
+            def call(text, model):
+                import tempfile
+                with open(tempfile.mkstemp(dir=asked)[1], "w", encoding="utf-8") as file:
+                    file.write(text)
+                return 200, '{"embedding": [%s]}' % ", ".join([str(float(len(text)))] * dim)
+            return call
+        return connect
+
+    def texts():
+        found = sorted(open(os.path.join(asked, f), encoding="utf-8").read() for f in os.listdir(asked))
+        for f in os.listdir(asked):
+            os.remove(os.path.join(asked, f))
+        return found
+
+    root = os.path.join(tmp_dir, "model-update")
+    build_model_index(spark, docs.filter("doc_id <> 'b.pdf'"), root, "m", counting_service())
+    texts()
+    updates = docs.withColumn("text", F.when(F.col("doc_id") == "a.pdf", "Brand new.").otherwise(F.col("text")))
+    got = sorted(upsert_documents(spark, root, updates, client=counting_service()).collect())
+    assert texts() == ["Brand new.", "Other words entirely, no period"]
+    assert got == sorted(build_model_index(spark, updates, os.path.join(tmp_dir, "clean"), "m", counting_service()).collect())
+    texts()
+    assert sorted(upsert_documents(spark, root, updates, client=counting_service()).collect()) == got
+    assert texts() == []
+    with pytest.raises(store.IndexStateError, match="model_mismatch"):
+        upsert_documents(spark, root, updates, model="other", client=counting_service())
+    new = spark.createDataFrame([("c.pdf", "Never seen.")], "doc_id string, text string")
+    with pytest.raises((store.IndexStateError, ModelError)):
+        upsert_documents(spark, root, new, client=counting_service(4))
+    empty = upsert_documents(spark, root, docs.withColumn("text", F.lit(None).cast("string")), client=counting_service())
+    assert empty.count() == 0 and store.scan_index(spark, root).columns == INDEX_COLUMNS
+
+
+def test_many_updates_are_merged(spark, docs, tmp_dir, monkeypatch):
+    monkeypatch.setattr(store, "MOST_SEGMENTS", 2)
+    root = os.path.join(tmp_dir, "merged")
+    build_index(spark, docs, root)
+    for i in range(3):
+        upsert_documents(spark, root, spark.createDataFrame([("a.pdf", f"Version {i}.")], "doc_id string, text string"))
+    assert len(store.read_meta(spark, root)["segments"]) <= 2
+    latest = docs.withColumn("text", F.when(F.col("doc_id") == "a.pdf", "Version 2.").otherwise(F.col("text")))
+    fresh = build_index(spark, latest, os.path.join(tmp_dir, "fresh"))
+    assert sorted(store.scan_index(spark, root).collect()) == sorted(fresh.collect())
