@@ -32,6 +32,7 @@ NOTICES = [
 ]
 #: Phrases reported wherever they stand, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+PHRASE_SCORE = 0.5
 #: Function words are too common to be looked up unless a key phrase needs them.
 COMMON = set("a and any by except for in is may not of or that the this to use with without you are".split())
 
@@ -79,7 +80,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """``docs`` without ``text``, with ``n_words``, ``places`` (phrases), ``notices`` (labels) and ``score``.
 
     The score is the weight of the best notice's words that stand in place, from 0
-    to 1; it is 0 without a notice.  Every row stays; null texts have no words.  Columns
+    to 1, and at least PHRASE_SCORE where a phrase stands; it is 0 without either.  Every row stays; null texts have no words.  Columns
     named like the new ones are replaced.
     """
     spark = docs.sparkSession
@@ -110,8 +111,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
         F.sum("inside").alias("inside"), F.sum("weight").alias("weight"))
     notices = matched.filter(F.col("inside") == F.col("size")).groupBy("_row").agg(
         F.array_sort(F.collect_set("label")).alias("notices"), F.least(F.max("weight"), F.lit(1.0)).alias("score"))
+    least = F.when(F.size("places") > 0, PHRASE_SCORE).otherwise(0.0)
     return stored.withColumn("places", phrase_places()).drop("found").join(notices, "_row", "left").drop("_row").withColumns({
-        "notices": F.coalesce("notices", F.array().cast("array<string>")), "score": F.coalesce("score", F.lit(0.0))})
+        "notices": F.coalesce("notices", F.array().cast("array<string>")), "score": F.greatest("score", least)})
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ def drop_shared_lines(docs: DataFrame, runs: LineRuns) -> DataFrame:
     text = F.when(F.col("_cuts").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
     return joined.select(
         *[text.alias(c) if c == "text" else F.col(c) for c in names],
-        F.size(all_lines).cast("long").alias("n_lines"), F.coalesce(F.size("_cuts"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.size(all_lines).cast("long").alias("n_lines"), F.when(F.col("_cuts").isNull(), 0).otherwise(F.size("_cuts")).cast("long").alias("n_dropped"))
 
 
 def dedup_lines(docs: DataFrame, batches: int = 4) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quarry.session import scratch_dir
+from quarry.session import scratch_dir, ship_package
 from quarry.sources.tables import table
 
 #: Least spread taken for each measure, so that a uniform group does not reject small differences.
@@ -128,12 +128,12 @@ def judge(measured: DataFrame) -> DataFrame:
         "kept", ~F.col("base_failed") & ~outlier).drop("_lang", "_source", "limits")
 
 
-def measured_table(docs: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Measure ``docs`` and store the result (without the text, unless asked for) in the shared scratch folder."""
+def measured_table(docs: DataFrame) -> DataFrame:
+    """Measure ``docs`` and store the result without the text in the shared scratch folder."""
+    ship_package(docs.sparkSession)
     spark = docs.sparkSession
     path = scratch_dir(spark, "quality-counts")
-    measured = docs.withColumn("counts", count_text("text"))
-    (measured if keep_text else measured.drop("text")).write.parquet(path)
+    docs.withColumn("counts", count_text("text")).drop("text").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -145,5 +145,6 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep, with their columns unchanged."""
-    return judge(measured_table(docs, keep_text=True)).filter("kept").select(*docs.columns)
+    """The rows of ``docs`` that the quality rules keep, with all their columns unchanged."""
+    rows = docs.select("lang", "source", "text", F.struct("*").alias("row"))
+    return judge(measured_table(rows)).filter("kept").select("row.*")

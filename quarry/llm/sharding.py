@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quarry.session import scratch_dir
+from quarry.session import scratch_dir, ship_package
 from quarry.sources.tables import table
 
 POINTS_PER_SHARD = 256
@@ -69,6 +69,7 @@ def assign_shards(rows: DataFrame, key: Column, shards: int, tie: str, slack: fl
     Null keys share a position.  Repeated rows all stay.  Columns named like the two
     new ones are replaced.
     """
+    ship_package(rows.sparkSession)
     spark = rows.sparkSession
     positions, owners = ring(shards)
     names = [c for c in rows.columns if c.lower() not in ("shard", "slot")]

@@ -117,11 +117,14 @@ def filter_urls(urls: DataFrame, model: UrlModel, rules: dict[str, str]) -> Data
     A fitting rule decides, the longest first; otherwise the model does.  Every row
     stays; a null ``url`` has no host and no rule.  Columns named like the new ones are replaced.
     """
-    judged = model.is_bad(split_url(urls)).withColumn("rule", rule_of(F.col("host"), F.col("path"), rules))
+    others = [c for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    # The model adds columns of its own, so those of the caller travel in one.
+    rows = urls.select("url", F.struct(*others).alias("_row"))
+    judged = model.is_bad(split_url(rows)).withColumn("rule", rule_of(F.col("host"), F.col("path"), rules))
     verdict = F.when(F.col("bad") == 1, "block").otherwise("allow")
     for rule, own in rules.items():
         verdict = F.when(F.col("rule") == rule, own).otherwise(verdict)
-    return judged.withColumn("verdict", verdict).drop("bad")
+    return judged.select(*[F.col("_row")[c].alias(c) for c in others], "host", "path", "rule", verdict.alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

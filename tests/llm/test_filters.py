@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quarry.llm.decontamination import benchmark_overlap, find_contamination, words_of
 from quarry.llm.licences import find_licences
 from quarry.llm.line_dedup import LineRuns, dedup_lines, drop_shared_lines
-from quarry.llm.quality import COUNTS, adaptive_limits, judge, measured_table, text_counts
+from quarry.llm.quality import COUNTS, adaptive_limits, judge, keep_good_documents, measured_table, text_counts
 from quarry.llm.urls import RULES, filter_urls, label_by_words, split_url, train_url_model
 from quarry.session import scratch_dir
 
@@ -188,3 +188,32 @@ def test_url_model_on_held_out_addresses(spark, data_root):
     shares = {r.name: (r.label, r.blocked) for r in held.filter(F.col("host").contains("-")).groupBy(names).agg(
         F.min("label").alias("label"), F.avg("bad").alias("blocked")).collect()}
     assert len(shares) == 6 and all(label == 1 and blocked >= 0.8 for label, blocked in shares.values()), shares
+
+
+def test_columns_of_the_caller_survive(spark):
+    # Made-up rows whose columns are named like helper columns of the operators.
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, "en", "a", text, 5, 6, "x"), (2, "en", "a", "too short", 7, 8, "y")],
+                                 "doc_id long, lang string, source string, text string, counts int, limits int, kept string")
+    assert [tuple(r) for r in keep_good_documents(docs).collect()] == [(1, "en", "a", text, 5, 6, "x")]
+    urls = spark.createDataFrame([(f"http://{host}.com/{i}", i, "s", 2) for i in range(30) for host in ("news", "casino")],
+                                 "url string, depth int, suffix string, bad int")
+    model = train_url_model(urls.select("url", F.col("url").contains("casino").cast("int").alias("bad")))
+    found = filter_urls(urls, model, RULES)
+    assert found.columns == ["url", "depth", "suffix", "bad", "host", "path", "rule", "verdict"]
+    assert sorted(r[:4] for r in map(tuple, found.collect())) == sorted(map(tuple, urls.collect()))
+
+
+def test_counts_do_not_depend_on_ansi_mode(spark):
+    docs = spark.createDataFrame([(1, "one line")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert dedup_lines(docs).first().n_dropped == 0
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_phrase_alone_has_a_score(spark):
+    docs = spark.createDataFrame([(1, "Apache License"), (2, "none")], "doc_id long, text string")
+    assert [r.score for r in find_licences(docs).orderBy("doc_id").collect()] == [0.5, 0.0]
