@@ -90,11 +90,16 @@ def top_queries(spark: SparkSession, tables_dir: str, n: int = TOP_QUERIES) -> D
                           .cast("int")).select("rank", "query_key", "n_requests", "n_sessions")
 
 
+def utc_hour(time: Column) -> Column:
+    """The start of a timestamp's hour in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_seconds(time) - F.pmod(F.unix_seconds(time), F.lit(3600)))
+
+
 def query_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per UTC hour of issue and model, with the count that validation rejects."""
     req = requests(spark, tables_dir)
     bad = request_reason(F.col("text"), F.col("k")).isNotNull()
-    return req.groupBy(F.date_trunc("hour", "issued_at").alias("hour"), "model").agg(
+    return req.groupBy(utc_hour(F.col("issued_at")).alias("hour"), "model").agg(
         F.count("*").alias("n_requests"), F.count(F.when(bad, 1)).alias("n_bad"))
 
 

@@ -108,3 +108,15 @@ def test_chunks_of_long_texts_follow_the_rules(spark):
             for i, t in enumerate(texts):
                 norm = " ".join(part for part in t.split(" ") if part)
                 assert_chunk_rules(norm, [r for r in rows if r.doc_id == str(i)], size, overlap, tail)
+
+
+def test_hours_are_utc_in_any_time_zone(spark):
+    from quarry.plans.querylog import utc_hour
+
+    times = spark.createDataFrame([(7199,), (7200,), (-1,)], "at long").select(F.timestamp_seconds("at").alias("at"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert [r[0] for r in times.select(F.unix_seconds(utc_hour(F.col("at")))).collect()] == [3600, 7200, -3600]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
