@@ -30,20 +30,25 @@ def _number_array(arr: Column) -> Column:
     return arr.isNotNull() & F.coalesce(F.forall(arr, _is_number), F.lit(False))
 
 
-def decoded_vector(body: Column) -> tuple[Column, Column]:
-    """``(ok, vec)`` for a raw body: ``ok`` false and ``vec`` null when the body is null or not JSON."""
-    v = parse_whole_json(body)
+def _vector(v: Column) -> Column:
+    """The vector that a parsed body holds, or an empty one."""
     emb = F.call_function("try_variant_get", v, F.lit("$.embedding"), F.lit("array<variant>"))
     rows = F.call_function("try_variant_get", v, F.lit("$.embeddings"), F.lit("array<variant>"))
     rows_ok = rows.isNotNull() & (F.size(rows) > 0) & F.coalesce(
         F.forall(rows, lambda r: _number_array(
             F.call_function("try_variant_get", r, F.lit("$"), F.lit("array<variant>")))), F.lit(False))
     as_floats = F.lit("array<float>")
-    vec = (F.when(_number_array(emb), F.call_function("try_variant_get", v, F.lit("$.embedding"), as_floats))
-           .when(rows_ok, F.call_function("try_variant_get", v, F.lit("$.embeddings[0]"), as_floats))
-           .otherwise(F.array().cast("array<float>")))
-    ok = v.isNotNull()
-    return ok, F.when(ok, vec)
+    return (F.when(_number_array(emb), F.call_function("try_variant_get", v, F.lit("$.embedding"), as_floats))
+            .when(rows_ok, F.call_function("try_variant_get", v, F.lit("$.embeddings[0]"), as_floats))
+            .otherwise(F.array().cast("array<float>")))
+
+
+def decoded_vector(body: Column) -> tuple[Column, Column]:
+    """``(ok, vec)`` for a raw body: ``ok`` false and ``vec`` null when the body is null or not JSON."""
+    # Inside the function the parsed body is a variable, so that Spark doesn't parse it anew for each of its uses.
+    decoded = F.get(F.transform(F.array(parse_whole_json(body)), lambda v: F.struct(
+        v.isNotNull().alias("ok"), F.when(v.isNotNull(), _vector(v)).alias("vec"))), F.lit(0))
+    return decoded["ok"], decoded["vec"]
 
 
 def load_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
