@@ -37,6 +37,8 @@ columns ascending.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -80,7 +82,7 @@ def _matrix(vectors, dim: int | None) -> np.ndarray:
     return np.asarray(np.concatenate([np.asarray(v, dtype=np.float64) for v in vectors]).reshape(-1, want))
 
 
-def _arrow_matrix(col: pa.Array, dim: int) -> np.ndarray:
+def arrow_matrix(col: pa.Array, dim: int) -> np.ndarray:
     """Float64 matrix from an Arrow list<float> column, checking that every row has ``dim`` values."""
     if isinstance(col, pa.ChunkedArray):
         col = col.combine_chunks()
@@ -223,7 +225,8 @@ def block_candidates(q_ids: np.ndarray, q: np.ndarray, keys: pd.DataFrame, x: np
 # ------------------------------------------------------------------ plan helpers
 
 
-def _check_queries(queries: DataFrame, qvec: str):
+def check_vectors(queries: DataFrame, qvec: str):
+    """The number of vectors and their common length; empty vectors and mixed lengths raise ``SearchError``."""
     stats = queries.agg(F.count("*").alias("n"), F.min(F.size(qvec)).alias("lo"),
                         F.max(F.size(qvec)).alias("hi")).collect()[0]
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
@@ -248,7 +251,8 @@ def top_k(stored: DataFrame, queries: DataFrame, k: int, *, key_cols: list[str],
           decimals: int = 5, score_col: str = "score", exclude_self: bool = False,
           stored_cell: str | None = None, query_cells: str | None = None,
           max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, force_blocks: bool = False,
-          margin: int | None = None, force_path: str | None = None) -> DataFrame:
+          margin: int | None = None, force_path: str | None = None,
+          decode: Callable[[pa.Array], np.ndarray] | None = None) -> DataFrame:
     """The ``k`` best stored rows for every query: ``query_col, rank, *key_cols, score_col``.
 
     ``stored_cell``/``query_cells`` restrict each query to stored rows whose
@@ -256,7 +260,8 @@ def top_k(stored: DataFrame, queries: DataFrame, k: int, *, key_cols: list[str],
     never probed unless listed.  Rows and queries with a null vector are
     skipped; ``k < 1``, empty vectors and mismatched lengths raise
     ``SearchError``.  ``force_path`` (``queries``, ``stored`` or ``blocks``)
-    overrides the size-based choice of what to broadcast.
+    overrides the size-based choice of what to broadcast.  ``decode`` turns stored
+    values that are not lists of numbers into a matrix, inside the task that scores them.
     """
     if not isinstance(k, int) or k < 1:
         raise SearchError("k must be a positive integer")
@@ -266,7 +271,7 @@ def top_k(stored: DataFrame, queries: DataFrame, k: int, *, key_cols: list[str],
     keep = k + (margin if margin is not None else min(max(k, 4), 16))
     stored = stored.filter(F.col(vec_col).isNotNull())
     queries = queries.filter(F.col(query_vec).isNotNull())
-    n_q, dim = _check_queries(queries, query_vec)
+    n_q, dim = check_vectors(queries, query_vec)
     spark = stored.sparkSession
     ship_package(spark)
     key_fields = [stored.schema[c] for c in key_cols]
@@ -280,7 +285,8 @@ def top_k(stored: DataFrame, queries: DataFrame, k: int, *, key_cols: list[str],
     query_cols = [query_col, query_vec] + ([query_cells] if query_cells else [])
     common = dict(keep=keep, key_cols=key_cols, vec_col=vec_col, query_col=query_col, query_vec=query_vec,
                   metric=metric, decimals=decimals, exclude_self=exclude_self, stored_cell=stored_cell,
-                  query_cells=query_cells, dim=dim, out_schema=out_schema, score_col=score_col)
+                  query_cells=query_cells, dim=dim, out_schema=out_schema, score_col=score_col,
+                  decode=decode or partial(arrow_matrix, dim=dim))
     stored, queries = stored.select(*stored_cols), queries.select(*query_cols)
     path = force_path or ("blocks" if force_blocks else None)
     if path is None:
@@ -317,8 +323,9 @@ def _best_of(cands: pd.DataFrame, keep: int, query_col: str, key_cols: list[str]
 
 
 def _broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, query_col, query_vec, metric,
-                          decimals, exclude_self, stored_cell, query_cells, dim, out_schema, score_col):
+                          decimals, exclude_self, stored_cell, query_cells, dim, out_schema, score_col, decode=None):
     spark = stored.sparkSession
+    decode = decode or partial(arrow_matrix, dim=dim)
     qpdf = queries.toPandas()
     q_ids = qpdf[query_col].to_numpy()
     q = _matrix(list(qpdf[query_vec]), dim)
@@ -341,7 +348,7 @@ def _broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, query_col
             if batch.num_rows == 0:
                 continue
             keys = batch.select(key_cols).to_pandas()
-            x = _arrow_matrix(batch.column(vec_col), dim)
+            x = decode(batch.column(vec_col))
             if b_map is None:
                 groups = [(np.arange(len(b_q)), np.arange(batch.num_rows))]
             else:
@@ -375,7 +382,7 @@ def _broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, query_col
 
 def _stored_broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, query_col, query_vec, metric,
                                  decimals, exclude_self, stored_cell, query_cells, dim, out_schema, score_col,
-                                 n_q):
+                                 decode, n_q):
     """Broadcast the (size-checked) stored rows and scan the queries.
 
     The key order and norms of the stored rows are computed once on the
@@ -385,7 +392,7 @@ def _stored_broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, qu
     spark = stored.sparkSession
     spdf = stored.toPandas()
     keys = spdf[key_cols].reset_index(drop=True)
-    x = _matrix(list(spdf[vec_col]), dim)
+    x = decode(pa.array(spdf[vec_col]))
     cells = spdf[stored_cell].to_numpy() if stored_cell else None
     if cells is None:
         groups = {None: np.arange(len(x))}
@@ -405,7 +412,7 @@ def _stored_broadcast_candidates(stored, queries, *, keep, key_cols, vec_col, qu
             if batch.num_rows == 0:
                 continue
             q_ids = batch.column(query_col).to_numpy(zero_copy_only=False)
-            q = _arrow_matrix(batch.column(query_vec), dim)
+            q = arrow_matrix(batch.column(query_vec), dim)
             if query_cells is None:
                 plan = [(None, np.arange(len(q)))]
             else:
@@ -438,7 +445,7 @@ def _arrow_schema(schema: StructType) -> pa.Schema:
 
 
 def _block_candidates(stored, queries, *, keep, key_cols, vec_col, query_col, query_vec, metric, decimals,
-                      exclude_self, stored_cell, query_cells, dim, out_schema, score_col,
+                      exclude_self, stored_cell, query_cells, dim, out_schema, score_col, decode,
                       rows_per_block: int = 50_000, queries_per_block: int = 20_000):
     """Cogroup (stored block, query block) pairs of each cell; each pair is scored in one task.
 
@@ -461,7 +468,7 @@ def _block_candidates(stored, queries, *, keep, key_cols, vec_col, query_col, qu
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in out_schema.fields})
-        x = _matrix(list(left[vec_col]), dim)
+        x = decode(pa.array(left[vec_col]))
         q = _matrix(list(right[query_vec]), dim)
         q_ids = right[query_col].to_numpy()
         keys = left[key_cols].reset_index(drop=True)
@@ -491,7 +498,7 @@ def similarity_pairs(vectors: DataFrame, threshold: float, *, id_col: str, vec_c
     qualifying pairs are ever emitted.
     """
     vectors = vectors.filter(F.col(vec_col).isNotNull())
-    n, dim = _check_queries(vectors, vec_col)
+    n, dim = check_vectors(vectors, vec_col)
     spark = vectors.sparkSession
     ship_package(spark)
     id_type = vectors.schema[id_col].dataType
@@ -524,7 +531,7 @@ def similarity_pairs(vectors: DataFrame, threshold: float, *, id_col: str, vec_c
             all_ids, all_vecs = shipped.value
             for batch in batches:
                 ids = batch.column(id_col).to_numpy(zero_copy_only=False)
-                x = _arrow_matrix(batch.column(vec_col), dim)
+                x = arrow_matrix(batch.column(vec_col), dim)
                 for lo in range(0, len(all_ids), QUERY_BLOCK * 8):
                     out = pairs_of(ids, x, all_ids[lo:lo + QUERY_BLOCK * 8], all_vecs[lo:lo + QUERY_BLOCK * 8])
                     if out is not None:
