@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from quarry.operators.ivf import SAMPLE_ROWS, sampled_units
-from quarry.operators.knn import SearchError, arrow_matrix, check_vectors, top_k
+from quarry.operators.knn import SearchError, arrow_matrix, check_vectors, exact_pair_scores, top_k
 from quarry.session import ship_package
 
 POINTS = 256
@@ -50,7 +50,9 @@ def train_points(vectors: DataFrame, vec_col: str = "vec", rows: int = SAMPLE_RO
 
 
 def _nearest(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return np.argmin(np.einsum("ij,ij->i", points, points) - 2.0 * rows @ points.T, axis=1)
+    """The number of the nearest point of every row; single precision is enough for it and several times faster."""
+    rows, points = rows.astype(np.float32), points.astype(np.float32)
+    return np.argmax(rows @ points.T - np.einsum("ij,ij->i", points, points) / 2, axis=1)
 
 
 def with_codes(vectors: DataFrame, points: list[np.ndarray], vec_col: str = "vec") -> DataFrame:
@@ -99,9 +101,19 @@ def read_points(spark: SparkSession, path: str) -> list[np.ndarray]:
     return [np.array(group) for group in groups.values()]
 
 
-def _dot(a: str, b: str) -> Column:
-    product = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(product, F.lit(0.0), lambda total, x: total + x)
+def pair_scores(pairs: DataFrame, left: str, right: str, metric: str = "cosine_score") -> DataFrame:
+    """Replace the vector columns ``left`` and ``right`` by the exact ``score`` of each row's pair."""
+    ship_package(pairs.sparkSession)
+    kept = [f for f in pairs.schema.fields if f.name not in (left, right)]
+
+    def score(batches):
+        for batch in batches:
+            if batch.num_rows:
+                dim = len(batch.column(left)[0])
+                scores = exact_pair_scores(arrow_matrix(batch.column(left), dim), arrow_matrix(batch.column(right), dim), metric)
+                yield batch.select([f.name for f in kept]).append_column("score", pa.array(scores))
+
+    return pairs.mapInArrow(score, StructType([*kept, StructField("score", DoubleType())]))
 
 
 def search_codes(path: str, vectors: DataFrame, queries: DataFrame, k: int, *, key_cols: list[str], vec_col: str = "vec",
@@ -120,7 +132,6 @@ def search_codes(path: str, vectors: DataFrame, queries: DataFrame, k: int, *, k
     found = top_k(codes, queries, candidates, key_cols=key_cols, vec_col="code", decode=lambda column: decode(column, points))
     pairs = found.select("query_id", *key_cols).join(vectors.select(*key_cols, F.col(vec_col).alias("stored")), key_cols).join(
         queries.select("query_id", F.col("vec").alias("asked")), "query_id")
-    norms = F.sqrt(_dot("stored", "stored")) * F.sqrt(_dot("asked", "asked"))
-    scored = pairs.select("query_id", *key_cols, ((1 + F.when(norms > 0, _dot("stored", "asked") / norms).otherwise(0.0)) / 2).alias("score"))
+    scored = pair_scores(pairs, "asked", "stored")
     best = Window.partitionBy("query_id").orderBy(F.round("score", 5).desc(), *key_cols)
     return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", *key_cols, "score")
