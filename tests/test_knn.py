@@ -165,3 +165,27 @@ def test_candidates_do_not_grow_with_the_number_of_batches(spark, monkeypatch, m
     found = {(r.query_id, r.vec_id) for r in rows}
     assert {(q, v) for q, _, v, _ in brute_top_k(stored, queries, 3)} <= found
     assert emitted is None or len(rows) == emitted
+
+
+def test_deep_searches_pass_candidates_on_in_bounded_batches(spark, monkeypatch):
+    import pyarrow as pa
+
+    class OneTask:
+        """Stored rows whose search runs here, to see the batches that a task returns."""
+
+        sparkSession = spark
+
+        def mapInArrow(self, run, schema):
+            rows = pa.table({"vec_id": [i for i, _ in stored], "vec": [v for _, v in stored]})
+            return list(run(iter(rows.to_batches(max_chunksize=50))))
+
+    monkeypatch.setattr(knn, "MAX_HELD_CANDIDATES", 400)
+    stored, queries = _vectors(200, 6, 1), _vectors(40, 6, 2)
+    schema = StructType().add("query_id", LongType()).add("vec_id", LongType()).add("score", DoubleType())
+    batches = knn._broadcast_candidates(
+        OneTask(), spark.createDataFrame(queries, "query_id long, vec array<double>"), keep=50, key_cols=["vec_id"],
+        vec_col="vec", query_col="query_id", query_vec="vec", metric="cosine_score", decimals=5, exclude_self=False,
+        stored_cell=None, query_cells=None, dim=6, out_schema=schema, score_col="score")
+    assert max(b.num_rows for b in batches) <= 400
+    found = {(q, v) for b in batches for q, v in zip(b["query_id"].to_pylist(), b["vec_id"].to_pylist())}
+    assert {(q, v) for q, _, v, _ in brute_top_k(stored, queries, 50)} <= found
