@@ -32,6 +32,9 @@ LCG_MULTIPLIER = 0x5DEECE66D
 LCG_INCREMENT = 0xB
 LCG_MASK = (1 << 48) - 1
 
+# Up to so many texts are hashed one by one with plain integers: array steps on a few numbers cost more.
+FEW_TEXTS = 16
+
 _U32 = np.uint32
 
 
@@ -45,6 +48,15 @@ def _mix_k(k: np.ndarray) -> np.ndarray:
     return k * _U32(MURMUR_C2)
 
 
+def _chain(keys: list[int]) -> int:
+    """The hash of one text's mixed blocks, before its tail and length."""
+    h = MURMUR_STRING_SEED
+    for key in keys:
+        h ^= key
+        h = ((h << 13 | h >> 19) * 5 + MURMUR_MIX_ADD) & 0xFFFFFFFF
+    return h
+
+
 def murmur3_string_hash(texts: list[str]) -> np.ndarray:
     """Scala ``MurmurHash3.stringHash`` of each text, as int32, vectorised across texts.
 
@@ -64,13 +76,12 @@ def murmur3_string_hash(texts: list[str]) -> np.ndarray:
     h = np.full(n, MURMUR_STRING_SEED, dtype=np.uint32)
     n_blocks = lengths // 2
     with np.errstate(over="ignore"):
-        for b in range(max_len // 2):
-            active = n_blocks > b
-            if not active.any():
-                break
-            data = (units[:, 2 * b] << _U32(16)) + units[:, 2 * b + 1]
-            mixed = _rotl(h ^ _mix_k(data), 13) * _U32(5) + _U32(MURMUR_MIX_ADD)
-            h = np.where(active, mixed, h)
+        keys = _mix_k((units[:, 0::2] << _U32(16)) + units[:, 1::2])
+        if n <= FEW_TEXTS:
+            h = np.array([_chain(row[:b].tolist()) for row, b in zip(keys, n_blocks)], dtype=np.uint32)
+        else:
+            for b in range(max_len // 2):
+                h = np.where(n_blocks > b, _rotl(h ^ keys[:, b], 13) * _U32(5) + _U32(MURMUR_MIX_ADD), h)
         odd = (lengths % 2) == 1
         if odd.any():
             tail = units[np.arange(n), np.maximum(lengths - 1, 0)]

@@ -84,3 +84,17 @@ def test_shard_balance_matches_brute_force(spark, small):
             want[key] = (docs_n + 1, chunks_n + c)
     got = {(r.n_shards, r.shard): (r.n_docs, r.n_chunks) for r in shard_balance(spark, small).collect()}
     assert got == want
+
+
+def test_few_texts_hash_as_in_a_batch_without_steps_over_arrays(monkeypatch):
+    from quarry.functions import embedders
+
+    texts = ["", "a", "ab", "é\U0001F600x", "word " * 240, "odd" * 33]
+    monkeypatch.setattr(embedders, "FEW_TEXTS", 0)
+    together = embedders.murmur3_string_hash(texts).tolist()
+    monkeypatch.undo()
+    rotations = []
+    rotate = embedders._rotl
+    monkeypatch.setattr(embedders, "_rotl", lambda x, r: rotations.append(r) or rotate(x, r))
+    assert [int(embedders.murmur3_string_hash([t])[0]) for t in texts] == together
+    assert len(rotations) <= 2 * len(texts)
