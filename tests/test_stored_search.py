@@ -52,3 +52,15 @@ def test_blocks_that_cannot_win_are_not_read(spark, tmp_dir, monkeypatch):
     assert search.needed().filter("query_id = 1").count() < search.bounds.filter("query_id = 1").count() / 4
     expected = [(r.query_id, r["rank"], r.doc_id) for r in from_text(index, queries)[0].collect() if r["rank"] <= 5]
     assert sorted((r.query_id, r["rank"], r.doc_id) for r in search.hits().collect()) == sorted(expected)
+
+
+def test_chunk_postings_equal_grouped_occurrences_and_sort_none_of_them(spark):
+    # Made up for the test: a repeated key, an empty chunk, a null one and a null id.
+    rows = spark.createDataFrame(
+        [(1, 0, ["b", "a", "b"]), (1, 1, ["a"]), (2, 0, []), (3, 0, None), (4, 0, ["c", "a"]), (4, 0, ["a", "c", "c"]),
+         (None, 0, ["b", "b"])], "doc_id long, chunk_id int, terms array<string>")
+    each = rows.select("doc_id", "chunk_id", F.posexplode("terms").alias("pos", "term"))
+    columns = ["term", "doc_id", "chunk_id", "tf", "positions"]
+    found = op.chunk_postings(rows)
+    assert sorted(found.select(columns).collect(), key=repr) == sorted(op.build_postings(each).select(columns).collect(), key=repr)
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
