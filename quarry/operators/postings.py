@@ -125,13 +125,20 @@ def _only_terms(postings: DataFrame, terms_used: DataFrame) -> DataFrame:
 def term_lookup(postings: DataFrame, queries: DataFrame) -> DataFrame:
     """Chunks holding every distinct term of each query: ``query_id, doc_id, chunk_id, matched_tf``.
 
-    The query terms are joined to the postings on ``term``; per (query,
-    chunk) the matched terms are counted and compared with the query's term
-    count.  A query without terms matches nothing.
+    Only chunks with the query's rarest term can match, so the other terms are
+    looked up in these alone: per (query, chunk) the matched terms are counted and
+    compared with the query's term count.  A query without terms matches nothing.
     """
     qt = query_terms(queries)
     need = qt.groupBy("query_id").agg(F.count("*").alias("n_terms"))
-    hits = qt.join(_only_terms(postings, qt).select("term", "doc_id", "chunk_id", "tf"), "term")
+    path = scratch_dir(postings.sparkSession, "query-term-postings")
+    _only_terms(postings, qt).select("term", "doc_id", "chunk_id", "tf").write.parquet(path)
+    held = postings.sparkSession.read.parquet(path)
+    counts = held.groupBy("term").agg(F.count("*").alias("n"))
+    rarest = qt.join(counts, "term", "left").groupBy("query_id").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)), "term"))["term"].alias("term"))
+    possible = held.join(rarest, "term").select("query_id", "doc_id", "chunk_id").distinct()
+    hits = held.join(possible, ["doc_id", "chunk_id"]).join(qt.select("query_id", "term"), ["query_id", "term"])
     per_chunk = hits.groupBy("query_id", "doc_id", "chunk_id").agg(
         F.count("*").alias("n_matched"), F.sum("tf").cast("bigint").alias("matched_tf"))
     return per_chunk.join(need, "query_id").filter(F.col("n_matched") == F.col("n_terms")).select(
