@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
@@ -51,6 +52,26 @@ def test_top_k_matches_brute_force(spark, metric, decimals, path):
     assert got == want
 
 
+@pytest.mark.parametrize("path", ["queries", "stored", "blocks"])
+def test_a_table_is_searched_for_its_own_rows(spark, path):
+    rows = _vectors(50, 6, 3)
+    df = spark.createDataFrame(rows, "vec_id long, vec array<double>")
+    got = top_k(df, df.select(F.col("vec_id").alias("query_id"), "vec"), 4, key_cols=["vec_id"], exclude_self=True, force_path=path).collect()
+    want = brute_top_k(rows, rows, 4, exclude_self=True)
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == sorted(w[:3] for w in want)
+
+
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_best_rows_of_a_large_block_follow_the_order_of_all_scores(exclude_self):
+    rows = _vectors(600, 5, 4) + [(600 + i, [1.0, 2.0, 0.0, 1.0, 1.0 + i * 1e-9]) for i in range(5)]
+    ids, x = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    asked = [3, 5, 7, 100, 600, 604]
+    q, found, _ = knn.block_candidates(ids[asked], x[asked], pd.DataFrame({"vec_id": ids}), x, keep=4, metric="cosine", decimals=9,
+                                       exclude_self=exclude_self)
+    want = brute_top_k(rows, [rows[i] for i in asked], 4, "cosine", 9, exclude_self)
+    assert sorted((asked[i], v) for i, v in zip(q, ids[found])) == sorted((w[0], w[2]) for w in want)
+
+
 @pytest.mark.parametrize("path", ["queries", "stored", "blocks"])
 def test_top_k_probing_cells_matches_brute_force_per_cell(spark, path):
     stored = _vectors(70, 5, 8)
