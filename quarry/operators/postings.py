@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,27 @@ def chunk_postings(chunk_terms: DataFrame, keys: tuple[str, ...] = ("doc_id", "c
     A chunk's terms travel together as one row and are grouped where they arrive, so
     no occurrence of a term is shuffled or sorted by itself.  Rows with the same keys are merged.
     """
+    rows = chunk_terms.filter(F.size("terms") > 0)
+    return _postings_in_place(rows.groupBy(*keys).agg(F.collect_list("terms").alias("texts")), keys)
+
+
+def stored_chunk_postings(chunk_terms: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``chunk_postings`` of rows that are cheap to read twice: only rows that share their keys are shuffled."""
+    path = scratch_dir(chunk_terms.sparkSession, "repeated-chunks")
+    ids = [c for c in keys if c != "len"]
+    chunk_terms.groupBy(*ids).agg(F.count("*").alias("copies")).filter("copies > 1").write.parquet(path)
+    repeated = chunk_terms.sparkSession.read.parquet(path)
+    single = chunk_terms.filter(F.size("terms") > 0)
+    if repeated.isEmpty():
+        return _postings_in_place(single.select(*keys, F.array("terms").alias("texts")), keys)
+    own = repeated.select(*[F.col(c).alias(f"r_{c}") for c in ids])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"r_{c}")) for c in ids])
+    return _postings_in_place(single.join(own, same, "left_anti").select(*keys, F.array("terms").alias("texts")), keys).unionByName(
+        chunk_postings(single.join(own, same, "left_semi"), keys))
+
+
+def _postings_in_place(chunk_terms: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``*keys, term, tf, positions`` from rows whose ``texts`` lists the term lists of one chunk."""
     ship_package(chunk_terms.sparkSession)
     schema = StructType([*[chunk_terms.schema[c] for c in keys], StructField("term", StringType()),
                          StructField("tf", IntegerType()), StructField("positions", ArrayType(IntegerType()))])
@@ -69,7 +91,7 @@ def chunk_postings(chunk_terms: DataFrame, keys: tuple[str, ...] = ("doc_id", "c
             for lo in range(0, batch.num_rows, CHUNKS_AT_ONCE):
                 yield _group_terms(batch.slice(lo, CHUNKS_AT_ONCE), to_arrow_schema(schema))
 
-    return chunk_terms.filter(F.size("terms") > 0).groupBy(*keys).agg(F.collect_list("terms").alias("texts")).mapInArrow(group, schema)
+    return chunk_terms.mapInArrow(group, schema)
 
 
 #: Postings of one term that share a block, about.
@@ -89,7 +111,7 @@ def posting_blocks(chunk_terms: DataFrame) -> DataFrame:
     """
     spark = chunk_terms.sparkSession
     path = scratch_dir(spark, "postings")
-    chunk_postings(chunk_terms.withColumn("len", F.size("terms")), ("doc_id", "chunk_id", "len")).write.parquet(path)
+    stored_chunk_postings(chunk_terms.withColumn("len", F.size("terms")), ("doc_id", "chunk_id", "len")).write.parquet(path)
     flat = spark.read.parquet(path)
     typical = float(chunk_terms.agg(F.avg(F.size("terms"))).first()[0] or 1.0)
     frequent = flat.groupBy("term").agg(F.count("*").alias("df")).filter(F.col("df") > BLOCK_POSTINGS)
