@@ -96,6 +96,9 @@ def _postings_in_place(chunk_terms: DataFrame, keys: tuple[str, ...]) -> DataFra
 
 #: Postings of one term that share a block, about.
 BLOCK_POSTINGS = 4096
+#: Postings that a task puts into lists at a time.
+POSTINGS_AT_ONCE = 500_000
+POSTING = ["doc_id", "chunk_id", "len", "tf", "positions"]
 K1, B = 1.2, 0.75
 BLOCKS = ("term string, part int, n int, max_ratio double, typical double, "
           "postings array<struct<doc_id: {ids}, chunk_id: int, len: int, tf: int, positions: array<int>>>")
@@ -119,9 +122,63 @@ def posting_blocks(chunk_terms: DataFrame) -> DataFrame:
     # Half a dozen of these classes hold most postings of a term; each is cut into blocks by a hash.
     weight, cuts = F.floor(4 * F.log2("ratio")) + 64, F.ceil(F.col("df") / (6 * BLOCK_POSTINGS))
     part = F.coalesce(weight * cuts + F.pmod(F.xxhash64("doc_id", "chunk_id"), cuts), F.lit(0)).cast("int")
-    return flat.withColumn("ratio", ratio).join(frequent, "term", "left").withColumn("part", part).groupBy("term", "part").agg(
-        F.count("*").cast("int").alias("n"), F.max("ratio").alias("max_ratio"), F.lit(typical).alias("typical"),
-        F.collect_list(F.struct("doc_id", "chunk_id", "len", "tf", "positions")).alias("postings")).sortWithinPartitions("term", "part")
+    rated = flat.withColumn("ratio", ratio).join(frequent, "term", "left").withColumn("part", part)
+    return _blocks(rated.select("term", "part", "ratio", *POSTING), typical).sortWithinPartitions("term", "part")
+
+
+def _blocks(postings: DataFrame, typical: float) -> DataFrame:
+    """One row per ``term, part`` (columns: BLOCKS) from ``term, part, ratio`` and the columns of POSTING.
+
+    Before the shuffle, the postings that a task has for a block become one row of plain
+    lists, with all their positions in one: that takes half the room of a list of postings.
+    """
+    ids = postings.schema["doc_id"].dataType.simpleString()
+    lists = f"doc_id array<{ids}>, chunk_id array<int>, len array<int>, tf array<int>, positions array<int>"
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= POSTINGS_AT_ONCE:
+                yield from _packed(held)
+                held, n = [], 0
+        if n:
+            yield from _packed(held)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("lists").flatten()
+            own = {c: lists.field(c).flatten() for c in POSTING}
+            own["positions"] = pa.ListArray.from_arrays(_ends(own["tf"]), own["positions"])
+            found = pa.StructArray.from_arrays([own[c] for c in POSTING], POSTING)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.ListArray.from_arrays(_ends(batch.column("n")), found)],
+                                             [*batch.schema.names[:-1], "postings"])
+
+    packed = postings.mapInArrow(pack, f"term string, part int, max_ratio double, {lists}")
+    return packed.groupBy("term", "part").agg(
+        F.sum(F.size("tf")).cast("int").alias("n"), F.max("max_ratio").alias("max_ratio"), F.lit(typical).alias("typical"),
+        F.collect_list(F.struct(*POSTING)).alias("lists")).mapInArrow(unpack, BLOCKS.format(ids=ids))
+
+
+def _ends(sizes: pa.Array) -> pa.Array:
+    """Where lists of these sizes begin and end when they stand one after another."""
+    return pa.array(np.concatenate([[0], np.cumsum(sizes.to_numpy(zero_copy_only=False))]).astype(np.int32))
+
+
+def _packed(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with one row, and lists of their values, for each ``term, part``."""
+    rows = pa.Table.from_batches(batches).sort_by([("term", "ascending"), ("part", "ascending")]).combine_chunks().to_batches()[0]
+    term, part = rows.column("term").dictionary_encode().indices.to_numpy(), rows.column("part").to_numpy()
+    first = np.flatnonzero(np.diff(term, prepend=-1).astype(bool) | np.diff(part, prepend=part[0]).astype(bool))
+    ends = pa.array(np.append(first, len(term)).astype(np.int32))
+    place = np.concatenate([[0], np.cumsum(rows.column("tf").to_numpy())])
+    keys = rows.select(["term", "part"]).take(pa.array(first))
+    best = np.maximum.reduceat(rows.column("ratio").to_numpy(), first)
+    lists = [pa.ListArray.from_arrays(ends, rows.column(c)) for c in POSTING[:-1]]
+    positions = pa.ListArray.from_arrays(pa.array(place[ends.to_numpy()].astype(np.int32)), rows.column("positions").flatten())
+    packed = pa.RecordBatch.from_arrays([*keys.columns, pa.array(best), *lists, positions], ["term", "part", "max_ratio", *POSTING])
+    return (packed.slice(lo, 10_000) for lo in range(0, packed.num_rows, 10_000))
 
 
 def block_postings(blocks: DataFrame) -> DataFrame:

@@ -19,3 +19,25 @@ def test_stored_chunks_that_share_their_keys_are_merged(spark):
     got = sorted(map(str, op.stored_chunk_postings(_chunks(spark, rows), KEYS).collect()))
     assert got == sorted(map(str, op.chunk_postings(_chunks(spark, rows), KEYS).collect()))
     assert any("doc_id=None" in r and "positions=[0, 0]" in r for r in got)
+
+
+def test_blocks_hold_every_posting_of_every_task(spark, monkeypatch):
+    monkeypatch.setattr(op, "BLOCK_POSTINGS", 3)
+    rows = [(f"d{i}" if i % 7 else None, i, ["x"] * (1 + i % 3) + ["y", f"w{i % 5}"]) for i in range(40)]
+    chunks = _chunks(spark, rows).repartition(4)
+    blocks = op.posting_blocks(chunks.drop("len")).cache()
+    assert blocks.groupBy("term", "part").count().filter("count > 1").isEmpty()
+    assert blocks.filter("term = 'x'").count() > 1 and blocks.filter("n <> size(postings)").isEmpty()
+    got = sorted(map(str, op.block_postings(blocks).select(*KEYS, "term", "tf", "positions").collect()))
+    assert got == sorted(map(str, op.chunk_postings(_chunks(spark, rows), KEYS).collect()))
+    blocks.unpersist()
+
+
+def test_a_task_sends_one_row_for_each_block(spark):
+    import pyarrow as pa
+
+    rows = {"term": ["x", "y", "x"], "part": pa.array([0, 0, 0], pa.int32()), "ratio": [1.0, 2.0, 3.0], "doc_id": ["a", "a", None],
+            "chunk_id": [0, 0, 1], "len": [3, 3, 2], "tf": [2, 1, 1], "positions": [[0, 2], [1], [1]]}
+    packed = [r for b in op._packed([pa.RecordBatch.from_pydict(rows)]) for r in b.to_pylist()]
+    assert [(r["term"], r["max_ratio"], r["doc_id"], r["tf"], r["positions"]) for r in packed] == [
+        ("x", 3.0, ["a", None], [2, 1], [0, 2, 1]), ("y", 2.0, ["a"], [1], [1])]
