@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from quarry.operators import knn
-from quarry.operators.knn import DEFAULT_BROADCAST_BYTES, SearchError, choose_search_path, similarity_pairs, top_k
+from quarry.operators.knn import DEFAULT_BROADCAST_BYTES, SearchError, choose_search_path, label_pairs, similarity_pairs, top_k
 
 
 def brute_top_k(stored, queries, k, metric="cosine_score", decimals=5, exclude_self=False):
@@ -210,3 +210,23 @@ def test_deep_searches_pass_candidates_on_in_bounded_batches(spark, monkeypatch)
     assert max(b.num_rows for b in batches) <= 400
     found = {(q, v) for b in batches for q, v in zip(b["query_id"].to_pylist(), b["vec_id"].to_pylist())}
     assert {(q, v) for q, _, v, _ in brute_top_k(stored, queries, 50)} <= found
+
+
+def test_pairs_with_a_label_come_from_blocks(spark):
+    # Made up for the test: a null vector, a null number, another length, a zero vector, no label and a repeated id.
+    chance = np.random.default_rng(3)
+    rows = [(i, i % 2, chance.integers(-5, 5, 3).astype(float).tolist()) for i in range(20)]
+    rows += [(20, 0, None), (21, 0, [1.0, None, 2.0]), (22, 0, [1.0, 2.0]), (23, 0, [0.0, 0.0, 0.0]), (24, None, [1.0, 1.0, 1.0]), (2, 0, [1.0, 0.0, 0.0])]
+    found = label_pairs(spark.createDataFrame(rows, "vec_id long, label int, vec array<float>"), id_col="vec_id", rows_per_block=4)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "zip_with" not in plan
+
+    def cosine(a, b):
+        if a is None or b is None or None in a or None in b:
+            return None
+        norms = np.linalg.norm(a) * np.linalg.norm(b)
+        return 0.0 if norms == 0 else None if len(a) != len(b) else round(float(np.dot(a, b) / norms), 9)
+
+    expected = [(i, j, k, cosine(a, b)) for i, k, a in rows for j, other, b in rows if i < j and k is not None and k == other]
+    got = [(r.left_id, r.right_id, r.label, None if r.cosine is None else round(r.cosine, 9)) for r in found.collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
