@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from quarry.operators import postings as op
 
 KEYS = ("doc_id", "chunk_id", "len")
@@ -41,3 +43,21 @@ def test_a_task_sends_one_row_for_each_block(spark):
     packed = [r for b in op._packed([pa.RecordBatch.from_pydict(rows)]) for r in b.to_pylist()]
     assert [(r["term"], r["max_ratio"], r["doc_id"], r["tf"], r["positions"]) for r in packed] == [
         ("x", 3.0, ["a", None], [2, 1], [0, 2, 1]), ("y", 2.0, ["a"], [1], [1])]
+
+
+def test_chunks_are_ranked_without_a_row_for_each_query_that_shares_a_term(spark, monkeypatch):
+    # Made up for the test: copies, a repeated key, an empty chunk, a null id, and queries without a term or an id.
+    rows = [*ROWS, ROWS[0], *[(f"d{i % 50:02}", i // 50, ["x"] * (1 + i % 3) + ["y", f"w{i % 5}"] * (i % 4)) for i in range(200)]]
+    chunks = _chunks(spark, rows).repartition(3).cache()
+    queries = spark.createDataFrame([(1, "x"), (2, "y w3 x x"), (3, ""), (4, None), (None, "z unheard")], "query_id long, text string")
+    one = chunks.select("doc_id", "chunk_id", "len", F.explode("terms").alias("term"))
+    ranked = lambda hits: sorted(((r.query_id, r["rank"], r.doc_id, r.chunk_id, round(r.score, 8)) for r in hits.collect()), key=str)
+    expected = ranked(op.bm25(op.term_frequencies(one), chunks.select("len"), queries, 7))
+    monkeypatch.setattr(op, "CHUNK_VALUES", 40)
+    found = op.bm25_of_chunks(chunks, queries, 7)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert ranked(found) == expected
+    assert op.bm25_of_chunks(chunks, queries.filter("query_id = 3")).isEmpty()
+    monkeypatch.setattr(op, "MOST_WEIGHTS", 1)
+    assert ranked(op.bm25_of_chunks(chunks, queries, 7)) == expected
+    chunks.unpersist()
