@@ -212,6 +212,25 @@ def test_deep_searches_pass_candidates_on_in_bounded_batches(spark, monkeypatch)
     assert {(q, v) for q, _, v, _ in brute_top_k(stored, queries, 50)} <= found
 
 
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_a_deep_search_passes_on_little_more_than_it_returns(spark, monkeypatch, exclude_self):
+    rnd = np.random.default_rng(8)
+    vecs = rnd.normal(size=(4000, 6)).round(2) + 1
+    # Made up for the test: copies, a vector and a query of length zero, and one that nothing resembles.
+    vecs[100:200], vecs[7], vecs[8] = vecs[99], 0.0, -9.0
+    stored = [(i, v.tolist()) for i, v in enumerate(vecs)]
+    queries = [*stored[:20], stored[150]]
+    sdf = spark.createDataFrame(stored, "vec_id long, vec array<double>").repartition(20)
+    qdf = spark.createDataFrame(queries, "query_id long, vec array<double>")
+    monkeypatch.setattr(knn, "MAX_HELD_CANDIDATES", 2000)
+    passed, final = [], knn._final_rank
+    monkeypatch.setattr(knn, "_final_rank", lambda cands, *a: passed.append(cands.filter("query_id not in (7, 8)").count()) or final(cands, *a))
+    found = top_k(sdf, qdf, 120, key_cols=["vec_id"], exclude_self=exclude_self, force_path="queries").collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == sorted(
+        r[:3] for r in brute_top_k(stored, queries, 120, exclude_self=exclude_self))
+    assert passed[0] < 2 * 120 * 19
+
+
 def test_pairs_with_a_label_come_from_blocks(spark):
     # Made up for the test: a null vector, a null number, another length, a zero vector, no label and a repeated id.
     chance = np.random.default_rng(3)
