@@ -94,46 +94,31 @@ def _postings_in_place(chunk_terms: DataFrame, keys: tuple[str, ...]) -> DataFra
     return chunk_terms.mapInArrow(group, schema)
 
 
-#: Postings of one term that share a block, about.
+#: Postings of one term that share a block, at most.
 BLOCK_POSTINGS = 4096
-#: Postings that a task puts into lists at a time.
+#: Postings that a task puts into blocks at a time.
 POSTINGS_AT_ONCE = 500_000
 POSTING = ["doc_id", "chunk_id", "len", "tf", "positions"]
 K1, B = 1.2, 0.75
-BLOCKS = ("term string, part int, n int, max_ratio double, typical double, "
+BLOCKS = ("term string, part bigint, n int, max_ratio double, typical double, "
           "postings array<struct<doc_id: {ids}, chunk_id: int, len: int, tf: int, positions: array<int>>>")
 
 
 def posting_blocks(chunk_terms: DataFrame) -> DataFrame:
-    """Postings of ``(doc_id, chunk_id, terms)`` rows in blocks, ordered by term (columns: BLOCKS).
+    """Postings of ``(doc_id, chunk_id, terms)`` rows in blocks (columns: BLOCKS).
+
+    A block holds postings of one term from chunks that a task read together, so no posting is
+    shuffled, sorted or written before it reaches its block.  ``part`` numbers the blocks.
 
     A block carries the highest ratio of term frequency to chunk length in it, taken at the
     average length of these rows (``typical``).  That bounds the BM25 weight of its postings whatever the average
     is later.  Postings of a frequent term are dealt into blocks by this ratio, so that few
     blocks hold all good ones.
     """
-    spark = chunk_terms.sparkSession
-    path = scratch_dir(spark, "postings")
-    stored_chunk_postings(chunk_terms.withColumn("len", F.size("terms")), ("doc_id", "chunk_id", "len")).write.parquet(path)
-    flat = spark.read.parquet(path)
     typical = float(chunk_terms.agg(F.avg(F.size("terms"))).first()[0] or 1.0)
-    frequent = flat.groupBy("term").agg(F.count("*").alias("df")).filter(F.col("df") > BLOCK_POSTINGS)
+    flat = stored_chunk_postings(chunk_terms.withColumn("len", F.size("terms")), ("doc_id", "chunk_id", "len"))
     ratio = F.col("tf") / (1 - B + B * F.col("len") / F.lit(typical))
-    # Half a dozen of these classes hold most postings of a term; each is cut into blocks by a hash.
-    weight, cuts = F.floor(4 * F.log2("ratio")) + 64, F.ceil(F.col("df") / (6 * BLOCK_POSTINGS))
-    part = F.coalesce(weight * cuts + F.pmod(F.xxhash64("doc_id", "chunk_id"), cuts), F.lit(0)).cast("int")
-    rated = flat.withColumn("ratio", ratio).join(frequent, "term", "left").withColumn("part", part)
-    return _blocks(rated.select("term", "part", "ratio", *POSTING), typical).sortWithinPartitions("term", "part")
-
-
-def _blocks(postings: DataFrame, typical: float) -> DataFrame:
-    """One row per ``term, part`` (columns: BLOCKS) from ``term, part, ratio`` and the columns of POSTING.
-
-    Before the shuffle, the postings that a task has for a block become one row of plain
-    lists, with all their positions in one: that takes half the room of a list of postings.
-    """
-    ids = postings.schema["doc_id"].dataType.simpleString()
-    lists = f"doc_id array<{ids}>, chunk_id array<int>, len array<int>, tf array<int>, positions array<int>"
+    ids, size = flat.schema["doc_id"].dataType.simpleString(), BLOCK_POSTINGS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -141,24 +126,33 @@ def _blocks(postings: DataFrame, typical: float) -> DataFrame:
             held.append(batch)
             n += batch.num_rows
             if n >= POSTINGS_AT_ONCE:
-                yield from _packed(held)
+                yield from map(_as_blocks, _packed(_in_parts(held, size)))
                 held, n = [], 0
         if n:
-            yield from _packed(held)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("lists").flatten()
-            own = {c: lists.field(c).flatten() for c in POSTING}
-            own["positions"] = pa.ListArray.from_arrays(_ends(own["tf"]), own["positions"])
-            found = pa.StructArray.from_arrays([own[c] for c in POSTING], POSTING)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.ListArray.from_arrays(_ends(batch.column("n")), found)],
-                                             [*batch.schema.names[:-1], "postings"])
-
-    packed = postings.mapInArrow(pack, f"term string, part int, max_ratio double, {lists}")
-    return packed.groupBy("term", "part").agg(
-        F.sum(F.size("tf")).cast("int").alias("n"), F.max("max_ratio").alias("max_ratio"), F.lit(typical).alias("typical"),
-        F.collect_list(F.struct(*POSTING)).alias("lists")).mapInArrow(unpack, BLOCKS.format(ids=ids))
+            yield from map(_as_blocks, _packed(_in_parts(held, size)))
+
+    found = flat.select("term", ratio.alias("ratio"), *POSTING).mapInArrow(
+        pack, "term string, n int, max_ratio double, " + BLOCKS.format(ids=ids).partition("typical double, ")[2])
+    return found.select("term", F.monotonically_increasing_id().alias("part"), "n", "max_ratio", F.lit(typical).alias("typical"), "postings")
+
+
+def _in_parts(batches: list[pa.RecordBatch], size: int) -> list[pa.RecordBatch]:
+    """Add ``part``, which deals the postings of each term into blocks of ``size``, the highest ratios first."""
+    rows = pa.Table.from_batches(batches).combine_chunks()
+    term = rows.column("term").combine_chunks().dictionary_encode().indices.to_numpy()
+    order = np.lexsort((-rows.column("ratio").to_numpy(), term))
+    part = np.empty(len(order), dtype=np.int32)
+    part[order] = (np.arange(len(order)) - np.searchsorted(term[order], term[order])) // size
+    return rows.append_column("part", pa.array(part)).to_batches()
+
+
+def _as_blocks(packed: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows of ``_packed`` with their lists made into one list of postings."""
+    n = pc.list_value_length(packed.column("tf"))
+    own = {c: packed.column(c).flatten() for c in POSTING}
+    own["positions"] = pa.ListArray.from_arrays(_ends(own["tf"]), own["positions"])
+    postings = pa.ListArray.from_arrays(_ends(n), pa.StructArray.from_arrays([own[c] for c in POSTING], POSTING))
+    return pa.RecordBatch.from_arrays([packed.column("term"), n, packed.column("max_ratio"), postings], ["term", "n", "max_ratio", "postings"])
 
 
 def _ends(sizes: pa.Array) -> pa.Array:

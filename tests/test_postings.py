@@ -35,6 +35,15 @@ def test_blocks_hold_every_posting_of_every_task(spark, monkeypatch):
     blocks.unpersist()
 
 
+def test_postings_reach_their_blocks_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(op, "BLOCK_POSTINGS", 2)
+    blocks = op.posting_blocks(_chunks(spark, ROWS).drop("len").coalesce(1))
+    plan = blocks._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+    # The highest ratios of a frequent term share a block.
+    assert sorted(sorted(p.tf for p in r.postings) for r in blocks.filter("term = 'x'").collect()) == [[1], [1, 2]]
+
+
 def test_a_task_sends_one_row_for_each_block(spark):
     import pyarrow as pa
 
