@@ -42,6 +42,22 @@ def test_updated_postings_answer_like_a_new_index(spark, tmp_dir, monkeypatch):
     assert len(store.read_meta(spark, root)["segments"]) == 3
 
 
+def test_many_queries_share_one_reading_of_the_postings(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(op, "BLOCK_POSTINGS", 20)
+    monkeypatch.setattr(op, "POSTINGS_AT_ONCE", 700)
+    root = os.path.join(tmp_dir, "index")
+    docs = made_up_documents(spark, 150, 3)
+    build_index(spark, docs.filter("doc_id % 2 = 0").withColumn("text", F.concat_ws(" ", "text", "text")), root)
+    index = upsert_documents(spark, root, docs)
+    queries = spark.createDataFrame(
+        [(i, f"w{i % 9} w1 w{i} unheard w{i}") for i in range(200)] + [(200, ""), (201, None), (None, "w3")], "query_id long, text string")
+    search = KeywordSearch(spark, root, queries)
+    ranked = lambda hits: sorted(((r.query_id, r["rank"], r.doc_id, r.chunk_id, round(r.score, 8)) for r in hits.collect()), key=str)
+    found = search.hits()
+    assert "bounds" not in vars(search) and "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert ranked(found) == ranked(from_text(index, queries)[0])
+
+
 def test_blocks_that_cannot_win_are_not_read(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(op, "BLOCK_POSTINGS", 20)
     root = os.path.join(tmp_dir, "index")
